@@ -530,3 +530,97 @@ def approx_outlet_percentiles(spark: SparkSession, root: str) -> DataFrame:
     n = lines.groupBy("Outlet_ID").agg(F.count(F.lit(1)).alias("n_transactions"))
     q = FE.line_percentiles(lines, exact=False)
     return n.join(q, "Outlet_ID", "left")
+
+
+# Points of interest --------------------------------------------------------------
+
+
+def _poi_counts_for(spark: SparkSession, root: str, points: DataFrame) -> DataFrame:
+    from ..operators.spatial import poi_counts
+
+    return poi_counts(points.select("Outlet_ID", "Latitude", "Longitude"), RawInputs(spark, root).pois)
+
+
+def poi_outlet_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Nearby POI counts per clean coordinate row, written as a headered CSV (poi_features)."""
+    from ..operators.spatial import POI_COLUMNS
+
+    lake = _lake(spark, root)
+    counts = _poi_counts_for(spark, root, _silver(spark, root).coords)
+    path = PL.export_csv(counts, lake.path("delivery", "poi_features"))
+    schema = "Outlet_ID string, Latitude double, Longitude double, " + ", ".join(f"{c} bigint" for c in POI_COLUMNS)
+    return spark.read.option("header", True).schema(schema).csv(path)
+
+
+def poi_counts_first_outlets(spark: SparkSession, root: str) -> DataFrame:
+    """POI counts for the first 200 clean coordinate rows by outlet and position."""
+    first = _silver(spark, root).coords.orderBy("Outlet_ID", "Latitude", "Longitude").limit(200)
+    return _poi_counts_for(spark, root, first)
+
+
+def gold_with_poi_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions with each category's largest POI count over the outlet's locations."""
+    from ..operators.spatial import POI_COLUMNS
+
+    g = _gold(spark, root)
+    preds = D.best_per_outlet(g.scores)
+    counts = _poi_counts_for(spark, root, g.silver.coords)
+    per_outlet = counts.groupBy("Outlet_ID").agg(*[F.max(c).alias(c) for c in POI_COLUMNS])
+    return preds.join(per_outlet, "Outlet_ID", "left").select("Outlet_ID", "Maximum_Monthly_Liters", *POI_COLUMNS)
+
+
+# Anomalies --------------------------------------------------------------------------
+
+
+def outlet_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Isolation-forest labels on monthly volume statistics: -1 for the most isolated 5%."""
+    from ..operators.anomaly import isolation_forest
+
+    stats = P.outlet_month_stats(_silver(spark, root).lines).select("Outlet_ID", "mean_vol", "max_vol", "cv", "n_months")
+    flagged = isolation_forest(stats, "Outlet_ID", ["mean_vol", "max_vol", "cv", "n_months"])
+    return flagged.select("Outlet_ID", "mean_vol", "max_vol", "cv", "n_months", "anomaly_score", "anomaly")
+
+
+def anomalous_outlet_potential(spark: SparkSession, root: str) -> DataFrame:
+    """Potential and profile of outlets labelled anomalous, for review before delivery."""
+    flags = outlet_anomaly_flags(spark, root).filter(F.col("anomaly") == -1)
+    g = _gold(spark, root)
+    preds = D.best_per_outlet(g.scores)
+    attrs = g.silver.outlets.select("Outlet_ID", "Outlet_Type", "Outlet_Size")
+    out = flags.select("Outlet_ID", "anomaly_score", "mean_vol").join(preds, "Outlet_ID", "inner")
+    return out.join(attrs, "Outlet_ID", "left").select(
+        "Outlet_ID", "anomaly_score", "mean_vol", "Maximum_Monthly_Liters", "Outlet_Type", "Outlet_Size"
+    )
+
+
+# Streams ---------------------------------------------------------------------------
+
+
+def _stream_setup(spark: SparkSession, root: str):
+    from ..streaming.lines import StreamPaths
+
+    lake = _lake(spark, root)
+    source = f"{root.rstrip('/')}/txn_history.parque[t]"
+    return StreamPaths(f"{lake.root}/stream"), source
+
+
+def stream_clean_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Clean lines from a stream of raw lines, quarantining rejects as they arrive."""
+    from ..streaming.lines import run_clean_transactions
+
+    paths, source = _stream_setup(spark, root)
+    return run_clean_transactions(spark, source, _silver(spark, root).outlets, paths)
+
+
+def stream_outlet_month_volume(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming.lines import run_outlet_month_volume
+
+    paths, source = _stream_setup(spark, root)
+    return run_outlet_month_volume(spark, source, _silver(spark, root).outlets, paths)
+
+
+def stream_high_frequency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming.lines import run_high_frequency_alerts
+
+    paths, source = _stream_setup(spark, root)
+    return run_high_frequency_alerts(spark, source, paths)
