@@ -1,15 +1,18 @@
 """Exact and approximate group quantiles that stay balanced on hot groups.
 
-Spark's exact ``percentile`` aggregate keeps every distinct value of a group
-in one task's memory, so one outlet or distributor holding a large share of
-the rows would sit in a single task. ``exact_quantiles`` instead:
-
-1. pre-aggregates (group, value) -> count, so repeated values collapse;
-2. splits each group into order-preserving value buckets (binary exponent
-   and leading mantissa bits), so a hot group spreads over many tasks, and
-   ranks values inside each (group, bucket);
-3. adds each bucket's offset, from a small table of bucket totals per group;
-4. keeps only the values at the ranks a quantile needs and interpolates.
+Spark's exact ``percentile`` aggregate keeps every value of a group in one
+task's memory, so one outlet or distributor holding a large share of the
+rows would sit in a single task. ``exact_quantiles`` therefore counts rows
+per group first and splits the groups:
+
+* groups with at most ``max_group_rows`` rows use ``percentile`` directly,
+  so no task holds more than that many values of one group;
+* larger groups take a bucketed path: (group, value) counts are
+  pre-aggregated so repeated values collapse, values are split into
+  order-preserving buckets (binary exponent and leading mantissa bits) so
+  the group spreads over many tasks, values are ranked inside each
+  (group, bucket), bucket offsets come from a small table of bucket totals,
+  and only the values at the ranks a quantile needs are kept.
 
 Quantiles use linear interpolation: the value at position p(n - 1) of the
 ascending list, counting from 0.
@@ -60,11 +63,15 @@ def _decode_keys(df: DataFrame, spec) -> DataFrame:
     return df.select(*restored, *[c for c in df.columns if c not in internal])
 
 
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     probs: Mapping[str, float],
+    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     mantissa_bits: int = 10,
 ) -> DataFrame:
     """One row per group with at least one non-null value: keys + one column per quantile.
@@ -75,6 +82,23 @@ def exact_quantiles(
     base = df.select(*keys, F.col(value).cast("double").alias("_v"))
     base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     enc, gk, spec = _encode_keys(base, keys)
+    names = list(probs)
+    if not gk:
+        # One global group: always the bucketed path (its size is the whole input).
+        return _decode_keys(_bucketed(enc, gk, probs, mantissa_bits), spec)
+    sizes = enc.groupBy(*gk).agg(F.count(F.lit(1)).alias("_gn"))
+    hot = sizes.filter(F.col("_gn") > max_group_rows).select(*gk, F.lit(True).alias("_hot"))
+    # At most (rows / max_group_rows) groups are hot, so this side stays small.
+    tagged = enc.join(F.broadcast(hot), gk, "left")
+    small = tagged.filter(F.col("_hot").isNull()).groupBy(*gk).agg(
+        F.percentile("_v", [float(probs[n]) for n in names]).alias("_q")
+    )
+    small = small.select(*gk, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    big = _bucketed(tagged.filter(F.col("_hot")).drop("_hot"), gk, probs, mantissa_bits)
+    return _decode_keys(small.unionByName(big), spec)
+
+
+def _bucketed(enc: DataFrame, gk: list[str], probs: Mapping[str, float], mantissa_bits: int) -> DataFrame:
 
     vc = enc.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c"))
     vc = vc.withColumn("_b", order_bucket(F.col("_v"), mantissa_bits))
@@ -118,8 +142,7 @@ def exact_quantiles(
         frac = pos - F.floor(pos)
         lo, hi = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
         outs.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
-    result = grouped.select(*gk, *outs)
-    return _decode_keys(result, spec)
+    return grouped.select(*gk, *outs)
 
 
 def approx_quantiles(

@@ -16,9 +16,21 @@ from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import features as FE
 from ..operators import scoring as SC
 from ..operators import silver as S
+from ..session import checkpoint_dir
 from ..sources.tables import RawInputs
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from it.
+
+    Used at layer boundaries: the plans after it stay small, the layer is not
+    recomputed for each use, and a lost executor does not send the work back
+    to the raw inputs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class SilverLayer:
     def __init__(self, raw: RawInputs):
         self.raw = raw
@@ -77,15 +89,27 @@ class SilverLayer:
 
 
 class GoldLayer:
-    """Gold features and scores; ``silver`` may be a lazy layer or one read back from a lake."""
+    """Gold features and scores; ``silver`` may be a lazy layer or one read back from a lake.
+
+    With ``materialize`` the clean lines and the Gold table are checkpointed
+    when first used, since several aggregates and joins read each of them.
+    """
 
-    def __init__(self, silver: SilverLayer, cfg: ScoreConfig = DEFAULT_SCORE):
+    def __init__(self, silver: SilverLayer, cfg: ScoreConfig = DEFAULT_SCORE, materialize: bool = True):
         self.silver = silver
         self.cfg = cfg
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialize else df
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._keep(self.silver.lines)
 
     @cached_property
     def aggregates(self) -> DataFrame:
-        return FE.outlet_line_aggregates(self.silver.lines, self.cfg)
+        return FE.outlet_line_aggregates(self.lines, self.cfg)
 
     @cached_property
     def latest_jan(self) -> DataFrame:
@@ -103,7 +127,7 @@ class GoldLayer:
     @cached_property
     def gold(self) -> DataFrame:
         s = self.silver
-        return FE.gold_features(s.lines, s.raw.txn, s.outlets, s.coords, s.season, self.cfg)
+        return self._keep(FE.gold_features(self.lines, s.raw.txn, s.outlets, s.coords, s.season, self.cfg))
 
     def scores_from(self, gold: DataFrame) -> DataFrame:
         return SC.score_gold(gold, self.uplift, self.cfg)

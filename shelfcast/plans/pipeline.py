@@ -189,7 +189,7 @@ def run_pipeline(
     lake = Lake(lake_root)
     bronze_ingest(spark, raw_root, lake, fmt).collect()
     silver = run_silver(spark, lake)
-    gold_layer = GoldLayer(silver, cfg)
+    gold_layer = GoldLayer(silver, cfg, materialize=False)
     write_layer(gold_layer.gold, lake.root, "gold", "outlet_features")
     gold = spark.read.parquet(lake.path("gold", "outlet_features"))
     write_layer(gold_layer.scores_from(gold), lake.root, "gold", "outlet_scores")
