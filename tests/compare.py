@@ -38,8 +38,11 @@ def _norm(v):
 
 
 def _key(row, float_digits):
+    """Sort key: exact columns first, then floats rounded (they may differ in the last digits)."""
+    exact = [v for v in row if not isinstance(v, float)]
+    floats = [v for v in row if isinstance(v, float)]
     out = []
-    for v in row:
+    for v in exact + floats:
         if v is None:
             out.append((0, ""))
         elif isinstance(v, bool):
@@ -55,7 +58,7 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
 
 
-def assert_same_rows(spark_rows, columns, expected: pd.DataFrame, rel=1e-6, abs_tol=2e-4, float_digits=2):
+def assert_same_rows(spark_rows, columns, expected: pd.DataFrame, rel=1e-6, abs_tol=2e-4, float_digits=3):
     """Same columns in the same order and the same multiset of rows (floats within tolerance)."""
     assert list(columns) == list(expected.columns), f"columns {list(columns)} != {list(expected.columns)}"
     got = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=lambda r: _key(r, float_digits))
