@@ -18,8 +18,13 @@ from ..session import checkpoint_dir
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_id", start: int = 1) -> DataFrame:
     """Add ``name``: 1, 2, ... without gaps in the order of ``order`` (ties arbitrary)."""
+    from pyspark import StorageLevel
+
     checkpoint_dir(df.sparkSession)
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Cached first, so the checkpoint writes what the count computed instead of recomputing it.
+    staged = df.repartitionByRange(*order).sortWithinPartitions(*order).persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = staged.checkpoint(eager=True)
+    staged.unpersist()
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     indexed = ordered.withColumn("__pid", pid).withColumn("__local", local)

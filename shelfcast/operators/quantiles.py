@@ -83,17 +83,22 @@ def exact_quantiles(
     base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     enc, gk, spec = _encode_keys(base, keys)
     names = list(probs)
-    if not gk:
-        # One global group: always the bucketed path (its size is the whole input).
-        return _decode_keys(_bucketed(enc, gk, probs, mantissa_bits), spec)
+
+    def direct(rows: DataFrame) -> DataFrame:
+        out = rows.groupBy(*gk).agg(F.percentile("_v", [float(probs[n]) for n in names]).alias("_q"))
+        return out.select(*gk, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
     sizes = enc.groupBy(*gk).agg(F.count(F.lit(1)).alias("_gn"))
     hot = sizes.filter(F.col("_gn") > max_group_rows).select(*gk, F.lit(True).alias("_hot"))
+    # One small job decides the plan: with no oversized group every group takes
+    # the direct path, and the bucketed branch is not built at all.
+    if not hot.limit(1).collect():
+        return _decode_keys(direct(enc), spec)
+    if not gk:
+        return _decode_keys(_bucketed(enc, gk, probs, mantissa_bits), spec)
     # At most (rows / max_group_rows) groups are hot, so this side stays small.
     tagged = enc.join(F.broadcast(hot), gk, "left")
-    small = tagged.filter(F.col("_hot").isNull()).groupBy(*gk).agg(
-        F.percentile("_v", [float(probs[n]) for n in names]).alias("_q")
-    )
-    small = small.select(*gk, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    small = direct(tagged.filter(F.col("_hot").isNull()))
     big = _bucketed(tagged.filter(F.col("_hot")).drop("_hot"), gk, probs, mantissa_bits)
     return _decode_keys(small.unionByName(big), spec)
 

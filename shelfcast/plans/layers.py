@@ -16,19 +16,21 @@ from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import features as FE
 from ..operators import scoring as SC
 from ..operators import silver as S
-from ..session import checkpoint_dir
+from ..session import scratch_table_path
 from ..sources.tables import RawInputs
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from it.
+def materialize(df: DataFrame, label: str = "layer") -> DataFrame:
+    """Write ``df`` once as Parquet to the shared checkpoint area and read it back.
 
     Used at layer boundaries: the plans after it stay small, the layer is not
     recomputed for each use, and a lost executor does not send the work back
-    to the raw inputs.
+    to the raw inputs. One write job, unlike an uncached ``checkpoint()``,
+    which computes its input twice.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_table_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class SilverLayer:
@@ -134,4 +136,4 @@ class GoldLayer:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return self.scores_from(self.gold)
+        return self._keep(self.scores_from(self.gold))

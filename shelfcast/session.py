@@ -41,3 +41,11 @@ def default_lake_root(spark: SparkSession, raw_root: str) -> str:
     # The context adds a per-application subfolder; the lake sits beside it.
     parent = base.rsplit("/", 1)[0] if "/" in base else base
     return f"{parent}/shelfcast-lake/{key}"
+
+
+def scratch_table_path(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared checkpoint area for one intermediate table."""
+    import uuid
+
+    parent = checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return f"{parent}/shelfcast-tables/{label}-{uuid.uuid4().hex}"
