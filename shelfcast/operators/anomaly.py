@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.sinks import materialize
 from .quantiles import exact_quantiles
 
 EULER_GAMMA = 0.5772156649
@@ -112,7 +113,8 @@ def isolation_forest(
     quantile of scores, else 1). Feature NULLs count as 0."""
     spark = df.sparkSession
     feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f{i}") for i, c in enumerate(features)]
-    x = df.select(key, *feats)
+    # Features are read by the count, the pool, scoring and labelling: write them once.
+    x = materialize(df.select(key, *feats), "forest-features")
     n = x.count()
     if n == 0:
         return df.withColumn("anomaly_score", F.lit(None).cast("double")).withColumn("anomaly", F.lit(None).cast("int"))
@@ -149,7 +151,7 @@ def isolation_forest(
 
     key_type = x.schema[key].dataType
     out_schema = T.StructType([T.StructField(key, key_type), T.StructField("anomaly_score", T.DoubleType())])
-    scored = x.mapInPandas(score, out_schema)
+    scored = materialize(x.mapInPandas(score, out_schema), "forest-scores")
     threshold = exact_quantiles(scored, [], "anomaly_score", {"_thr": 1.0 - contamination})
     labelled = scored.crossJoin(F.broadcast(threshold)).select(
         key,

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.sinks import materialize
+
 _EXP_OFFSET = 1100
 _HUGE = 1e300
 
@@ -82,6 +84,9 @@ def exact_quantiles(
     base = df.select(*keys, F.col(value).cast("double").alias("_v"))
     base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
     enc, gk, spec = _encode_keys(base, keys)
+    # The size check and the quantiles both read the input: write the narrow
+    # (keys, value) projection once instead of computing the input twice.
+    enc = materialize(enc, "quantile-input")
     names = list(probs)
 
     def direct(rows: DataFrame) -> DataFrame:

@@ -27,12 +27,12 @@ from . import pipeline as PL
 from .layers import GoldLayer, SilverLayer
 
 
-def _silver(spark: SparkSession, root: str) -> SilverLayer:
-    return SilverLayer(RawInputs(spark, root))
+def _silver(spark: SparkSession, root: str, materialize: bool = False) -> SilverLayer:
+    return SilverLayer(RawInputs(spark, root), materialize)
 
 
 def _gold(spark: SparkSession, root: str) -> GoldLayer:
-    return GoldLayer(_silver(spark, root))
+    return GoldLayer(_silver(spark, root, materialize=True))
 
 
 def _lake(spark: SparkSession, root: str) -> PL.Lake:
@@ -57,7 +57,7 @@ def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
 def transaction_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Order-line quarantine: one row per raw line and failed rule, orphans included."""
     lake = _lake(spark, root)
-    silver = _silver(spark, root)
+    silver = _silver(spark, root, materialize=True)
     PL.write_layer(silver.txn_rejects, lake.root, "rejected", C.DS_TRANSACTIONS)
     return read_layer(spark, lake.root, "rejected", C.DS_TRANSACTIONS)
 
@@ -116,7 +116,7 @@ def high_frequency_review(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine rows per dataset and reason, plus clean and quarantined row totals."""
-    s = _silver(spark, root)
+    s = _silver(spark, root, materialize=True)
     parts = []
     for dataset, rejects, clean, raw in (
         (C.DS_TRANSACTIONS, s.txn_rejects, s.lines, s.raw.txn),

@@ -16,26 +16,18 @@ from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import features as FE
 from ..operators import scoring as SC
 from ..operators import silver as S
-from ..session import scratch_table_path
+from ..sources.sinks import materialize
 from ..sources.tables import RawInputs
 
 
-def materialize(df: DataFrame, label: str = "layer") -> DataFrame:
-    """Write ``df`` once as Parquet to the shared checkpoint area and read it back.
-
-    Used at layer boundaries: the plans after it stay small, the layer is not
-    recomputed for each use, and a lost executor does not send the work back
-    to the raw inputs. One write job, unlike an uncached ``checkpoint()``,
-    which computes its input twice.
-    """
-    path = scratch_table_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 class SilverLayer:
-    def __init__(self, raw: RawInputs):
+    """Lazy Silver tables. With ``materialize`` the distinct-line table (the
+    one shuffle of the fact table) is written once when first used, for jobs
+    that read it several times."""
+
+    def __init__(self, raw: RawInputs, materialize: bool = False):
         self.raw = raw
+        self.materialize = materialize
 
     @cached_property
     def outlets(self) -> DataFrame:
@@ -47,7 +39,8 @@ class SilverLayer:
 
     @cached_property
     def txn_groups(self) -> DataFrame:
-        return S.txn_line_groups(self.raw.txn)
+        groups = S.txn_line_groups(self.raw.txn)
+        return materialize(groups, "line-groups") if self.materialize else groups
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import scratch_table_path
+
 
 def layer_path(lake_root: str, layer: str, name: str) -> str:
     return f"{lake_root.rstrip('/')}/{layer}/{name}"
@@ -43,3 +45,16 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False, order_by: tu
             out = out.sortWithinPartitions(*order_by)
     out.write.mode("overwrite").option("header", True).csv(path)
     return path
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet to the shared checkpoint area and read it back.
+
+    Used where a plan is read several times and at layer boundaries: later
+    plans stay small, nothing is recomputed per use, and a lost executor does
+    not send the work back to the raw inputs. One write job, unlike an
+    uncached ``checkpoint()``, which computes its input twice.
+    """
+    path = scratch_table_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
