@@ -69,11 +69,11 @@ def outlet_line_aggregates(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -
     )
 
 
-def line_percentiles(lines: DataFrame, exact: bool = True) -> DataFrame:
+def line_percentiles(lines: DataFrame, exact: bool = True, stage_input: bool = True) -> DataFrame:
     """p90_vol and p95_vol of line volume per outlet."""
     probs = {"p90_vol": 0.9, "p95_vol": 0.95}
     if exact:
-        return exact_quantiles(lines, ["Outlet_ID"], "Volume_Liters", probs)
+        return exact_quantiles(lines, ["Outlet_ID"], "Volume_Liters", probs, stage_input=stage_input)
     return approx_quantiles(lines, ["Outlet_ID"], "Volume_Liters", probs)
 
 
@@ -267,10 +267,14 @@ def gold_features(
     silver_coords: DataFrame,
     silver_season: DataFrame,
     cfg: ScoreConfig = DEFAULT_SCORE,
+    stage_lines: bool = True,
 ) -> DataFrame:
-    """The 36-column Gold table: one row per outlet with clean lines and clean coordinate row."""
+    """The 36-column Gold table: one row per outlet with clean lines and clean coordinate row.
+
+    ``stage_lines=False`` says ``lines`` is a written table, cheap to read twice.
+    """
     agg = outlet_line_aggregates(lines, cfg)
-    agg = agg.join(line_percentiles(lines), "Outlet_ID", "left")
+    agg = agg.join(line_percentiles(lines, stage_input=stage_lines), "Outlet_ID", "left")
     agg = agg.join(outlet_reorder_rate(raw_txn), "Outlet_ID", "left").withColumn(
         "avg_monthly_reorders", F.coalesce(F.col("avg_monthly_reorders"), F.lit(1.0))
     )

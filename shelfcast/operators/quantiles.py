@@ -75,10 +75,13 @@ def exact_quantiles(
     probs: Mapping[str, float],
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     mantissa_bits: int = 10,
+    stage_input: bool = True,
 ) -> DataFrame:
     """One row per group with at least one non-null value: keys + one column per quantile.
 
-    NULL keys form their own group. NULL and NaN values are ignored.
+    NULL keys form their own group. NULL and NaN values are ignored. Pass
+    ``stage_input=False`` when ``df`` is already cheap to read twice (a
+    written table); otherwise its narrow projection is written once.
     """
     keys = list(keys)
     base = df.select(*keys, F.col(value).cast("double").alias("_v"))
@@ -86,7 +89,8 @@ def exact_quantiles(
     enc, gk, spec = _encode_keys(base, keys)
     # The size check and the quantiles both read the input: write the narrow
     # (keys, value) projection once instead of computing the input twice.
-    enc = materialize(enc, "quantile-input")
+    if stage_input:
+        enc = materialize(enc, "quantile-input")
     names = list(probs)
 
     def direct(rows: DataFrame) -> DataFrame:

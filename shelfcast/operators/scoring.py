@@ -91,7 +91,8 @@ def peer_blend(scored: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame
     w = min(n_distinct_months / 24, 0.8); a lifted value is
     round4(own * w + median * (1 - w)). Lifted values do not move the median.
     """
-    med = exact_quantiles(scored, PEER_KEYS, "potential_before_peer", {"_mu": 0.5})
+    # Scored rows are a projection of the (written) Gold table: cheap to read twice.
+    med = exact_quantiles(scored, PEER_KEYS, "potential_before_peer", {"_mu": 0.5}, stage_input=False)
     joined = null_safe_join(scored, med, PEER_KEYS, "left")
     w = F.least(F.col("n_distinct_months") / cfg.blend_months, F.lit(cfg.blend_cap))
     own, mu = F.col("potential_before_peer"), F.col("_mu")

@@ -122,7 +122,10 @@ class GoldLayer:
     @cached_property
     def gold(self) -> DataFrame:
         s = self.silver
-        return self._keep(FE.gold_features(self.lines, s.raw.txn, s.outlets, s.coords, s.season, self.cfg))
+        gold = FE.gold_features(
+            self.lines, s.raw.txn, s.outlets, s.coords, s.season, self.cfg, stage_lines=not self.materialize
+        )
+        return self._keep(gold)
 
     def scores_from(self, gold: DataFrame) -> DataFrame:
         return SC.score_gold(gold, self.uplift, self.cfg)
