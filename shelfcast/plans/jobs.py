@@ -624,3 +624,34 @@ def stream_high_frequency_alerts(spark: SparkSession, root: str) -> DataFrame:
 
     paths, source = _stream_setup(spark, root)
     return run_high_frequency_alerts(spark, source, paths)
+
+
+# Further audits -----------------------------------------------------------------
+
+
+def distributor_flagged_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines kept in Silver although their distributor has no seasonality label,
+    per distributor and period: they are scored with a neutral season factor."""
+    s = _silver(spark, root)
+    labelled = s.season.select("Distributor_ID").distinct()
+    flagged = s.lines.join(labelled, "Distributor_ID", "left_anti")
+    return flagged.groupBy("Distributor_ID", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("Volume_Liters").alias("Volume_Liters")
+    )
+
+
+def outlet_yoy_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Clean volume per outlet and month beside the same month one year earlier."""
+    monthly = P.outlet_month_volume(_silver(spark, root).lines).select("Outlet_ID", "Year", "Month", "Volume_Liters")
+    earlier = monthly.select(
+        "Outlet_ID", (F.col("Year") + 1).alias("Year"), "Month", F.col("Volume_Liters").alias("prev_year_volume")
+    )
+    out = monthly.join(earlier, ["Outlet_ID", "Year", "Month"], "left")
+    return out.select(
+        "Outlet_ID",
+        "Year",
+        "Month",
+        "Volume_Liters",
+        "prev_year_volume",
+        (F.col("Volume_Liters") - F.col("prev_year_volume")).alias("yoy_change"),
+    )

@@ -650,3 +650,18 @@ SELECT Outlet_ID, Year, Month, sum(Volume_Liters) AS Volume_Liters, CAST(count(*
 FROM silver_lines GROUP BY 1, 2, 3
 """
 )
+
+REFERENCE_SQL["distributor_flagged_lines"] = _with(
+    """
+SELECT Distributor_ID, Year, Month, CAST(count(*) AS BIGINT) AS n_lines, sum(Volume_Liters) AS Volume_Liters
+FROM silver_lines WHERE Distributor_ID NOT IN (SELECT Distributor_ID FROM silver_seasonality) GROUP BY 1, 2, 3
+"""
+)
+REFERENCE_SQL["outlet_yoy_volume"] = _extra(
+    """
+, om AS (SELECT Outlet_ID, Year, Month, sum(Volume_Liters) AS Volume_Liters FROM silver_lines GROUP BY 1, 2, 3)
+SELECT a.Outlet_ID, a.Year, a.Month, a.Volume_Liters, b.Volume_Liters AS prev_year_volume,
+       a.Volume_Liters - b.Volume_Liters AS yoy_change
+FROM om a LEFT JOIN om b ON a.Outlet_ID = b.Outlet_ID AND a.Month = b.Month AND a.Year = b.Year + 1
+"""
+)
