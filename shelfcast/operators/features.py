@@ -105,10 +105,11 @@ JANUARY_FEATURES = [
 ]
 
 
-def outlet_volume_features(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+def outlet_volume_features(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE, stage_lines: bool = True) -> DataFrame:
     """Gold columns 1-15: volume, bill, spread and breadth per outlet."""
     agg = outlet_line_aggregates(lines, cfg)
-    return agg.join(line_percentiles(lines), "Outlet_ID", "left").select(*VOLUME_FEATURES)
+    pct = line_percentiles(lines, stage_input=stage_lines)
+    return agg.join(pct, "Outlet_ID", "left").select(*VOLUME_FEATURES)
 
 
 def january_features(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:

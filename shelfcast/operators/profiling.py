@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..config import EPS
 from ..functions.cleaning import map_lookup, period_label
+from ..sources.sinks import materialize
 from .quantiles import approx_quantiles, exact_quantiles
 
 
@@ -156,13 +157,22 @@ def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
 BOX_COLUMNS = ["n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers"]
 
 
-def box_stats(df: DataFrame, group: str, value: str, exact: bool = True) -> DataFrame:
-    """Quartiles, 1.5 x IQR whiskers and outlier count per non-null group."""
+def box_stats(df: DataFrame, group: str, value: str, exact: bool = True, stage_input: bool = True) -> DataFrame:
+    """Quartiles, 1.5 x IQR whiskers and outlier count per non-null group.
+
+    The (group, value) projection is read twice (quartiles, then whiskers),
+    so unless ``df`` is already a written table it is written once first.
+    """
     v = df.select(group, F.col(value).cast("double").alias("_v")).filter(
         F.col(group).isNotNull() & F.col("_v").isNotNull() & ~F.isnan("_v")
     )
+    if stage_input:
+        v = materialize(v, "box-input")
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    q = (exact_quantiles if exact else approx_quantiles)(v, [group], "_v", probs)
+    if exact:
+        q = exact_quantiles(v, [group], "_v", probs, stage_input=False)
+    else:
+        q = approx_quantiles(v, [group], "_v", probs)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
