@@ -112,8 +112,14 @@ def null_safe_latest(log: DataFrame, keys, value_cols) -> DataFrame:
     return latest_per_key(log, keys, value_cols)
 
 
-def stream_quarantine(spark: SparkSession, paths: StreamPaths, outlets: DataFrame) -> DataFrame:
-    """Current transactions quarantine of the stream: rule rows, copy rows and orphans."""
+def stream_quarantine(
+    spark: SparkSession, paths: StreamPaths, outlets: DataFrame, season: DataFrame | None = None
+) -> DataFrame:
+    """Current transactions quarantine of the stream: rule rows, copy rows and orphans.
+
+    With the clean ``season`` table, kept lines whose distributor has no
+    seasonality are flagged too.
+    """
     rules = spark.read.parquet(paths.sink("rule_rejects"))
     copies = null_safe_latest(spark.read.parquet(paths.sink("copy_counts")), C.TXN_COLUMNS, ["_copies"])
     extra = copies.filter(F.col("_copies") > 1).select(
@@ -127,7 +133,15 @@ def stream_quarantine(spark: SparkSession, paths: StreamPaths, outlets: DataFram
         C.R_ORPHAN_OUTLET,
         C.DS_TRANSACTIONS,
     )
-    return rules.unionByName(copy_rows).unionByName(orphans)
+    out = rules.unionByName(copy_rows).unionByName(orphans)
+    if season is not None:
+        kept = passing.join(outlets.select("Outlet_ID"), "Outlet_ID", "left_semi")
+        labelled = season.select("Distributor_ID").distinct()
+        flagged = with_reason(
+            kept.join(labelled, "Distributor_ID", "left_anti"), C.TXN_COLUMNS, C.R_ORPHAN_DIST, C.DS_TRANSACTIONS
+        )
+        out = out.unionByName(flagged)
+    return out
 
 
 def run_clean_transactions(spark: SparkSession, source: str, outlets: DataFrame, paths: StreamPaths) -> DataFrame:

@@ -67,7 +67,8 @@ def test_stream_restart_matches_batch(spark, tiny_root, scratch_dir):
     assert_same_rows(alerts.collect(), alerts.columns, _frame(exp_alerts))
 
     rejects = ST.stream_quarantine(spark, paths, outlets)
-    exp_rejects = S.transaction_rejects_from(groups, outlets, expected_lines, silver.season).filter(
-        F.col(C.REASON_COL) != C.R_ORPHAN_DIST
-    )
-    assert_same_rows(rejects.collect(), rejects.columns, _frame(exp_rejects))
+    exp_rejects = S.transaction_rejects_from(groups, outlets, expected_lines, silver.season)
+    without_flags = exp_rejects.filter(F.col(C.REASON_COL) != C.R_ORPHAN_DIST)
+    assert_same_rows(rejects.collect(), rejects.columns, _frame(without_flags))
+    full = ST.stream_quarantine(spark, paths, outlets, silver.season)
+    assert_same_rows(full.collect(), full.columns, _frame(exp_rejects))
