@@ -16,27 +16,8 @@ def test_job_matches_reference_sql(spark, tiny_root, name):
     assert_same_rows(df.collect(), df.columns, duckdb_result(tiny_root, REFERENCE_SQL[name]))
 
 
-ODD = [
-    "silver_transactions",
-    "transaction_rejects",
-    "silver_outlets",
-    "outlet_rejects",
-    "coordinate_rejects",
-    "silver_seasonality",
-    "holidays_per_month",
-    "data_quality_report",
-    "outlet_type_spellings",
-    "outlet_volume_features",
-    "outlet_context_features",
-    "outlet_potential_scores",
-    "potential_predictions",
-    "template_predictions",
-    "template_missing_outlets",
-    "run_summary",
-    "poi_outlet_counts",
-    "volume_box_by_distributor",
-    "cooler_count_histogram",
-]
+# Tables with NULLs, repeated rows and repeated keys.
+ODD = NAMES
 
 
 @pytest.mark.parametrize("name", ODD)
