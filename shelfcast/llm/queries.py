@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, packing, tokens
+from ..session import checkpoint_dir
+from . import decontamination, language, packing, sharding, tokens, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,3 +36,38 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("token_ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that occurs in a document, also with a few edits: where, and with how many."""
+    return decontamination.leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Sixteen shards of near-equal bytes, tokens and rows that keep equal texts together."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    measured = docs.withColumns(
+        {
+            "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
+            "text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary")),
+        }
+    )
+    placed = sharding.with_shards(measured, n_shards=16)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page into compressed WARC archives, then list the records read back from them."""
+    path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}.warc.zst"
+    warc.write_archives(_table(spark, root, "pages"), path, date="2024-01-01T00:00:00Z")
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
