@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from . import decontamination, language, packing, sharding, tokens, warc
+from . import (
+    decontamination,
+    language,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    tokens,
+    warc,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +81,21 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and the one of each group to keep."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), n_words=2, percent=80)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors by cosine of every fiftieth vector, among all others."""
+    return neighbours.nearest(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality and not toxic, and whether to keep it."""
+    docs = _table(spark, root, "documents")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    model = quality.train(docs, _table(spark, root, "labels"), good)
+    return quality.with_quality(docs, model).select("doc_id", "score", "kept", "text_score", "metadata_score")
