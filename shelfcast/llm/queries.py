@@ -16,6 +16,7 @@ from . import (
     packing,
     quality,
     sharding,
+    surrogates,
     tokens,
     warc,
 )
@@ -99,3 +100,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     model = quality.train(docs, _table(spark, root, "labels"), good)
     return quality.with_quality(docs, model).select("doc_id", "score", "kept", "text_score", "metadata_score")
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, key: str = "replace with a secret of your own") -> DataFrame:
+    """Every document with its personal data and secrets replaced, and how many there were."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, key, count="n_replaced")
