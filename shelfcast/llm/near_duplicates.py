@@ -12,9 +12,9 @@ is as concentrated as with independent MinHash functions.
 2. Classes that agree in all bins of a band share a bucket. Each member of a
    bucket is compared with the bucket's smallest id only, on the full sets.
 3. Members that this leaves in another component than their bucket's leader
-   are compared with all members of other components in the bucket whose
-   sketches and sizes allow the similarity. A large group of copies is one
-   component by then, so this doesn't compare its members with each other.
+   are compared with all members of other components in their family of
+   buckets, block by block. A large group of copies is one component by then,
+   so this doesn't compare its members with each other.
 
 At a similarity of 0.8, all bands miss a pair with a probability of 5e-6.
 """
@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from .text import mixed, word_hashes
 BANDS, BAND_ROWS = 40, 6
 COORDINATES = BANDS * BAND_ROWS
 MEMBERS_PER_PART = 512
+BLOCK_SHINGLES = 1 << 17
 _LOW = np.uint64(0xFFFFFFFF)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -148,6 +150,65 @@ def _may_be_similar(percent: int) -> Column:
     return sizes & (unlike <= COORDINATES * chance + 5 * (COORDINATES * chance * (1 - chance)) ** 0.5)
 
 
+def _undecided(members: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents of buckets whose leader did not link all members, by family.
+
+    A family is made of all such buckets whose leaders are in one component.
+    ``apart`` marks its documents in other components. Families of two are
+    left out: their only pair has been compared.
+    """
+    led = found.select(F.col("id").alias("leader"), F.col("component").alias("family"))
+    placed = members.join(found, "id", "left").join(led, "leader", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"), F.coalesce("family", "leader").alias("family")
+    )
+    placed = staged(placed.withColumn("apart", F.col("component") != F.col("family")))
+    own = placed.join(placed.where("apart").select("band").distinct(), "band", "left_semi")
+    rows = own.groupBy("family", "id", "component").agg(F.max("apart").alias("apart"))
+    rows = staged(rows.join(classes.select("id", "n_shingles"), "id"))
+    sizes = rows.groupBy("family").agg(
+        F.count("*").alias("n"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"),
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("n_shingles"))) / BLOCK_SHINGLES).cast("int").alias("apart_parts"),
+    )
+    return staged(rows.join(sizes.where("n > 2").drop("n"), "family"))
+
+
+def _linked_in_families(rows: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Links between documents set apart and members of other components in their family.
+
+    Both sides come in blocks of bounded size, and each pair of blocks is one
+    group. The sizes of all intersections with a set are counted at once.
+    Returned are the pairs of components (a, b) that a link joins.
+    """
+    part, apart_part = (F.pmod(F.xxhash64("id"), F.col(n)).cast("int") for n in ("parts", "apart_parts"))
+    blocks = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asked = rows.where("apart").select("family", "id", "component", apart_part.alias("own"), blocks("parts").alias("other"), F.lit(True).alias("asks"))
+    among = rows.select("family", "id", "component", blocks("apart_parts").alias("own"), part.alias("other"), F.lit(False).alias("asks"))
+    texts = docs.join(asked.union(among).withColumnRenamed("id", "doc_id"), "doc_id")
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        sets = np.empty(len(block), dtype=object)
+        sets[:] = list(shingle_sets(block["text"], n_words))
+        asks, component = block["asks"].to_numpy(), block["component"].to_numpy()
+        others = np.flatnonzero(~asks & np.array([len(s) > 0 for s in sets], dtype=bool))
+        found = []
+        if len(others):
+            lengths = np.array([len(sets[i]) for i in others])
+            known, code = np.unique(np.concatenate(sets[others]), return_inverse=True)
+            starts = np.cumsum(lengths) - lengths
+            for i in np.flatnonzero(asks):
+                inside = np.zeros(len(known), dtype=np.int32)
+                at = np.minimum(np.searchsorted(known, sets[i]), len(known) - 1)
+                inside[at[known[at] == sets[i]]] = 1
+                common = np.add.reduceat(inside[code], starts)
+                near = others[100 * common >= percent * (lengths + len(sets[i]) - common)]
+                near = near[component[near] != component[i]]
+                found += [(component[i], other) for other in np.unique(component[near])]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return staged(texts.groupBy("family", "own", "other").applyInPandas(compare, "a long, b long"))
+
+
 def near_duplicates(
     docs: DataFrame, n_words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -177,25 +238,13 @@ def near_duplicates(
     likely = stars.join(sketch("b"), "b").join(sketch("a"), "a").where(_may_be_similar(percent)).select("a", "b")
     links = _linked(staged(likely), source, n_words, percent)
 
-    # What the leaders did not decide: members in other components than their bucket's leader.
     found = connected_components(links)
-    component = lambda side: F.coalesce(f"component_{side}", side)
-    placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = placed.join(found.select(F.col("id").alias("leader"), F.col("component").alias("led")), "leader", "left")
-    placed = staged(placed.select("band", "id", "component", (F.col("component") != F.coalesce("led", "leader")).alias("apart"), "leader"))
-    side = lambda rows, name: rows.select(
-        "band", F.col("id").alias(name), F.col("component").alias(f"component_{name}"), F.col("apart").alias(f"apart_{name}")
-    ).join(sketch(name), name)
-    rest = (
-        side(placed.where("apart"), "a")
-        .join(side(placed.where("id <> leader"), "b"), "band")
-        .where((component("a") != component("b")) & (~F.col("apart_b") | (F.col("a") < F.col("b"))) & _may_be_similar(percent))
-        .select("a", "b")
-        .distinct()
-    )
-    rest = staged(rest)
+    rest = _undecided(members, classes, found)
     if not rest.isEmpty():
-        found = connected_components(links.union(_linked(rest, source, n_words, percent)))
+        joined = connected_components(_linked_in_families(rest, source, n_words, percent))
+        joined = joined.select(F.col("id").alias("component"), F.col("component").alias("whole"))
+        all_ids = classes.select("id").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        found = all_ids.join(joined, "component", "left").select("id", F.coalesce("whole", "component").alias("component"))
 
     of_class = staged(
         classes.join(found, "id", "left").select("signature", "n_shingles", F.coalesce("component", "id").alias("component_id"))
