@@ -67,19 +67,24 @@ def replace_aliases(c: Column | str, aliases: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(map_literal(aliases), _col(c)), _col(c))
 
 
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def coerce_int(c: Column | str, default: int = 0) -> Column:
     """Parse text as a number and truncate toward zero; junk and NULL give ``default``."""
-    as_double = strip_ws(c).try_cast("double")
+    text = strip_ws(c)
+    # A cast alone would also read type suffixes, as in "3d".
+    as_double = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.coalesce(as_double.try_cast("int"), F.lit(default))
 
 
 def utc_calendar(c: Column | str) -> tuple[Column, Column]:
-    """Year and month in UTC of an ISO 8601 date-time with offset; junk gives NULL.
+    """Year and month in UTC of an ISO 8601 date-time with offset, seconds being optional; junk gives NULL.
 
     The fields come from the epoch day, so they do not depend on the session
     time zone.
     """
-    ts = F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    ts = F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"))
     day = F.date_from_unix_date(F.floor(ts.cast("long") / 86400).cast("int"))
     return F.year(day), F.month(day)
 

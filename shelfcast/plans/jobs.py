@@ -21,7 +21,7 @@ from ..operators import scoring as SC
 from ..operators import silver as S
 from ..operators.quantiles import approx_quantiles, exact_quantiles
 from ..session import default_lake_root
-from ..sources.sinks import read_layer
+from ..sources.sinks import read_exported_csv, read_layer
 from ..sources.tables import RawInputs
 from . import pipeline as PL
 from .layers import GoldLayer, SilverLayer
@@ -317,7 +317,7 @@ def template_predictions(spark: SparkSession, root: str) -> DataFrame:
     preds = _predictions(spark, root)
     out = D.filter_to_template(preds, RawInputs(spark, root).template)
     path = PL.export_csv(out, lake.path("delivery", "template_predictions"), single_file=True, order_by=("row_id",))
-    return spark.read.option("header", True).schema(PL.PREDICTION_SCHEMA).csv(path)
+    return read_exported_csv(spark, path, PL.PREDICTION_SCHEMA)
 
 
 def template_missing_outlets(spark: SparkSession, root: str) -> DataFrame:
@@ -552,7 +552,7 @@ def poi_outlet_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = _poi_counts_for(spark, root, _silver(spark, root).coords)
     path = PL.export_csv(counts, lake.path("delivery", "poi_features"))
     schema = "Outlet_ID string, Latitude double, Longitude double, " + ", ".join(f"{c} bigint" for c in POI_COLUMNS)
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return read_exported_csv(spark, path, schema)
 
 
 def poi_counts_first_outlets(spark: SparkSession, root: str) -> DataFrame:

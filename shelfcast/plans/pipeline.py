@@ -18,7 +18,7 @@ from .. import config as C
 from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import delivery as D
 from ..operators import silver as S
-from ..sources.sinks import export_csv, layer_path, write_layer
+from ..sources.sinks import export_csv, layer_path, read_exported_csv, write_layer
 from ..sources.tables import RAW_SCHEMAS, RawInputs, read_raw
 from .layers import GoldLayer, SilverLayer
 
@@ -103,7 +103,7 @@ def write_review_list(silver: SilverLayer, lake: Lake) -> str:
 
 
 def read_review_list(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.option("header", True).schema(REVIEW_SCHEMA).csv(lake.path("reports", "high_frequency_review"))
+    return read_exported_csv(spark, lake.path("reports", "high_frequency_review"), REVIEW_SCHEMA)
 
 
 def write_transactions_stage(silver: SilverLayer, lake: Lake) -> None:
@@ -196,12 +196,12 @@ def run_pipeline(
     scores = spark.read.parquet(lake.path("gold", "outlet_scores"))
     preds = D.predictions(scores)
     path = export_csv(preds, lake.path("delivery", "predictions"), single_file=True, order_by=("row_id",))
-    return spark.read.option("header", True).schema(PREDICTION_SCHEMA).csv(path)
+    return read_exported_csv(spark, path, PREDICTION_SCHEMA)
 
 
 def run_template_delivery(spark: SparkSession, lake: Lake, template: DataFrame) -> DataFrame:
     """Filter written predictions to a template, write them as one CSV, read back."""
-    preds = spark.read.option("header", True).schema(PREDICTION_SCHEMA).csv(lake.path("delivery", "predictions"))
+    preds = read_exported_csv(spark, lake.path("delivery", "predictions"), PREDICTION_SCHEMA)
     out = D.filter_to_template(preds, template)
     path = export_csv(out, lake.path("delivery", "template_predictions"), single_file=True, order_by=("row_id",))
-    return spark.read.option("header", True).schema(PREDICTION_SCHEMA).csv(path)
+    return read_exported_csv(spark, path, PREDICTION_SCHEMA)

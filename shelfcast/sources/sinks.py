@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..session import scratch_table_path
 
+EXACT_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def layer_path(lake_root: str, layer: str, name: str) -> str:
     return f"{lake_root.rstrip('/')}/{layer}/{name}"
@@ -28,7 +31,7 @@ def write_quarantine(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     A pipeline run replaces its quarantine once (``overwrite``) so reruns
     never double it; ``append`` adds a batch to an existing quarantine.
     """
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).options(**EXACT_TEXT).csv(path)
     return path
 
 
@@ -43,10 +46,19 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False, order_by: tu
         out = out.coalesce(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**EXACT_TEXT).csv(path)
     return path
 
 
+def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what ``export_csv`` or ``write_quarantine`` wrote, value for value.
+
+    Text keeps its outer spaces, and empty text (written as ``""``) stays apart
+    from NULL (written as nothing).
+    """
+    return spark.read.options(**EXACT_TEXT).option("nullValue", "\x00").schema(schema).csv(path)
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet to the shared checkpoint area and read it back.
 

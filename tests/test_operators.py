@@ -199,3 +199,36 @@ def test_results_ignore_partitioning(spark, tiny_root):
     shuffled = raw.txn.repartition(13)
     other = rounded(FE.outlet_volume_features(S.silver_transactions(shuffled, S.silver_outlets(raw.outlets))).collect())
     assert base == other
+
+
+def test_number_text_needs_to_be_a_number(spark):
+    from shelfcast.functions.cleaning import coerce_int
+
+    rows = spark.createDataFrame([("3d",), ("2.5f",), ("2.7",), (" 4 ",), ("-1",), ("1e1",), ("two",), (None,)], "c string")
+    assert [r[0] for r in rows.select(coerce_int("c")).collect()] == [0, 0, 2, 4, -1, 10, 0, 0]
+
+
+def test_date_times_without_seconds_or_with_fractions(spark):
+    from shelfcast.functions.cleaning import utc_calendar
+
+    texts = ["2024-01-15T00:00:00Z", "2024-01-15T00:00:00.000Z", "2024-01-15T00:00Z", "2024-02-01T00:00:00+05:30", "TBD", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "c string")
+    found = [tuple(r) for r in rows.select(*utc_calendar("c")).collect()]
+    assert found == [(2024, 1)] * 4 + [(None, None)] * 2
+
+
+def test_exported_csv_keeps_spaces_and_empty_text(spark, scratch_dir):
+    from shelfcast.sources.sinks import export_csv, read_exported_csv
+
+    values = [" OUT_00001", "OUT_00001 ", "OUT_00001", "", None, "a,b", '"q"']
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, Outlet_ID string")
+    path = export_csv(table, f"{scratch_dir}/out", single_file=True)
+    assert [r.Outlet_ID for r in read_exported_csv(spark, path, table.schema).orderBy("id").collect()] == values
+
+
+def test_template_with_named_and_unnamed_column(spark, scratch_dir):
+    from shelfcast.operators.delivery import read_template
+
+    spark.createDataFrame([("x", "OUT_2"), ("y", "OUT_1")], "note string, `The Outlet` string").coalesce(1).write.option("header", True).csv(f"{scratch_dir}/t")
+    assert [tuple(r) for r in read_template(spark, f"{scratch_dir}/t").select("row_id", "Outlet_ID").orderBy("row_id").collect()] == [(1, "OUT_2"), (2, "OUT_1")]
+    assert {r.Outlet_ID for r in read_template(spark, f"{scratch_dir}/t", "note").collect()} == {"x", "y"}
