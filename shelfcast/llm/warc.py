@@ -42,7 +42,9 @@ def build_dictionary(pages: DataFrame, html: str = "html", page_id: str = "page_
     dictionary as they are; no records give an empty one.
     """
     small = pages.where(F.octet_length(html).between(1, SAMPLE_RECORD_BYTES))
-    rows = small.select(html).orderBy(F.xxhash64(page_id), html).limit(SAMPLE_RECORDS).collect()
+    classes = max(1, small.count() // SAMPLE_RECORDS)
+    sample = small.where(F.pmod(F.xxhash64(page_id), F.lit(classes)) == 0)
+    rows = sample.select(html).orderBy(F.xxhash64(page_id), html).limit(SAMPLE_RECORDS).collect()
     samples = [row[0].encode() for row in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
