@@ -53,7 +53,9 @@ PATTERNS = {
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "name": rf"(?<!\p{{L}}){_TITLE} \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",
 }
-PATTERN = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# No kind begins between two letters a-z, nor with another character than these: most positions need no further look.
+_FIRST = "A-Za-z0-9._%+(" + "".join(sorted({t[0] for titles in TITLES.values() for t in titles if not t[0].isascii()})) + "-"
+PATTERN = rf"(?=[{_FIRST}])(?<![A-Za-z](?=[A-Za-z]))(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
 
 def _kind(entity: Column) -> Column:
