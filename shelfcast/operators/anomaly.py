@@ -4,9 +4,9 @@ Liu, Ting and Zhou, "Isolation Forest" (ICDM 2008): each tree isolates a
 random subsample of psi rows by random axis-parallel splits up to depth
 ceil(log2 psi); rows that isolate early are anomalous. Here:
 
-* a pool of at most trees x psi rows is chosen by a seeded hash of the key
-  (a distributed top-k), and each tree draws psi rows from the pool by
-  another seeded hash, so the choice ignores partitioning;
+* each tree draws psi of all rows, those with the smallest seeded hash of
+  tree and key, so the choice ignores partitioning; rows whose hash is too
+  large to be among them are left out before the shuffle;
 * trees grow in parallel, one ``applyInPandas`` group per tree, with node
   randomness seeded by (seed, tree, node);
 * the forest (at most trees x (2 psi - 1) nodes) is broadcast and every row
@@ -122,12 +122,11 @@ def isolation_forest(
     depth_limit = max(1, math.ceil(math.log2(psi))) if psi > 1 else 0
     fcols = [f"_f{i}" for i in range(len(features))]
 
-    # Pool: the rows with the smallest seeded hashes (distributed top-k, bounded size).
-    pool = x.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))).orderBy("_h", key).limit(n_trees * psi)
-    trees = spark.range(n_trees).select(F.col("id").cast("int").alias("tree"))
-    draws = pool.crossJoin(F.broadcast(trees)).withColumn(
-        "_t", F.xxhash64(F.lit(seed), F.col("tree"), F.col(key))
-    )
+    # A tree gets about 2 psi + 64 candidates, so fewer than psi are practically impossible.
+    highest = min(2**63 - 1, int((2 * psi + 64) / n * 2**64) - 2**63)
+    hashed = lambda tree: F.xxhash64(F.lit(seed), tree, F.col(key))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: hashed(tree) <= highest)
+    draws = x.withColumn("tree", F.explode(trees)).withColumn("_t", hashed(F.col("tree")))
     pick = Window.partitionBy("tree").orderBy("_t", key)
     samples = draws.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") <= psi).select("tree", *fcols)
 

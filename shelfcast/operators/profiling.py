@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..config import EPS
 from ..functions.cleaning import map_lookup, period_label
-from ..sources.sinks import materialize
-from .quantiles import approx_quantiles, exact_quantiles
+from .quality import spread_join
+from .quantiles import approx_quantiles, quantiles_of_counts, value_counts
 
 
 def province_of(dist_col: str = "Distributor_ID") -> F.Column:
@@ -157,30 +157,26 @@ def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
 BOX_COLUMNS = ["n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers"]
 
 
-def box_stats(df: DataFrame, group: str, value: str, exact: bool = True, stage_input: bool = True) -> DataFrame:
+def box_stats(df: DataFrame, group: str, value: str, exact: bool = True) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier count per non-null group.
 
-    The (group, value) projection is read twice (quartiles, then whiskers),
-    so unless ``df`` is already a written table it is written once first.
+    Quartiles and whiskers both come from the number of rows per (group, value).
     """
-    v = df.select(group, F.col(value).cast("double").alias("_v")).filter(
-        F.col(group).isNotNull() & F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    if stage_input:
-        v = materialize(v, "box-input")
+    rows = df.filter(F.col(group).isNotNull()).withColumn("_v", F.col(value).cast("double"))
+    counts = value_counts(rows, [group], "_v")
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     if exact:
-        q = exact_quantiles(v, [group], "_v", probs, stage_input=False)
+        q = quantiles_of_counts(counts, [group], "_v", probs)
     else:
-        q = approx_quantiles(v, [group], "_v", probs)
+        q = approx_quantiles(rows, [group], "_v", probs)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
-    stats = v.join(q, group, "inner").groupBy(group, "q1", "median", "q3", "iqr").agg(
-        F.count(F.lit(1)).alias("n"),
+    stats = spread_join(counts, q, [group], "inner").groupBy(group, "q1", "median", "q3", "iqr").agg(
+        F.sum("_c").alias("n"),
         F.min(F.when(F.col("_v") >= lo_f, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("whisker_high"),
-        F.count(F.when((F.col("_v") < lo_f) | (F.col("_v") > hi_f), F.lit(1))).alias("n_outliers"),
+        F.sum(F.when((F.col("_v") < lo_f) | (F.col("_v") > hi_f), F.col("_c")).otherwise(0)).alias("n_outliers"),
     )
     return stats.select(group, *BOX_COLUMNS)
 

@@ -83,10 +83,33 @@ def line_copies(df: DataFrame, columns: Sequence[str], count_col: str = "_copies
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def repeat_rows(df: DataFrame, count: str, first: int = 1, name: str = "_k") -> DataFrame:
+    """Each row once for every number from ``first`` to its ``count``, which is no smaller; ``name`` holds the number.
+
+    The numbers come in two steps, so no array is longer than about the square root of the count.
+    """
+    step = F.ceil(F.sqrt(count)).cast("long")
+    blocks = df.withColumn("_from", F.explode(F.sequence(F.lit(first).cast("long"), F.col(count), step)))
+    numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + step - 1, F.col(count)))
+    return blocks.withColumn(name, F.explode(numbers)).drop("_from")
+
+
+def spread_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, parts: int = 16) -> DataFrame:
+    """Join with a table of one row per key, splitting the rows of each key over ``parts`` tasks.
+
+    A join on the keys alone would send all rows of a frequent key to one task,
+    and a later grouping by the keys would keep them there. After this join, such
+    a grouping aggregates first and shuffles only the partial results.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
+    copies = other.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(copies, [*keys, "_part"], how).drop("_part")
+
+
 def check_exact_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Second and later copies of rows equal in all ``columns``; the first survives."""
     g = line_copies(df, columns).filter(F.col("_copies") > 1)
-    return g.select(*columns, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_k")).drop("_k")
+    return repeat_rows(g, "_copies", first=2).select(*columns)
 
 
 def check_value_range(df: DataFrame, col: str, lo, hi, is_float: bool = False) -> DataFrame:

@@ -1,18 +1,13 @@
 """Exact and approximate group quantiles that stay balanced on hot groups.
 
 Spark's exact ``percentile`` aggregate keeps every value of a group in one
-task's memory, so one outlet or distributor holding a large share of the
-rows would sit in a single task. ``exact_quantiles`` therefore counts rows
-per group first and splits the groups:
-
-* groups with at most ``max_group_rows`` rows use ``percentile`` directly,
-  so no task holds more than that many values of one group;
-* larger groups take a bucketed path: (group, value) counts are
-  pre-aggregated so repeated values collapse, values are split into
-  order-preserving buckets (binary exponent and leading mantissa bits) so
-  the group spreads over many tasks, values are ranked inside each
-  (group, bucket), bucket offsets come from a small table of bucket totals,
-  and only the values at the ranks a quantile needs are kept.
+task's memory, so an outlet or distributor with a large share of the rows
+would sit in a single task. ``exact_quantiles`` counts (group, value) pairs
+instead, so repeated values collapse, and splits the values into
+order-preserving buckets (binary exponent and leading mantissa bits), so a
+group spreads over many tasks. Values are ranked inside each (group, bucket),
+bucket offsets come from a small table of bucket totals, and only the values
+at the ranks a quantile needs are kept. The plan is the same at every size.
 
 Quantiles use linear interpolation: the value at position p(n - 1) of the
 ascending list, counting from 0.
@@ -65,56 +60,25 @@ def _decode_keys(df: DataFrame, spec) -> DataFrame:
     return df.select(*restored, *[c for c in df.columns if c not in internal])
 
 
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
+def value_counts(df: DataFrame, keys: Sequence[str], value: str, count: str = "_c") -> DataFrame:
+    """Rows per (keys, value) without NULL and NaN values, written once for several uses."""
+    values = df.select(*keys, F.col(value).cast("double").alias(value)).filter(F.col(value).isNotNull() & ~F.isnan(value))
+    return materialize(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count)), "value-counts")
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Mapping[str, float],
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-    mantissa_bits: int = 10,
-    stage_input: bool = True,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
     """One row per group with at least one non-null value: keys + one column per quantile.
 
-    NULL keys form their own group. NULL and NaN values are ignored. Pass
-    ``stage_input=False`` when ``df`` is already cheap to read twice (a
-    written table); otherwise its narrow projection is written once.
+    NULL keys form their own group. NULL and NaN values are ignored.
     """
-    keys = list(keys)
-    base = df.select(*keys, F.col(value).cast("double").alias("_v"))
-    base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    enc, gk, spec = _encode_keys(base, keys)
-    # The size check and the quantiles both read the input: write the narrow
-    # (keys, value) projection once instead of computing the input twice.
-    if stage_input:
-        enc = materialize(enc, "quantile-input")
-    names = list(probs)
-
-    def direct(rows: DataFrame) -> DataFrame:
-        out = rows.groupBy(*gk).agg(F.percentile("_v", [float(probs[n]) for n in names]).alias("_q"))
-        return out.select(*gk, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return quantiles_of_counts(value_counts(df, keys, value), keys, value, probs)
 
-    sizes = enc.groupBy(*gk).agg(F.count(F.lit(1)).alias("_gn"))
-    hot = sizes.filter(F.col("_gn") > max_group_rows).select(*gk, F.lit(True).alias("_hot"))
-    # One small job decides the plan: with no oversized group every group takes
-    # the direct path, and the bucketed branch is not built at all.
-    if not hot.limit(1).collect():
-        return _decode_keys(direct(enc), spec)
-    if not gk:
-        return _decode_keys(_bucketed(enc, gk, probs, mantissa_bits), spec)
-    # At most (rows / max_group_rows) groups are hot, so this side stays small.
-    tagged = enc.join(F.broadcast(hot), gk, "left")
-    small = direct(tagged.filter(F.col("_hot").isNull()))
-    big = _bucketed(tagged.filter(F.col("_hot")).drop("_hot"), gk, probs, mantissa_bits)
-    return _decode_keys(small.unionByName(big), spec)
 
-
-def _bucketed(enc: DataFrame, gk: list[str], probs: Mapping[str, float], mantissa_bits: int) -> DataFrame:
-
-    vc = enc.groupBy(*gk, "_v").agg(F.count(F.lit(1)).alias("_c"))
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], mantissa_bits: int = 10
+) -> DataFrame:
+    """``exact_quantiles`` of what ``value_counts`` returned."""
+    vc, gk, spec = _encode_keys(counts.withColumnRenamed(value, "_v"), keys)
     vc = vc.withColumn("_b", order_bucket(F.col("_v"), mantissa_bits))
     in_bucket = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     vc = vc.withColumn("_cum", F.sum("_c").over(in_bucket))
@@ -156,7 +120,7 @@ def _bucketed(enc: DataFrame, gk: list[str], probs: Mapping[str, float], mantiss
         frac = pos - F.floor(pos)
         lo, hi = F.col(f"__lo_{name}"), F.col(f"__hi_{name}")
         outs.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
-    return grouped.select(*gk, *outs)
+    return _decode_keys(grouped.select(*gk, *outs), spec)
 
 
 def approx_quantiles(

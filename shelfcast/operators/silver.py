@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions.cleaning import coerce_int, map_lookup, normalize_label, replace_aliases, utc_calendar
 from ..functions.rules import Rule, any_null, bad_prefix_format, not_allowed, out_of_range
-from .quality import REASONS, clean_part, quarantine_part, repeated_key_flag, tag_violations, with_reason
+from .quality import (
+    REASONS,
+    clean_part,
+    quarantine_part,
+    repeat_rows,
+    repeated_key_flag,
+    spread_join,
+    tag_violations,
+    with_reason,
+)
 
 COPIES = "_copies"
 
@@ -66,7 +75,7 @@ def master_ids(silver_outlets_df: DataFrame) -> DataFrame:
 
 def silver_transactions_from(groups: DataFrame, silver_outlets_df: DataFrame) -> DataFrame:
     """Passing lines whose outlet is in the clean master (exact match)."""
-    return passing_lines(groups).join(master_ids(silver_outlets_df), "Outlet_ID", "left_semi")
+    return spread_join(passing_lines(groups), master_ids(silver_outlets_df), ["Outlet_ID"], "left_semi")
 
 
 def silver_transactions(raw_txn: DataFrame, silver_outlets_df: DataFrame) -> DataFrame:
@@ -75,15 +84,13 @@ def silver_transactions(raw_txn: DataFrame, silver_outlets_df: DataFrame) -> Dat
 
 def orphan_outlet_lines(groups: DataFrame, silver_outlets_df: DataFrame) -> DataFrame:
     """Passing lines removed because their outlet is not in the clean master."""
-    return passing_lines(groups).join(master_ids(silver_outlets_df), "Outlet_ID", "left_anti")
+    return spread_join(passing_lines(groups), master_ids(silver_outlets_df), ["Outlet_ID"], "left_anti")
 
 
 def row_rule_rejects(groups: DataFrame) -> DataFrame:
     """Quarantine rows of the eight row rules, one per raw copy and failed rule."""
     bad = groups.filter((F.size(REASONS) > 0) | (F.col(COPIES) > 1))
-    per_copy = bad.select(
-        *C.TXN_COLUMNS, REASONS, F.explode(F.sequence(F.lit(1), F.col(COPIES))).alias("_k")
-    )
+    per_copy = repeat_rows(bad, COPIES)
     reasons = F.concat(
         F.col(REASONS),
         F.when(F.col("_k") > 1, F.array(F.lit(C.R_COPY))).otherwise(F.array().cast("array<string>")),

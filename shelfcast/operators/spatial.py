@@ -6,7 +6,7 @@ direction, so every pair within the radius lies in the same or a
 neighbouring cell. Only the outlet side is expanded to its (up to) nine
 neighbour cells, so each candidate pair meets exactly once in an equi-join,
 and the haversine distance filters the candidates. Cell width follows the
-largest absolute latitude of the data, and longitude cells wrap at 180°.
+largest absolute latitude that a pair can have, and longitude cells wrap at 180°.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
+from .quality import null_safe_join, repeat_rows
 
 
 def category_flags(tags: Column) -> list[Column]:
@@ -60,16 +61,16 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_m
     return 2 * radius_m * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _grid(points: DataFrame, pois: DataFrame, radius_m: float) -> DataFrame:
+def _grid(points: DataFrame, radius_m: float) -> DataFrame:
     """One row: cell height and number of longitude cells."""
-    lat_extent = points.select(F.abs("Latitude").alias("_a")).unionByName(pois.select(F.abs("Latitude").alias("_a")))
-    phi = F.radians(F.least(F.max("_a"), F.lit(90.0)))
+    height = radius_m / 111000.0
+    # Points of interest farther from the equator than this are near no outlet.
+    phi = F.radians(F.least(F.max(F.abs("Latitude")) + height, F.lit(90.0)))
     # Widest longitude gap of a pair within the radius at latitude phi, with 0.1% slack.
     s = math.sin(radius_m / (2 * C.EARTH_RADIUS_M))
     arg = F.lit(s) / F.cos(phi)
     dlon = F.when(arg >= 1, F.lit(360.0)).otherwise(F.degrees(2 * F.asin(arg)) * 1.001)
-    height = radius_m / 111000.0
-    return lat_extent.agg(
+    return points.agg(
         F.lit(height).alias("_h"),
         F.greatest(F.lit(1), F.floor(F.lit(360.0) / F.greatest(dlon, F.lit(height)))).cast("long").alias("_ncols"),
     )
@@ -92,7 +93,7 @@ def poi_counts(points: DataFrame, pois: DataFrame, radius_m: float = 500.0) -> D
     valid = distinct.filter(
         F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull() & ~F.isnan("Latitude") & ~F.isnan("Longitude")
     )
-    grid = F.broadcast(_grid(valid, good, radius_m))
+    grid = F.broadcast(_grid(valid, radius_m))
 
     prow, pcol = _cells(F.col("Latitude"), F.col("Longitude"))
     poi_side = good.crossJoin(grid).select(
@@ -125,10 +126,8 @@ def poi_counts(points: DataFrame, pois: DataFrame, radius_m: float = 500.0) -> D
         *[F.count(F.when(F.col(n), F.lit(1))).alias(n) for n in names]
     )
     keys = ["Outlet_ID", "Latitude", "Longitude"]
-    from .quality import null_safe_join
-
     full = null_safe_join(distinct, counts, keys, "left")
-    expanded = full.select(*keys, *names, F.explode(F.sequence(F.lit(1), F.col("_mult"))).alias("_k"))
+    expanded = repeat_rows(full, "_mult")
     return expanded.select(*keys, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 

@@ -163,7 +163,7 @@ def duplicate_coordinate_outlets(spark: SparkSession, root: str) -> DataFrame:
         s.coords.groupBy("Outlet_ID")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.size(F.collect_set(F.struct("Latitude", "Longitude"))).cast("long").alias("n_positions"),
+            F.count_distinct("Latitude", "Longitude").alias("n_positions"),
         )
         .filter(F.col("n_rows") > 1)
     )
@@ -236,7 +236,7 @@ def line_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def outlet_volume_features(spark: SparkSession, root: str) -> DataFrame:
     # Lines are read by the aggregate and the percentiles: written once first.
-    return FE.outlet_volume_features(_gold(spark, root).lines, stage_lines=False)
+    return FE.outlet_volume_features(_gold(spark, root).lines)
 
 
 def january_features(spark: SparkSession, root: str) -> DataFrame:
@@ -339,11 +339,9 @@ def _peer_medians(spark: SparkSession, root: str, exact: bool) -> DataFrame:
     scores = _gold(spark, root).scores
     keys = FE.PEER_KEYS
     n = scores.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    # Scores are a written table, so the exact path need not stage them again.
-    extra = {"stage_input": False} if exact else {}
-    before = quant(scores, keys, "potential_before_peer", {"median_before": 0.5}, **extra)
-    after = quant(scores, keys, "Maximum_Monthly_Liters", {"median_after": 0.5}, **extra)
-    sku = quant(scores, keys, "sku06_mean_vol", {"median_sku06_mean_vol": 0.5}, **extra)
+    before = quant(scores, keys, "potential_before_peer", {"median_before": 0.5})
+    after = quant(scores, keys, "Maximum_Monthly_Liters", {"median_after": 0.5})
+    sku = quant(scores, keys, "sku06_mean_vol", {"median_sku06_mean_vol": 0.5})
     out = n
     for part in (before, after, sku):
         out = Q.null_safe_join(out, part, keys, "left")
@@ -360,7 +358,7 @@ def peer_uplift_report(spark: SparkSession, root: str) -> DataFrame:
         F.min("Maximum_Monthly_Liters").alias("min_potential"),
         F.max("Maximum_Monthly_Liters").alias("max_potential"),
     )
-    med = exact_quantiles(scores, [], "Maximum_Monthly_Liters", {"median_potential": 0.5}, stage_input=False)
+    med = exact_quantiles(scores, [], "Maximum_Monthly_Liters", {"median_potential": 0.5})
     out = counts.join(F.broadcast(med), how="left")
     return out.select("n_rows", "n_lifted", "n_lifted_001", "min_potential", "median_potential", "max_potential")
 
@@ -525,7 +523,7 @@ def approx_volume_box_by_distributor(spark: SparkSession, root: str) -> DataFram
 
 
 def potential_box_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return P.box_stats(_gold(spark, root).scores, "Outlet_Type", "Maximum_Monthly_Liters", stage_input=False)
+    return P.box_stats(_gold(spark, root).scores, "Outlet_Type", "Maximum_Monthly_Liters")
 
 
 def approx_outlet_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -123,7 +123,7 @@ class GoldLayer:
     def gold(self) -> DataFrame:
         s = self.silver
         gold = FE.gold_features(
-            self.lines, s.raw.txn, s.outlets, s.coords, s.season, self.cfg, stage_lines=not self.materialize
+            self.lines, s.raw.txn, s.outlets, s.coords, s.season, self.cfg
         )
         return self._keep(gold)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..operators.quality import REASONS, clean_part, quarantine_part, tag_violations, with_reason
+from ..operators.quality import REASONS, clean_part, quarantine_part, repeat_rows, tag_violations, with_reason
 from ..operators.silver import txn_row_rules
 from ..sources.tables import RAW_SCHEMAS
 
@@ -122,9 +122,7 @@ def stream_quarantine(
     """
     rules = spark.read.parquet(paths.sink("rule_rejects"))
     copies = null_safe_latest(spark.read.parquet(paths.sink("copy_counts")), C.TXN_COLUMNS, ["_copies"])
-    extra = copies.filter(F.col("_copies") > 1).select(
-        *C.TXN_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_k")
-    )
+    extra = repeat_rows(copies.filter(F.col("_copies") > 1), "_copies", first=2)
     copy_rows = with_reason(extra, C.TXN_COLUMNS, C.R_COPY, C.DS_TRANSACTIONS)
     passing = clean_part(tag_violations(copies.select(*C.TXN_COLUMNS), txn_row_rules()))
     orphans = with_reason(

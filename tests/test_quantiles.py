@@ -28,10 +28,9 @@ def expected(rows):
     return {g: {n: float(np.percentile(vs, p * 100)) for n, p in PROBS.items()} for g, vs in groups.items()}
 
 
-@pytest.mark.parametrize("bound", [1_000_000, 500, 1])
-def test_exact_quantiles_match_numpy(sample, bound):
+def test_exact_quantiles_match_numpy(sample):
     rows, df = sample
-    got = {r["g"]: {n: r[n] for n in PROBS} for r in exact_quantiles(df, ["g"], "v", PROBS, max_group_rows=bound).collect()}
+    got = {r["g"]: {n: r[n] for n in PROBS} for r in exact_quantiles(df, ["g"], "v", PROBS).collect()}
     want = expected(rows)
     assert got.keys() == want.keys()
     for g in want:
@@ -39,10 +38,9 @@ def test_exact_quantiles_match_numpy(sample, bound):
             assert got[g][n] == pytest.approx(want[g][n], rel=1e-12, abs=1e-12)
 
 
-@pytest.mark.parametrize("bound", [1_000_000, 10])
-def test_global_quantile(sample, bound):
+def test_global_quantile(sample):
     rows, df = sample
-    got = exact_quantiles(df, [], "v", {"med": 0.5}, max_group_rows=bound).collect()[0]["med"]
+    got = exact_quantiles(df, [], "v", {"med": 0.5}).collect()[0]["med"]
     assert got == pytest.approx(float(np.median([v for _, v in rows if not np.isnan(v)])))
 
 
