@@ -15,7 +15,7 @@ from .. import config as C
 from ..config import EPS
 from ..functions.cleaning import map_lookup, period_label
 from .quality import spread_join
-from .quantiles import approx_quantiles, quantiles_of_counts, value_counts
+from .quantiles import approx_quantiles, count_values, quantiles_of_counts
 
 
 def province_of(dist_col: str = "Distributor_ID") -> F.Column:
@@ -163,7 +163,7 @@ def box_stats(df: DataFrame, group: str, value: str, exact: bool = True) -> Data
     Quartiles and whiskers both come from the number of rows per (group, value).
     """
     rows = df.filter(F.col(group).isNotNull()).withColumn("_v", F.col(value).cast("double"))
-    counts = value_counts(rows, [group], "_v")
+    counts = count_values(rows, [group], "_v")
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     if exact:
         q = quantiles_of_counts(counts, [group], "_v", probs)

@@ -60,7 +60,7 @@ def _decode_keys(df: DataFrame, spec) -> DataFrame:
     return df.select(*restored, *[c for c in df.columns if c not in internal])
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: str, count: str = "_c") -> DataFrame:
+def count_values(df: DataFrame, keys: Sequence[str], value: str, count: str = "_c") -> DataFrame:
     """Rows per (keys, value) without NULL and NaN values, written once for several uses."""
     values = df.select(*keys, F.col(value).cast("double").alias(value)).filter(F.col(value).isNotNull() & ~F.isnan(value))
     return materialize(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(count)), "value-counts")
@@ -71,13 +71,13 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
 
     NULL keys form their own group. NULL and NaN values are ignored.
     """
-    return quantiles_of_counts(value_counts(df, keys, value), keys, value, probs)
+    return quantiles_of_counts(count_values(df, keys, value), keys, value, probs)
 
 
 def quantiles_of_counts(
     counts: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], mantissa_bits: int = 10
 ) -> DataFrame:
-    """``exact_quantiles`` of what ``value_counts`` returned."""
+    """``exact_quantiles`` of what ``count_values`` returned."""
     vc, gk, spec = _encode_keys(counts.withColumnRenamed(value, "_v"), keys)
     vc = vc.withColumn("_b", order_bucket(F.col("_v"), mantissa_bits))
     in_bucket = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
