@@ -164,10 +164,17 @@ class ScoreConfig:
     year_weights: dict = field(default_factory=lambda: dict(YEAR_WEIGHTS))
     year_weight_default: float = YEAR_WEIGHT_DEFAULT
     size_multipliers: dict = field(default_factory=lambda: dict(SIZE_MULTIPLIERS))
+    # Options that take volumes and holidays by calendar period rather than by input row.
+    monthly_volumes: bool = False  # statistics over monthly sums instead of single lines
+    blend_year_months: bool = False  # peer blend weighted by year-months instead of calendar months
+    distinct_holiday_dates: bool = False  # holiday uplift from distinct dates instead of rows
 
 
 DEFAULT_SCORE = ScoreConfig()
 
+# Raw input tables that predictions are made from.
+PREDICTION_TABLES = ("txn_history", "outlet_master", "outlet_coords", "dist_seasonality", "holiday_list")
+
 # Raw input tables, in the order they are ingested.
 RAW_TABLES = (
     "txn_history",

@@ -78,15 +78,13 @@ def coerce_int(c: Column | str, default: int = 0) -> Column:
     return F.coalesce(as_double.try_cast("int"), F.lit(default))
 
 
-def utc_calendar(c: Column | str) -> tuple[Column, Column]:
-    """Year and month in UTC of an ISO 8601 date-time with offset, seconds being optional; junk gives NULL.
+def utc_date(c: Column | str) -> Column:
+    """The date in UTC of an ISO 8601 date-time with offset, seconds being optional; junk gives NULL.
 
-    The fields come from the epoch day, so they do not depend on the session
-    time zone.
+    It comes from the epoch day, so it does not depend on the session time zone.
     """
     ts = F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"))
-    day = F.date_from_unix_date(F.floor(ts.cast("long") / 86400).cast("int"))
-    return F.year(day), F.month(day)
+    return F.date_from_unix_date(F.floor(ts.cast("long") / 86400).cast("int"))
 
 
 def round4(c: Column | str) -> Column:

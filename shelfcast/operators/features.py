@@ -40,6 +40,7 @@ def outlet_line_aggregates(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -
         F.stddev_samp(v).alias("std_vol"),
         F.count(F.lit(1)).alias("n_transactions"),
         _nset("Month").alias("n_distinct_months"),
+        _nset(year * 12 + F.col("Month")).alias("n_year_months"),
         _nset("SKU_ID").alias("n_distinct_skus"),
         F.avg("Total_Bill_Value").alias("mean_bill_value"),
         F.max("Total_Bill_Value").alias("max_bill_value"),
@@ -69,6 +70,36 @@ def outlet_line_aggregates(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -
     )
 
 
+def monthly_volumes(lines: DataFrame, focus_sku: str = DEFAULT_SCORE.focus_sku) -> DataFrame:
+    """Volume per outlet and month, and its part of the focus SKU (NULL in months without)."""
+    v = F.col("Volume_Liters")
+    return lines.groupBy("Outlet_ID", "Year", "Month").agg(
+        F.sum(v).alias("Volume_Liters"), F.sum(F.when(F.col("SKU_ID") == focus_sku, v)).alias("_focus_volume")
+    )
+
+
+def with_monthly_statistics(agg: DataFrame, monthly: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """``agg`` with the statistics that the potential rests on taken over monthly volumes."""
+    v = F.col("Volume_Liters")
+    jan = F.col("Month") == cfg.target_month
+    w = year_weight(F.col("Year"), cfg.year_weights, cfg.year_weight_default)
+    stats = monthly.groupBy("Outlet_ID").agg(
+        F.avg(v).alias("mean_monthly_vol"),
+        F.max(v).alias("max_monthly_vol"),
+        F.stddev_samp(v).alias("std_vol"),
+        F.max(F.when(jan, v)).alias("jan_max_vol"),
+        F.try_divide(F.sum(F.when(jan, v * w)), F.sum(F.when(jan, w))).alias("jan_weighted_mean"),
+        F.avg("_focus_volume").alias("sku06_mean_vol"),
+    )
+    stats = stats.withColumns(
+        {
+            "cv": F.col("std_vol") / (F.col("mean_monthly_vol") + EPS),
+            "ceiling_ratio": F.col("max_monthly_vol") / (F.col("mean_monthly_vol") + EPS),
+        }
+    )
+    return agg.drop(*(c for c in stats.columns if c != "Outlet_ID")).join(stats, "Outlet_ID")
+
+
 def line_percentiles(lines: DataFrame, exact: bool = True) -> DataFrame:
     """p90_vol and p95_vol of line volume per outlet."""
     probs = {"p90_vol": 0.9, "p95_vol": 0.95}
@@ -269,9 +300,16 @@ def gold_features(
     silver_season: DataFrame,
     cfg: ScoreConfig = DEFAULT_SCORE,
 ) -> DataFrame:
-    """The 36-column Gold table: one row per outlet with clean lines and clean coordinate row."""
+    """The 36-column Gold table: one row per outlet with clean lines and clean coordinate row.
+
+    A blend by year-months needs their number, so it adds ``n_year_months``.
+    """
     agg = outlet_line_aggregates(lines, cfg)
-    agg = agg.join(line_percentiles(lines), "Outlet_ID", "left")
+    volumes = lines
+    if cfg.monthly_volumes:
+        volumes = monthly_volumes(lines, cfg.focus_sku)
+        agg = with_monthly_statistics(agg, volumes, cfg)
+    agg = agg.join(line_percentiles(volumes), "Outlet_ID", "left")
     agg = agg.join(outlet_reorder_rate(raw_txn), "Outlet_ID", "left").withColumn(
         "avg_monthly_reorders", F.coalesce(F.col("avg_monthly_reorders"), F.lit(1.0))
     )
@@ -283,4 +321,4 @@ def gold_features(
         }
     )
     ctx = outlet_context(agg, silver_outlets_df, silver_coords, latest_january_seasonality(silver_season, cfg.target_month), cfg)
-    return peer_gap(ctx).select(*GOLD_COLUMNS)
+    return peer_gap(ctx).select(*GOLD_COLUMNS, *(["n_year_months"] if cfg.blend_year_months else []))

@@ -88,13 +88,15 @@ def estimate_potential(factors: DataFrame, uplift: DataFrame) -> DataFrame:
 def peer_blend(scored: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     """Lift rows below their peer-group median toward it, in one pass.
 
-    w = min(n_distinct_months / 24, 0.8); a lifted value is
+    w = min(months / 24, 0.8), months being the outlet's distinct calendar
+    months, or year-months if the settings say so; a lifted value is
     round4(own * w + median * (1 - w)). Lifted values do not move the median.
     """
     # Scored rows are a projection of the (written) Gold table: cheap to read twice.
     med = exact_quantiles(scored, PEER_KEYS, "potential_before_peer", {"_mu": 0.5})
     joined = null_safe_join(scored, med, PEER_KEYS, "left")
-    w = F.least(F.col("n_distinct_months") / cfg.blend_months, F.lit(cfg.blend_cap))
+    months = "n_year_months" if cfg.blend_year_months else "n_distinct_months"
+    w = F.least(F.col(months) / cfg.blend_months, F.lit(cfg.blend_cap))
     own, mu = F.col("potential_before_peer"), F.col("_mu")
     lifted = F.when(own < mu, round4(own * w + mu * (1 - w))).otherwise(own)
     return joined.withColumn("Maximum_Monthly_Liters", lifted).drop("_mu")

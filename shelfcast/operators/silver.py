@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions.cleaning import coerce_int, map_lookup, normalize_label, replace_aliases, utc_calendar
+from ..functions.cleaning import coerce_int, map_lookup, normalize_label, replace_aliases, utc_date
 from ..functions.rules import Rule, any_null, bad_prefix_format, not_allowed, out_of_range
 from .quality import (
     REASONS,
@@ -241,11 +241,12 @@ def seasonality_rejects(raw_season: DataFrame) -> DataFrame:
     return quarantine_part(tagged, C.SEASON_COLUMNS, C.DS_SEASONALITY)
 
 
-def holidays_per_month(raw_holidays: DataFrame) -> DataFrame:
-    """Holiday rows per UTC (year, month); unparseable dates drop out silently."""
-    year, month = utc_calendar(F.col("Date"))
+def holidays_per_month(raw_holidays: DataFrame, distinct_dates: bool = False) -> DataFrame:
+    """Holiday rows, or distinct dates, per UTC (year, month); unparseable dates drop out silently."""
+    day = utc_date(F.col("Date")).alias("_day")
+    days = raw_holidays.select(day).distinct() if distinct_dates else raw_holidays.select(day)
     return (
-        raw_holidays.select(year.alias("Year"), month.alias("Month"))
+        days.select(F.year("_day").alias("Year"), F.month("_day").alias("Month"))
         .dropna()
         .groupBy("Year", "Month")
         .agg(F.count(F.lit(1)).alias("Holiday_Count"))

@@ -78,29 +78,63 @@ class SilverLayer:
     def holidays_per_month(self) -> DataFrame:
         return S.holidays_per_month(self.raw.holidays)
 
+    @cached_property
+    def holiday_dates_per_month(self) -> DataFrame:
+        return S.holidays_per_month(self.raw.holidays, distinct_dates=True)
+
     @cached_property
     def high_frequency(self) -> DataFrame:
         return S.high_frequency_review(self.raw.txn)
 
+    @property
+    def raw_lines(self) -> DataFrame:
+        """Order lines as read, which reorder rates count."""
+        return self.raw.txn
+
+
+class SilverBefore(SilverLayer):
+    """What ``silver`` knew before ``year`` began: earlier order lines, seasonality labels and holidays.
+
+    Outlets and their coordinates have no date and stay whole.
+    """
+
+    def __init__(self, silver: SilverLayer, lines: DataFrame, year: int):
+        super().__init__(silver.raw)
+        self.outlets, self.coords = silver.outlets, silver.coords
+        earlier = F.col("Year") < year
+        self.lines = lines.where(earlier)
+        self.season = silver.season.where(earlier)
+        self.holidays_per_month = silver.holidays_per_month.where(earlier)
+        self.holiday_dates_per_month = silver.holiday_dates_per_month.where(earlier)
+        self.year = year
+
+    @property
+    def raw_lines(self) -> DataFrame:
+        return self.raw.txn.where(F.col("Year") < self.year)
+
 
 class GoldLayer:
     """Gold features and scores; ``silver`` may be a lazy layer or one read back from a lake.
 
     With ``materialize`` the clean lines and the Gold table are checkpointed
     when first used, since several aggregates and joins read each of them.
+    ``lines_written`` says that the clean lines already come from a table.
     """
 
-    def __init__(self, silver: SilverLayer, cfg: ScoreConfig = DEFAULT_SCORE, materialize: bool = True):
+    def __init__(
+        self, silver: SilverLayer, cfg: ScoreConfig = DEFAULT_SCORE, materialize: bool = True, lines_written: bool = False
+    ):
         self.silver = silver
         self.cfg = cfg
         self.materialize = materialize
+        self.lines_written = lines_written
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.materialize else df
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._keep(self.silver.lines)
+        return self.silver.lines if self.lines_written else self._keep(self.silver.lines)
 
     @cached_property
     def aggregates(self) -> DataFrame:
@@ -112,7 +146,9 @@ class GoldLayer:
 
     @cached_property
     def uplift(self) -> DataFrame:
-        return FE.holiday_uplift(self.silver.holidays_per_month, self.cfg.target_month, self.cfg.holiday_rate)
+        s = self.silver
+        per_month = s.holiday_dates_per_month if self.cfg.distinct_holiday_dates else s.holidays_per_month
+        return FE.holiday_uplift(per_month, self.cfg.target_month, self.cfg.holiday_rate)
 
     @cached_property
     def context(self) -> DataFrame:
@@ -123,7 +159,7 @@ class GoldLayer:
     def gold(self) -> DataFrame:
         s = self.silver
         gold = FE.gold_features(
-            self.lines, s.raw.txn, s.outlets, s.coords, s.season, self.cfg
+            self.lines, s.raw_lines, s.outlets, s.coords, s.season, self.cfg
         )
         return self._keep(gold)
 

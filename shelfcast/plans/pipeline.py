@@ -7,6 +7,7 @@ from the lake, which cuts lineage at each layer boundary.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,7 +20,7 @@ from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import delivery as D
 from ..operators import silver as S
 from ..sources.sinks import export_csv, layer_path, read_exported_csv, write_layer
-from ..sources.tables import RAW_SCHEMAS, RawInputs, read_raw
+from ..sources.tables import RAW_SCHEMAS, RawInputs, read_csv_table, read_raw
 from .layers import GoldLayer, SilverLayer
 
 PREDICTION_SCHEMA = T.StructType(
@@ -63,9 +64,13 @@ def bronze_ingest(spark: SparkSession, raw_root: str, lake: Lake, fmt: str = "pa
     Inputs are read with their explicit schema; the report counts the Bronze
     copies (Parquet footers), so it equals what was written.
     """
+    return copy_to_bronze(spark, {name: read_raw(spark, raw_root, name, fmt) for name in tables}, lake)
+
+
+def copy_to_bronze(spark: SparkSession, inputs: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
+    """Write each input to Bronze; one row per input with its rows and columns."""
     parts = []
-    for name in tables:
-        df = read_raw(spark, raw_root, name, fmt)
+    for name, df in inputs.items():
         df.write.mode("overwrite").parquet(lake.bronze(name))
         back = spark.read.schema(RAW_SCHEMAS[name]).parquet(lake.bronze(name))
         parts.append(
@@ -187,21 +192,46 @@ def run_pipeline(
     CSV file; returns the predictions read back from that file.
     """
     lake = Lake(lake_root)
-    bronze_ingest(spark, raw_root, lake, fmt).collect()
+    bronze_ingest(spark, raw_root, lake, fmt, C.PREDICTION_TABLES).collect()
+    return _deliver(spark, D.predictions(_scores_from_bronze(spark, lake, cfg)), lake)
+
+
+def run_from_csv_files(
+    spark: SparkSession,
+    files: Mapping[str, str],
+    lake_root: str,
+    template: str | None = None,
+    template_column: str | None = None,
+    cfg: ScoreConfig = DEFAULT_SCORE,
+) -> DataFrame:
+    """The same flow from CSV files under any names, cut to a template if there is one.
+
+    ``files`` gives the path of each of the five tables in
+    ``config.PREDICTION_TABLES``. ``template`` is a CSV file of requested
+    outlets, which are delivered in its order; ``template_column`` names the
+    column that holds them, if its name doesn't tell.
+    """
+    lake = Lake(lake_root)
+    inputs = {name: read_csv_table(spark, files[name], RAW_SCHEMAS[name]) for name in C.PREDICTION_TABLES}
+    copy_to_bronze(spark, inputs, lake).collect()
+    scores = _scores_from_bronze(spark, lake, cfg)
+    if template is None:
+        return _deliver(spark, D.predictions(scores), lake)
+    requested = D.read_template(spark, template, template_column)
+    return _deliver(spark, D.filter_to_template(D.best_per_outlet(scores), requested), lake)
+
+
+def _scores_from_bronze(spark: SparkSession, lake: Lake, cfg: ScoreConfig) -> DataFrame:
+    """Build and write Silver, the quarantines, Gold and the scores; the scores as written."""
     silver = run_silver(spark, lake)
     gold_layer = GoldLayer(silver, cfg, materialize=False)
     write_layer(gold_layer.gold, lake.root, "gold", "outlet_features")
     gold = spark.read.parquet(lake.path("gold", "outlet_features"))
     write_layer(gold_layer.scores_from(gold), lake.root, "gold", "outlet_scores")
-    scores = spark.read.parquet(lake.path("gold", "outlet_scores"))
-    preds = D.predictions(scores)
-    path = export_csv(preds, lake.path("delivery", "predictions"), single_file=True, order_by=("row_id",))
-    return read_exported_csv(spark, path, PREDICTION_SCHEMA)
+    return spark.read.parquet(lake.path("gold", "outlet_scores"))
 
 
-def run_template_delivery(spark: SparkSession, lake: Lake, template: DataFrame) -> DataFrame:
-    """Filter written predictions to a template, write them as one CSV, read back."""
-    preds = read_exported_csv(spark, lake.path("delivery", "predictions"), PREDICTION_SCHEMA)
-    out = D.filter_to_template(preds, template)
-    path = export_csv(out, lake.path("delivery", "template_predictions"), single_file=True, order_by=("row_id",))
+def _deliver(spark: SparkSession, preds: DataFrame, lake: Lake) -> DataFrame:
+    """Write numbered predictions as one headered CSV file; the file read back."""
+    path = export_csv(preds, lake.path("delivery", "predictions"), single_file=True, order_by=("row_id",))
     return read_exported_csv(spark, path, PREDICTION_SCHEMA)

@@ -65,8 +65,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Text tokens a CSV export uses for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL", "n/a", "<NA>")
+# Field texts that stand for a missing value in CSV files.
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -78,30 +81,35 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def _csv_value(col: Column, dtype: T.DataType, keep_text: bool) -> Column:
-    text = F.when(col.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(col)
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of a headered CSV file as text; null tokens become NULL.
+
+    Fields may hold commas, doubled quotes, line breaks and outer spaces, so a
+    file is read by one task. Split large inputs into several files of a folder.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    raw = spark.read.options(**options).csv(path)
+    quoted = {name: F.col("`" + name.replace("`", "``") + "`") for name in raw.columns}
+    return raw.select(*(F.when(~c.isin(*CSV_NULL_TOKENS), c).alias(name) for name, c in quoted.items()))
+
+
+def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
-        return col if keep_text else text
+        return text
+    if isinstance(dtype, T.MapType):
+        return F.from_json(text, dtype)
+    if isinstance(dtype, T.IntegralType):  # exports write whole numbers as 3.0 where others are missing
+        text = F.regexp_replace(text, r"\.0+$", "")
     return text.try_cast(dtype)
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, schema: T.StructType, text_columns: tuple[str, ...] = ()
-) -> DataFrame:
-    """Read a headered CSV: every field as text, null tokens to NULL, then ``try_cast``.
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, found by name in a headered CSV file; values of another type become NULL.
 
-    Columns named in ``text_columns`` keep their text exactly, null tokens
-    included, as free-text fields should.
+    Maps are read from JSON objects.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.option("header", True).option("nullValue", None).schema(text_schema).csv(path)
-    return raw.select(
-        *[
-            _csv_value(F.col(f.name), f.dataType, f.name in text_columns).alias(f.name)
-            for f in schema.fields
-            if not isinstance(f.dataType, T.MapType)
-        ]
-    )
+    raw = read_csv_text(spark, path)
+    return raw.select(*(_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields))
 
 
 def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

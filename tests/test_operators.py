@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import config as C
-from shelfcast.functions.cleaning import coerce_int, normalize_label, replace_aliases, round4, utc_calendar
+from shelfcast.functions.cleaning import coerce_int, normalize_label, replace_aliases, round4, utc_date
 from shelfcast.functions.rules import bad_prefix_format, out_of_range
 from shelfcast.operators import delivery as D
 from shelfcast.operators import features as FE
@@ -63,9 +63,9 @@ def test_label_cleaning(spark):
     assert out == ["Supermarket", "Eatery", "Supermarket", "Mini-Mart", "Kiosk", "Extra  Large", "Large"]
 
 
-def test_utc_calendar(spark):
+def test_utc_date(spark):
     df = one_col(spark, ["2024-02-01T00:00:00+05:30", "2024-01-15T00:00:00Z", "TBD", "", None, "2024-13-01T00:00:00Z"])
-    y, m = utc_calendar(F.col("x"))
+    y, m = F.year(utc_date(F.col("x"))), F.month(utc_date(F.col("x")))
     assert [(r[0], r[1]) for r in df.select(y, m).collect()] == [(2024, 1), (2024, 1), (None, None), (None, None), (None, None), (None, None)]
 
 
@@ -209,11 +209,11 @@ def test_number_text_needs_to_be_a_number(spark):
 
 
 def test_date_times_without_seconds_or_with_fractions(spark):
-    from shelfcast.functions.cleaning import utc_calendar
+    from shelfcast.functions.cleaning import utc_date
 
     texts = ["2024-01-15T00:00:00Z", "2024-01-15T00:00:00.000Z", "2024-01-15T00:00Z", "2024-02-01T00:00:00+05:30", "TBD", None]
     rows = spark.createDataFrame([(t,) for t in texts], "c string")
-    found = [tuple(r) for r in rows.select(*utc_calendar("c")).collect()]
+    found = [tuple(r) for r in rows.select(F.year(utc_date("c")), F.month(utc_date("c"))).collect()]
     assert found == [(2024, 1)] * 4 + [(None, None)] * 2
 
 
