@@ -42,24 +42,46 @@ SYLLABLES = {
 }
 _TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.?"
 
+# Lengths of account numbers by country. Others are read as far as their groups go.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (f" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+    for length, countries in IBAN_LENGTHS.items()
+)
+
 # Each kind begins only where no part of it came before, so even a long run of letters is read once.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d{{2}})(?:(?:{_IBAN})(?![A-Za-z0-9])|[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9]))",
     "token": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}|AKIA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9]{20,48})(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
-    "name": rf"(?<!\p{{L}}){_TITLE} \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?",
 }
+_LOCAL_PHONE = r"(?<![\d.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+# A phone number ends where something else begins, if it can be complete by then: with seven digits,
+# or with twelve where four more digits could belong to either. Numbers after +1 have a fixed length.
+_AFTER_7, _AFTER_12 = ("(?<=" + n * r"\d[ .()-]{0,3}" + ")" for n in (7, 12))
+_OTHERS = "|".join([*(PATTERNS[k] for k in ("email", "token", "ip", "ssn")), _LOCAL_PHONE, rf"(?!\d{{4}}(?:[ -]\d{{4}}){{4}}(?!\d))(?:{PATTERNS['card']})"])
+_NEXT = rf"{_AFTER_7}(?:{_OTHERS})|{_AFTER_12}(?:{PATTERNS['card']})"
+PATTERNS["phone"] = (
+    r"(?<![\d+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    rf"|\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?(?!{_NEXT})\d{{2,4}}){{2,4}}(?!\d))|{_LOCAL_PHONE}"
+)
+_OTHER = rf"(?!{_TITLE} \p{{Lu}}|{PATTERNS['email']}|{PATTERNS['iban']}|{PATTERNS['token']})"
+PATTERNS["name"] = rf"(?<!\p{{L}}){_TITLE} {_OTHER}\p{{Lu}}\p{{L}}++(?: {_OTHER}\p{{Lu}}\p{{L}}++)?"
 # No kind begins between two letters a-z, nor with another character than these: most positions need no further look.
 _FIRST = "A-Za-z0-9._%+(" + "".join(sorted({t[0] for titles in TITLES.values() for t in titles if not t[0].isascii()})) + "-"
 PATTERN = rf"(?=[{_FIRST}])(?<![A-Za-z](?=[A-Za-z]))(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
 
 def _kind(entity: Column) -> Column:
-    kind = F.lit("name")
+    kind = F.when(entity.startswith("+"), "phone").otherwise("name")  # what follows can decide where a phone number ends
     for name in reversed([n for n in PATTERNS if n != "name"]):
         kind = F.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
