@@ -1,7 +1,8 @@
 """Replace personal data and secrets by consistent surrogates of the same kind.
 
 Detected are e-mail addresses, phone numbers, IPv4 addresses, payment cards,
-social security numbers, IBANs, access tokens, and names after a title. Each
+social security numbers, IBANs, access tokens, and names after a title, with
+initials, particles, hyphens and all further capitalised words. Each
 is replaced by a keyed surrogate that looks alike: digits stay digits and
 letters letters, separators stay, a valid card number stays valid, and a name
 keeps its title, gender and script. Surrogate domains lie in example.com, .org
@@ -73,8 +74,15 @@ PATTERNS["phone"] = (
     r"(?<![\d+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
     rf"|\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?(?!{_NEXT})\d{{2,4}}){{2,4}}(?!\d))|{_LOCAL_PHONE}"
 )
-_OTHER = rf"(?!{_TITLE} \p{{Lu}}|{PATTERNS['email']}|{PATTERNS['iban']}|{PATTERNS['token']})"
-PATTERNS["name"] = rf"(?<!\p{{L}}){_TITLE} {_OTHER}\p{{Lu}}\p{{L}}++(?: {_OTHER}\p{{Lu}}\p{{L}}++)?"
+
+# A name is made of words and initials, at least one word among them, up to where something else begins.
+_PARTICLE = r"(?:(?:[Vv]on|[Vv]an|[Dd]e|[Dd]el|[Dd]ella|[Dd]i|[Dd]a|[Dd]os|[Dd]u)(?: (?:der|den|dem|la|las|los|le))? |d['’])"
+_TITLES = rf"{_TITLE}(?: {_TITLE}(?= {_PARTICLE}?\p{{Lu}}))*+"
+_OTHER = rf"(?!{_TITLE} {_PARTICLE}?\p{{Lu}}|{PATTERNS['email']}|{PATTERNS['iban']}|{PATTERNS['token']})"
+_JOINED = r"(?:['’](?!(?:s|d|m|t|ll|re|ve)(?!\p{L}))|-(?:\p{Ll}{1,3}-)?(?=\p{Lu}))\p{L}[\p{L}\p{M}]*+"
+_WORD = rf"{_PARTICLE}?\p{{Lu}}(?:[\p{{L}}\p{{M}}]++(?:{_JOINED})*+|(?:{_JOINED})++)"
+_INITIAL = r"(?:\p{Lu}\.-?|\p{Lu}(?= \p{Lu}))"
+PATTERNS["name"] = rf"(?<!\p{{L}}){_TITLES} (?:{_INITIAL} ?)*+{_OTHER}{_WORD}(?: ?(?<=[ .]){_OTHER}(?:{_WORD}|{_INITIAL}))*+"
 # No kind begins between two letters a-z, nor with another character than these: most positions need no further look.
 _FIRST = "A-Za-z0-9._%+(" + "".join(sorted({t[0] for titles in TITLES.values() for t in titles if not t[0].isascii()})) + "-"
 PATTERN = rf"(?=[{_FIRST}])(?<![A-Za-z](?=[A-Za-z]))(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
@@ -94,7 +102,8 @@ def _canonical(entity: Column, kind: Column) -> Column:
     return (
         F.when(kind == "email", F.lower(entity))
         .when(kind == "phone", F.concat(plus, F.lit(" "), F.substring(compact, F.greatest(F.length(plus), F.lit(1)), F.length(compact))))
-        .when(kind.isin("ip", "name"), entity)
+        .when(kind == "ip", entity)
+        .when(kind == "name", F.translate(entity, "’", "'"))
         .otherwise(compact)
     )
 
@@ -135,7 +144,9 @@ def _surrogate(canonical: Column, kind: Column, turn: Column, key: str) -> Colum
     check = F.filter(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: luhn(F.concat(stem, d)))
     card = F.when(luhn(canonical), F.concat(stem, F.element_at(check, 1))).otherwise(card)
 
-    words = F.split(canonical, " ")
+    title = F.regexp_extract(canonical, f"^{_TITLES}", 0)
+    names = F.regexp_replace(F.substring(canonical, F.length(title) + 2, F.length(canonical)), rf"(?<!\p{{L}}){_PARTICLE}(?=\p{{Lu}})", "")
+    words = F.split(names, r" |(?<=\.)-?(?=\p{L})")
     script = F.when(canonical.rlike(r" \p{IsCyrillic}"), "cyrillic").otherwise("latin")
     gender = F.lit("neutral")
     for name in ("female", "male"):
@@ -146,7 +157,7 @@ def _surrogate(canonical: Column, kind: Column, turn: Column, key: str) -> Colum
     syllables = F.when(script == "latin", F.array(*map(F.lit, SYLLABLES["latin"]))).otherwise(F.array(*map(F.lit, SYLLABLES["cyrillic"])))
     family = digest(F.element_at(words, -1))  # so that a family keeps one name
     surname = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), turn + 2), lambda i: _pick(syllables, family, i)), ""))
-    first = F.when(F.size(words) > 2, F.concat(_pick(given, digest(F.element_at(words, 2)), 0), F.lit(" "))).otherwise("")
+    first = F.when(F.size(words) > 1, F.concat(_pick(given, digest(F.element_at(words, 1)), 0), F.lit(" "))).otherwise("")
 
     return (
         F.when(kind == "email", email)
@@ -155,7 +166,7 @@ def _surrogate(canonical: Column, kind: Column, turn: Column, key: str) -> Colum
         .when(kind == "phone", _alike(canonical, own, kept=F.instr(canonical, " ")))
         .when(kind == "iban", _alike(canonical, own, kept=2))
         .when(kind == "token", F.when(canonical.rlike("^[0-9a-fA-F]+$"), _alike(canonical, own, "abcdef")).otherwise(_alike(canonical, own, kept=4)))
-        .when(kind == "name", F.concat(F.element_at(words, 1), F.lit(" "), first, surname))
+        .when(kind == "name", F.concat(title, F.lit(" "), first, surname))
         .otherwise(_alike(canonical, own))
     )
 
