@@ -16,15 +16,21 @@ from shelfcast.llm import decontamination, language, near_duplicates, packing, s
 from shelfcast.session import checkpoint_dir
 
 MIN_LANGUAGE_SCORE = 0.5
+MAX_LANGUAGE_SHORTFALL = 2.0  # texts of unknown languages lie further below the training texts
 SURROGATE_KEY = "replace with a secret of your own"
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose language is less likely than not."""
+    """Drop documents without letters, and those in none of the languages that the table names.
+
+    If no document names its language, all that have letters are kept.
+    """
     model = language.train(docs)
-    found = language.classify(docs.withColumn("__text", F.col("text")), model, text="__text")
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.classify(docs.withColumn("__text", F.col("text")), model, text="__text", shortfall="__shortfall")
+    likely = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return found.where(likely & (F.col("__shortfall") <= MAX_LANGUAGE_SHORTFALL)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

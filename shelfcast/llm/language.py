@@ -133,37 +133,58 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: fl
     return LanguageModel(tuple(counts["lang"]), np.log(prior / max(prior.sum(), 1)), log_prob.astype(np.float32))
 
 
-def classify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def expected_fit(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of the log probability of an n-gram in texts of each language."""
+    log_prob = model.log_prob.astype(np.float64)
+    mean = (np.exp(log_prob) * log_prob).sum(axis=1)
+    return mean, np.sqrt((np.exp(log_prob) * (log_prob - mean[:, None]) ** 2).sum(axis=1))
+
+
+def classify(docs: DataFrame, model: LanguageModel, text: str = "text", shortfall: str | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of that language, to every row.
 
+    ``score`` only compares the languages of the model: a text in another one
+    can score 1. ``shortfall`` names a column that tells such texts: by how much
+    the mean log probability of the text's n-grams lies below that of the
+    training texts, beyond what chance explains in a text of this length.
+
     A text that is NULL or has no letter is ``und`` with score 0, as is every
     text under an empty model. Equal scores go to the first language by name.
     Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    expected, deviation = expected_fit(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, shortfall double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
         total = np.zeros((len(model.languages), len(texts)))
-        has_letters = np.zeros(len(texts), dtype=bool)
+        n_grams = np.zeros(len(texts))
         for rows, starts, letters in _blocks(texts) if model.languages else ():
-            has_letters[rows] = True
+            np.add.at(n_grams, rows, len(NGRAMS) * np.diff(starts, append=len(letters)))
             buckets = list(_buckets(letters))
             for language, weights in enumerate(model.log_prob):
                 sums = sum(np.add.reduceat(weights[b], starts, dtype=np.float64) for b in buckets)
                 np.add.at(total[language], rows, sums)
         if not model.languages:
-            return pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=texts.index)
+            return pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "shortfall": 0.0}, index=texts.index)
+        has_letters = n_grams > 0
+        mean = total / np.maximum(n_grams, 1)
         total += model.log_prior[:, None]
         best = total.argmax(axis=0)
         score = 1 / np.exp(total - total.max(axis=0)).sum(axis=0)
         names = np.array(model.languages, dtype=object)[best]
+        # The n-grams that begin at one character depend on each other, so they count as one.
+        chance = 3 * deviation[best] / np.sqrt(np.maximum(n_grams / len(NGRAMS), 1))
+        below = np.maximum(expected[best] - mean[best, np.arange(len(texts))] - chance, 0)
         return pd.DataFrame(
-            {"lang_pred": np.where(has_letters, names, UNDETERMINED), "score": np.where(has_letters, score, 0.0)}
+            {
+                "lang_pred": np.where(has_letters, names, UNDETERMINED),
+                "score": np.where(has_letters, score, 0.0),
+                "shortfall": np.where(has_letters, below, 0.0),
+            }
         )
 
     found = docs.withColumn("__language", predict(F.col(text)))
-    return found.withColumns(
-        {"lang_pred": F.col("__language.lang_pred"), "score": F.col("__language.score")}
-    ).drop("__language")
+    added = {"lang_pred": "lang_pred", "score": "score"} | ({shortfall: "shortfall"} if shortfall else {})
+    return found.withColumns({name: F.col(f"__language.{field}") for name, field in added.items()}).drop("__language")

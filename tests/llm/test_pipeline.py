@@ -43,3 +43,18 @@ def test_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.count() == 0
+
+
+def test_language_stage_without_labels_and_with_foreign_texts(spark, scratch_dir):
+    stage, schema = corpus_pipeline.identify_language, "doc_id long, text string, lang string"
+
+    def kept(rows):
+        return {r.doc_id for r in stage(spark, spark.createDataFrame(rows, schema), scratch_dir).collect()}
+
+    polish = "pies biegnie przez las a kot śpi na dachu starego domu przy rzece w cieniu drzew"
+    foreign = [(1, polish, None), (2, "это русский текст о море и лесе", None), (3, "这是一个关于大海和森林的中文句子", None)]
+    others = [(4, PROSE, None), (5, "the old boats", None), (6, "12 34", None), (7, None, None)]
+    assert kept(foreign + others) == {1, 2, 3, 4, 5}
+    words = PROSE.split()
+    english = [(i, " ".join(words[(i * k + k * k) % len(words)] for k in range(900)), "en") for i in range(100, 140)]
+    assert kept(foreign + others + english) == {4, 5, *range(100, 140)}
