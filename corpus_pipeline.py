@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import decontamination, language, near_duplicates, packing, surrogates, tokens
+from shelfcast.llm.staging import staged
 from shelfcast.session import checkpoint_dir
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -34,9 +35,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs, n_words=5, percent=80)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Rows are told apart by a key of their own, so repeated and missing ids are
+    no obstacle. It is written before use, since a second reading could deal
+    the rows differently.
+    """
+    path = f"{checkpoint_dir(spark)}/keyed-{uuid.uuid4().hex}"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(rows, n_words=5, percent=80, doc_id="__row")
+    members = staged(groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(members.select("__row").join(kept, "__row", "left_anti"), "__row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -58,3 +58,12 @@ def test_language_stage_without_labels_and_with_foreign_texts(spark, scratch_dir
     words = PROSE.split()
     english = [(i, " ".join(words[(i * k + k * k) % len(words)] for k in range(900)), "en") for i in range(100, 140)]
     assert kept(foreign + others + english) == {4, 5, *range(100, 140)}
+
+
+def test_one_copy_stays_of_repeated_rows_and_missing_ids(spark, scratch_dir):
+    other = "nothing in this text has anything in common with what the first one says"
+    near = f"{PROSE} {PROSE} {other}"
+    rows = [(7, PROSE), (3, PROSE), (None, PROSE), (3, PROSE), (None, other), (None, other), (9, near), (9, f"{near} indeed"), (1, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:7]) for r in found) == [(0, other[:7]), (1, ""), (1, ""), (3, PROSE[:7]), (9, PROSE[:7])]
