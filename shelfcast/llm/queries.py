@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from . import (
+    collocations,
     decontamination,
+    importance,
     language,
     near_duplicates,
     neighbours,
@@ -106,3 +108,14 @@ def documents_with_surrogates(spark: SparkSession, root: str, key: str = "replac
     """Every document with its personal data and secrets replaced, and how many there were."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(docs, key, count="n_replaced")
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every document for the benchmark's texts, and the twentieth of the documents drawn by it."""
+    found = importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), percent=5, min_words=20)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 firmest phrases of two to four words in each language of the documents."""
+    return collocations.collocations(_table(spark, root, "documents"), min_count=30)
