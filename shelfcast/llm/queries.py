@@ -18,6 +18,7 @@ from . import (
     packing,
     quality,
     sharding,
+    similarity_join,
     surrogates,
     tokens,
     warc,
@@ -119,3 +120,8 @@ def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 firmest phrases of two to four words in each language of the documents."""
     return collocations.collocations(_table(spark, root, "documents"), min_count=30)
+
+
+def similar_document_components(spark: SparkSession, root: str) -> DataFrame:
+    """Documents joined where their sets of three-word shingles have a Jaccard similarity of nine tenths."""
+    return similarity_join.similar_components(_table(spark, root, "documents"), n_words=3, percent=90)
