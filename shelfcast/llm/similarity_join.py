@@ -123,41 +123,46 @@ def _keyed(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, keys array<long>")
 
 
-def _distances(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """For the ``pairs`` of a pivot and an id: their ``distance``, and whether they are ``linked``.
+def _distances(pivots: DataFrame, members: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The ``distance`` of each of the ``members`` (region, id) to each of its region's ``pivots`` (region, pivot).
 
-    The ids of a pivot come in parts of bounded size, each after the pivot's own
-    text, so a task holds one pivot's set at a time.
+    ``linked`` tells whether it is within the limit. A region's members come in
+    parts of bounded size, each after the texts of the few pivots, so a task
+    holds the pivots' sets of one region at a time.
     """
-    sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS_PER_PART).cast("int").alias("parts"))
-    members = pairs.join(sizes, "pivot").select(
-        F.col("id").alias("doc_id"), "pivot", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(1).alias("turn")
+    sizes = members.groupBy("region").agg(F.ceil(F.count("*") / MEMBERS_PER_PART).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    own = members.join(sizes, "region").select(F.col("id").alias("doc_id"), "region", part.alias("part"), F.lit(1).alias("turn"))
+    every_part = F.explode(F.expr("sequence(0, parts - 1)"))
+    heads = pivots.join(sizes, "region").select(
+        F.col("pivot").alias("doc_id"), "region", every_part.alias("part"), F.lit(0).alias("turn")
     )
-    heads = sizes.select(
-        F.col("pivot").alias("doc_id"), "pivot", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.lit(0).alias("turn")
-    )
-    texts = docs.join(members.unionByName(heads), "doc_id").repartition("pivot", "part")
+    texts = docs.join(own.unionByName(heads), "doc_id").repartition("region", "part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(0, np.uint64)
+        current, known = None, {}
         for batch in batches:
-            pivots, ids, turns = (batch.column(name).to_pylist() for name in ("pivot", "doc_id", "turn"))
+            regions, parts, turns, ids = (batch.column(name).to_pylist() for name in ("region", "part", "turn", "doc_id"))
             found = []
             sets = shingle_sets(batch.column("text").to_pylist(), n_words)
-            for pivot, doc_id, turn, other in zip(pivots, ids, turns, sets, strict=True):
-                if turn:
+            for region, part, turn, doc_id, other in zip(regions, parts, turns, ids, sets, strict=True):
+                if (region, part) != current:
+                    current, known = (region, part), {}
+                if not turn:
+                    known[doc_id] = other
+                    continue
+                for pivot, own in known.items():
                     common = len(np.intersect1d(own, other, assume_unique=True))
                     union = len(own) + len(other) - common
-                    found.append((pivot, doc_id, 1 - common / max(union, 1), 100 * common >= percent * union))
-                else:
-                    own = other
-            columns = zip(*found, strict=True) if found else ((), (), (), ())
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
-            names = ["pivot", "id", "distance", "linked"]
+                    found.append((region, pivot, doc_id, 1 - common / max(union, 1), 100 * common >= percent * union))
+            columns = zip(*found, strict=True) if found else ((), (), (), (), ())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.bool_())
+            names = ["region", "pivot", "id", "distance", "linked"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    ordered = texts.sortWithinPartitions("pivot", "part", "turn").select("pivot", "turn", "doc_id", "text")
-    return materialize(ordered.mapInArrow(run, "pivot long, id long, distance double, linked boolean"), "distances")
+    ordered = texts.sortWithinPartitions("region", "part", "turn").select("region", "part", "turn", "doc_id", "text")
+    measured = ordered.mapInArrow(run, "region long, pivot long, id long, distance double, linked boolean")
+    return materialize(measured, "distances")
 
 
 def _rings(near: DataFrame, found: DataFrame, classes: DataFrame, limit: float) -> DataFrame:
@@ -206,9 +211,9 @@ def _split(rows: DataFrame, docs: DataFrame, n_words: int, percent: int) -> Data
     pivot's region, where all sets within the limit of it are then.
     """
     pivots = rows.groupBy("region", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("turn")).agg(F.min("id").alias("pivot"))
-    asked = rows.join(pivots.select("region", "pivot"), "region")
-    known = _distances(asked.select("pivot", "id").distinct(), docs, n_words, percent)
-    measured = asked.join(known.drop("linked"), ["pivot", "id"])
+    pivots = materialize(pivots.select("region", "pivot"), "pivots")
+    known = _distances(pivots, rows.select("region", "id"), docs, n_words, percent)
+    measured = rows.join(known.drop("linked"), ["region", "id"])
     nearest = measured.groupBy("region", "id").agg(F.min(F.struct("distance", "pivot")).alias("home"))
     window = F.col("distance") <= F.col("home.distance") + 2 * (1 - percent / 100) + 1e-9
     return measured.join(nearest, ["region", "id"]).where(window).select(
@@ -305,7 +310,8 @@ def similar_components(
     entries = leaders.select("id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
     members = entries.join(materialize(shared.select("key", "pivot"), "keys"), "key").where("id <> pivot")
-    near = _distances(materialize(members.select("pivot", "id").distinct(), "pairs"), source, n_words, percent)
+    stars = materialize(members.select(F.col("pivot").alias("region"), "id").distinct(), "stars")
+    near = _distances(stars.select("region", F.col("region").alias("pivot")).distinct(), stars, source, n_words, percent)
     found = connected_components(near.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
 
     pivots = near.select("pivot").distinct().select("pivot", F.col("pivot").alias("id"), F.lit(0.0).alias("distance"))

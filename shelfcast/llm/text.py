@@ -42,8 +42,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _word_hashes(raw: np.ndarray, separators: bytes) -> np.ndarray:
-    """The hash of each word of one run of bytes, in order."""
+def hashed_words(raw: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of one run of bytes, and where it starts."""
     values = _byte_values(separators)[raw]
     inside = np.r_[False, values != 0, False]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -78,6 +78,6 @@ def _block_hashes(block: list[bytes], separators: bytes) -> list[np.ndarray]:
     joint = np.frombuffer(separators[:1].join(block), dtype=np.uint8)
     if not len(joint):
         return [np.empty(0, dtype=np.uint64) for _ in block]
-    hashes, starts = _word_hashes(joint, separators)
+    hashes, starts = hashed_words(joint, separators)
     text_ends = np.cumsum([len(b) + 1 for b in block])[:-1]
     return np.split(hashes, np.searchsorted(starts, text_ends))
