@@ -7,16 +7,17 @@ stripes hold all that is needed: an entry counts a phrase, the stripe of the
 empty prefix sums to all words, and the largest entries above a phrase tell
 whether a longer one contains nearly all of its occurrences.
 
-Stripes are built by length of prefix. A phrase can only be frequent if both
-its phrases of one word less are, so each turn passes over the rest. Which
-those are is told by a filter of fixed size, which may let some rare phrases
-pass but never stops a frequent one; the merged counts decide.
+Most phrases of a corpus are rare, and only frequent ones matter. So the texts
+are first read once for each length, to count hashes of phrases. A phrase can
+only be frequent if both its phrases of one word less are, so each turn passes
+over the rest. The frequent hashes go into a filter of fixed size, which may let
+some rare phrases pass but never stops a frequent one; the stripes then hold
+exact counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,79 +28,89 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import materialize
 from .phrases import WordReader, Words
-from .text import mixed
+from .text import hashed_words, mixed
 
 LONGEST = 4
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
 FILTER_BITS = 1 << 26
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_SIX = np.uint64(6)
-
-
-def _hashes(words: Words, single: np.ndarray, names: np.ndarray, langs: np.ndarray, n: int) -> np.ndarray:
-    """A hash of the language and the ``n`` words that begin at each place; the last places have none."""
-    of_word = np.array([xxhash.xxh3_64_intdigest(name) for name in names], dtype=np.uint64)[single]
-    value = langs[words.row]
-    for k in range(n):
-        value = mixed(value[: len(single) - k] * _GOLDEN + of_word[k:])
-    return value
+_LAST_BIT = np.uint64(FILTER_BITS - 1)
 
 
 def _language_hashes(langs: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(lang) for lang in langs], dtype=np.uint64)
 
 
-def _filter_places(hashes: np.ndarray) -> list[np.ndarray]:
-    """The two bits of the filter that stand for each hash."""
-    return [hashes % np.uint64(FILTER_BITS), (hashes >> np.uint64(32)) % np.uint64(FILTER_BITS)]
+def _phrase_hashes(words: Words, langs: np.ndarray) -> Iterator[np.ndarray]:
+    """For phrases of 1, 2, ... words: a hash of language and words for each place where one could begin."""
+    of_word, _ = hashed_words(words.flat, b" ")
+    value = langs[words.row]
+    for k in range(min(LONGEST, len(of_word))):
+        value = mixed(value[: len(of_word) - k] * _GOLDEN + of_word[k:])
+        yield value
 
 
 def _passes(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    one, two = ((known[at >> _SIX] >> (at & np.uint64(63))) & np.uint64(1) for at in _filter_places(hashes))
-    return (one & two).astype(bool)
-
+    """Whether both bits that stand for a hash are set."""
+    low, high = hashes & _LAST_BIT, (hashes >> np.uint64(32)) & _LAST_BIT
+    bit = lambda at: known[at >> np.uint64(6)] >> (at & np.uint64(63))
+    return (bit(low) & bit(high) & np.uint64(1)).astype(bool)
+
+
+def _with_hashes(known: np.ndarray, hashes: DataFrame) -> np.ndarray:
+    """The filter with the bits of more ``hashes``. What the driver receives is no larger than the filter."""
+    last = FILTER_BITS - 1
+    at = F.explode(F.array(F.col("hash").bitwiseAND(last), F.shiftright("hash", 32).bitwiseAND(last))).alias("at")
+    slots = hashes.select(at).groupBy(F.shiftright("at", 6).alias("slot"))
+    merged = slots.agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toArrow()
+    known = known.copy()
+    known[merged["slot"].to_numpy()] |= merged["bits"].to_numpy().view(np.uint64)
+    return known
 
-def phrase_filter(phrases: DataFrame, n: int) -> np.ndarray:
-    """The filter that lets all ``phrases`` (lang, phrase) of ``n`` words pass. Its size doesn't depend on them."""
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader(b" ", context=n - 1)
-        for batch in batches:
-            langs = _language_hashes(batch.column(0).to_pylist())
-            for words in reader.blocks(batch.column(1).cast(pa.binary()).to_pylist()):
-                single, names = pd.factorize(np.array(words.split(), dtype=object))
-                hashes = _hashes(words, single, names, langs, n)
-                whole = words.run[: len(hashes)] == words.run[n - 1 :]
-                at = np.concatenate(_filter_places(hashes[whole]))
-                bits = np.uint64(1) << (at & np.uint64(63))
-                columns = [pa.array((at >> _SIX).astype(np.int64)), pa.array(bits.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["slot", "bits"])
-
-    bits = phrases.select("lang", "phrase").mapInArrow(places, "slot long, bits long")
-    merged = bits.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+def frequent_phrases(texts: DataFrame, min_count: int) -> np.ndarray:
+    """The filter of all phrases that occur in ``texts`` (lang, text) at least ``min_count`` times."""
     known = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    known[merged["slot"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
+    for n in range(1, LONGEST + 1):
+        shared = texts.sparkSession.sparkContext.broadcast(known)
+
+        def count(batches: Iterator[pa.RecordBatch], n: int = n, shared=shared) -> Iterator[pa.RecordBatch]:
+            reader = WordReader(b" \t", PIECE_ENDS, context=n - 1)
+            for batch in batches:
+                langs = _language_hashes(batch.column(0).to_pylist())
+                for words in reader.blocks(batch.column(1).cast(pa.binary()).to_pylist()):
+                    hashes = list(_phrase_hashes(words, langs))
+                    if len(hashes) < n:
+                        continue
+                    whole = (words.run[: len(hashes[n - 1])] == words.run[n - 1 :]) & words.fresh[n - 1 :]
+                    if n > 1:
+                        frequent = _passes(shared.value, hashes[n - 2])
+                        whole &= frequent[:-1] & frequent[1:]
+                    code, found = pd.factorize(hashes[n - 1][whole])
+                    columns = [pa.array(found.view(np.int64)), pa.array(np.bincount(code, minlength=len(found)))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["hash", "n"])
+
+        counted = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        known = _with_hashes(known, counted.where(F.col("n") >= min_count))
     return known
 
 
-def _block_stripes(words: Words, langs: list[str], n: int, known: np.ndarray | None) -> pa.RecordBatch | None:
-    """The stripes of one block: for each language and prefix of ``n - 1`` words, what follows it and how often."""
+def _block_stripes(words: Words, langs: list[str], hashes: np.ndarray, n: int, known: np.ndarray) -> pa.RecordBatch:
+    """The stripes of one block: for each language and prefix of ``n - 1`` words, what follows it and how often.
+
+    Words that aren't frequent share the NULL entry of the empty prefix.
+    """
     single, names = pd.factorize(np.array(words.split(), dtype=object))
-    codes, lang_names = pd.factorize(np.array(langs, dtype=object))
-    at = np.arange(len(single) - n + 1)
-    likely = (words.run[at] == words.run[at + n - 1]) & words.fresh[at + n - 1]
-    if known is not None:
-        frequent = _passes(known, _hashes(words, single, names, _language_hashes(langs), n - 1))
-        likely &= frequent[at] & frequent[at + 1]
-    at = at[likely]
-    if not len(at):
-        return None
-    prefix = codes[words.row[at]].astype(np.int64)
+    frequent = _passes(known, hashes)
+    at = np.flatnonzero((words.run[: len(hashes)] == words.run[n - 1 :]) & words.fresh[n - 1 :] & (frequent | (n == 1)))
+    lang, lang_names = pd.factorize(np.array(langs, dtype=object))
+    prefix = lang[words.row[at]].astype(np.int64)
     for k in range(n - 1):
         prefix = pd.factorize(prefix * len(names) + single[at + k])[0]
-    entry = pd.factorize(prefix * len(names) + single[at + n - 1])[0]
-    first = np.zeros(entry.max() + 1, dtype=np.int64)
+    following = np.where(frequent[at], single[at + n - 1], len(names))
+    entry = pd.factorize(prefix * (len(names) + 1) + following)[0]
+    first = np.zeros(entry.max(initial=-1) + 1, dtype=np.int64)
     first[entry[::-1]] = np.arange(len(at))[::-1]
     order = np.argsort(prefix[first], kind="stable")
     first, counts = first[order], np.bincount(entry)[order]
@@ -107,41 +118,37 @@ def _block_stripes(words: Words, langs: list[str], n: int, known: np.ndarray | N
     offsets = pa.array(np.r_[begins, len(first)], pa.int32())
     heads = at[first[begins]]
     text = [words.flat[words.starts[a] : words.ends[a + n - 2]].tobytes() if n > 1 else b"" for a in heads]
-    following = pa.array(names[single[at[first] + n - 1]], pa.binary())
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(lang_names[codes[words.row[heads]]], pa.string()),
+            pa.array(lang_names[lang[words.row[heads]]], pa.string()),
             pa.array(text, pa.binary()),
-            pa.ListArray.from_arrays(offsets, following),
+            pa.ListArray.from_arrays(offsets, pa.array(np.append(names, None)[following[first]], pa.binary())),
             pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
         ],
         names=["lang", "prefix", "words", "counts"],
     )
 
 
-def stripes(texts: DataFrame, n: int, known: np.ndarray | None = None) -> DataFrame:
-    """Merged stripes of ``texts`` (lang, text): ``lang``, ``phrase`` of ``n`` words, and how often it occurs.
+def stripes(texts: DataFrame, known: np.ndarray) -> DataFrame:
+    """Merged stripes of ``texts`` (lang, text): how often each ``next`` word follows each ``prefix``.
 
-    With a filter of phrases of ``n - 1`` words, entries are left out if the
-    phrase without its first or last word doesn't pass.
+    Only phrases that pass the filter ``known`` have entries of their own. The
+    entries of the empty prefix count words; what is not in the filter is NULL there.
     """
-    shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader(b" \t", PIECE_ENDS, context=n - 1)
+        reader = WordReader(b" \t", PIECE_ENDS, context=LONGEST - 1)
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for words in reader.blocks(batch.column(1).cast(pa.binary()).to_pylist()):
-                if len(words.starts) >= n:
-                    found = _block_stripes(words, langs, n, shared and shared.value)
-                    if found is not None:
-                        yield found
+                for n, hashes in enumerate(_phrase_hashes(words, _language_hashes(langs)), 1):
+                    yield _block_stripes(words, langs, hashes, n, shared.value)
 
     built = texts.mapInArrow(build, "lang string, prefix binary, words array<binary>, counts array<long>")
     entries = built.select("lang", "prefix", F.explode(F.arrays_zip("words", "counts")).alias("entry"))
     merged = entries.groupBy("lang", "prefix", F.col("entry.words").alias("next")).agg(F.sum("entry.counts").alias("a"))
-    prefix, following = F.col("prefix").cast("string"), F.col("next").cast("string")
-    return merged.select("lang", (F.concat(prefix, F.lit(" "), following) if n > 1 else following).alias("phrase"), "a")
+    return merged.withColumns({"prefix": F.col("prefix").cast("string"), "next": F.col("next").cast("string")})
 
 
 def _scored(counts: DataFrame) -> DataFrame:
@@ -183,19 +190,16 @@ def collocations(
     """
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(language.alias("lang"), F.col(text).cast("string").alias("text")).where("text is not null")
-    single = materialize(stripes(texts, 1), "stripes")
-    frequent = [single.where(F.col("a") >= min_count)]
-    for n in range(2, LONGEST + 1):
-        known = phrase_filter(frequent[-1], n - 1)
-        frequent.append(materialize(stripes(texts, n, known).where(F.col("a") >= min_count), "stripes"))
-    numbered = [found.withColumn("n_words", F.lit(n)) for n, found in enumerate(frequent, 1)]
-    counts = reduce(DataFrame.unionByName, numbered)
+    merged = materialize(stripes(texts, frequent_phrases(texts, min_count)), "stripes")
+    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    counts = merged.where(F.col("next").isNotNull() & (F.col("a") >= min_count)).select("lang", phrase.alias("phrase"), "a")
+    counts = counts.withColumn("n_words", F.size(F.split("phrase", " ")))
 
     covered = F.coalesce(F.col("longer") * 100 >= F.col("a") * subsumed_percent, F.lit(False))
     kept = _scored(counts).join(_longest_shares(counts), ["lang", "phrase"], "left").where(~covered)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= first)
-    totals = single.groupBy("lang").agg(F.sum("a").alias("n"))
+    totals = merged.where("prefix = ''").groupBy("lang").agg(F.sum("a").alias("n"))
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )

@@ -61,7 +61,8 @@ def test_empty_table(spark):
 def test_full_filter_loses_nothing(spark, monkeypatch):
     """A filter that lets everything pass only costs time."""
     docs = [("en", "a b c d e a b c d e. a b c")] * 3
-    monkeypatch.setattr(collocations, "phrase_filter", lambda found, n: np.full(collocations.FILTER_BITS // 64, ~np.uint64(0)))
+    everything = np.full(collocations.FILTER_BITS // 64, ~np.uint64(0))
+    monkeypatch.setattr(collocations, "frequent_phrases", lambda texts, min_count: everything)
     found = collocations.collocations(spark.createDataFrame(docs, "lang string, text string"), min_count=4)
     assert {tuple(r) for r in found.collect()} == by_hand(docs, 4)
 
