@@ -18,6 +18,7 @@ TXN_COLUMNS = (
     "Volume_Liters",
     "Total_Bill_Value",
 )
+TXN_MEASURES = ("Volume_Liters", "Total_Bill_Value")
 OUTLET_COLUMNS = ("Outlet_ID", "Outlet_Size", "Cooler_Count", "Outlet_Type")
 COORD_COLUMNS = ("Outlet_ID", "Latitude", "Longitude")
 SEASON_COLUMNS = ("Distributor_ID", "Year", "Month", "Seasonality_Index")

@@ -9,11 +9,11 @@ one per copy and failed rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions.cleaning import coerce_int, map_lookup, normalize_label, replace_aliases, utc_date
+from ..functions.cleaning import coerce_int, map_lookup, nan_to_null, normalize_label, replace_aliases, utc_date
 from ..functions.rules import Rule, any_null, bad_prefix_format, not_allowed, out_of_range
 from .quality import (
     REASONS,
@@ -27,6 +27,8 @@ from .quality import (
 )
 
 COPIES = "_copies"
+SEEN = "_seen"
+NANS = "_nans"
 
 # Order lines ------------------------------------------------------------------
 
@@ -58,15 +60,34 @@ def txn_row_rules() -> list[Rule]:
     ]
 
 
+def comparable_lines(raw_txn: DataFrame) -> DataFrame:
+    """Raw lines with NaN as NULL, so that equal lines are equal; ``_nan`` tells where NaN was.
+
+    It is 1 for the volume, 2 for the bill and 3 for both.
+    """
+    nan = [F.when(F.isnan(c), F.lit(bit)).otherwise(F.lit(0)) for c, bit in zip(C.TXN_MEASURES, (1, 2), strict=True)]
+    cols = [nan_to_null(F.col(c)).alias(c) if c in C.TXN_MEASURES else F.col(c) for c in C.TXN_COLUMNS]
+    return raw_txn.select(*cols, (nan[0] + nan[1]).alias("_nan"))
+
+
+def copy_counts() -> list[Column]:
+    """Aggregates over ``comparable_lines``: all copies, and those with NaN in each way."""
+    ways = [F.count_if(F.col("_nan") == way) for way in (1, 2, 3)]
+    return [F.count(F.lit(1)).alias(COPIES), F.array(*ways).alias(NANS)]
+
+
 def txn_line_groups(raw_txn: DataFrame) -> DataFrame:
-    """Distinct raw lines with their copy count and the row rules they fail."""
-    g = raw_txn.select(*C.TXN_COLUMNS).groupBy(*C.TXN_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
-    return tag_violations(g, txn_row_rules())
+    """Distinct raw lines with their copy count and the row rules they fail.
+
+    ``_seen`` counts copies that came before these; a batch has none.
+    """
+    groups = comparable_lines(raw_txn).groupBy(*C.TXN_COLUMNS).agg(*copy_counts())
+    return tag_violations(groups.withColumn(SEEN, F.lit(0).cast("long")), txn_row_rules())
 
 
 def passing_lines(groups: DataFrame) -> DataFrame:
     """Lines that pass all eight row rules: the first copy of each clean line."""
-    return groups.filter(F.size(REASONS) == 0).select(*C.TXN_COLUMNS)
+    return groups.filter((F.size(REASONS) == 0) & (F.col(SEEN) == 0)).select(*C.TXN_COLUMNS)
 
 
 def master_ids(silver_outlets_df: DataFrame) -> DataFrame:
@@ -88,14 +109,22 @@ def orphan_outlet_lines(groups: DataFrame, silver_outlets_df: DataFrame) -> Data
 
 
 def row_rule_rejects(groups: DataFrame) -> DataFrame:
-    """Quarantine rows of the eight row rules, one per raw copy and failed rule."""
-    bad = groups.filter((F.size(REASONS) > 0) | (F.col(COPIES) > 1))
+    """Quarantine rows of the eight row rules, one per raw copy and failed rule, with the values as read."""
+    bad = groups.filter((F.size(REASONS) > 0) | (F.col(SEEN) + F.col(COPIES) > 1))
     per_copy = repeat_rows(bad, COPIES)
+    volume_only, bill_only, both = (F.col(NANS)[way] for way in range(3))
+    k = F.col("_k")
+    no_volume = (k <= volume_only) | ((k > volume_only + bill_only) & (k <= volume_only + bill_only + both))
+    no_bill = (k > volume_only) & (k <= volume_only + bill_only + both)
+    raw = {
+        c: F.when(was_nan, F.lit(float("nan"))).otherwise(F.col(c))
+        for c, was_nan in zip(C.TXN_MEASURES, (no_volume, no_bill), strict=True)
+    }
     reasons = F.concat(
         F.col(REASONS),
-        F.when(F.col("_k") > 1, F.array(F.lit(C.R_COPY))).otherwise(F.array().cast("array<string>")),
+        F.when(F.col(SEEN) + k > 1, F.array(F.lit(C.R_COPY))).otherwise(F.array().cast("array<string>")),
     )
-    return per_copy.select(*C.TXN_COLUMNS, reasons.alias(REASONS)).transform(
+    return per_copy.withColumns(raw).select(*C.TXN_COLUMNS, reasons.alias(REASONS)).transform(
         lambda d: quarantine_part(d, C.TXN_COLUMNS, C.DS_TRANSACTIONS)
     )
 

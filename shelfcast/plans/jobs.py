@@ -598,19 +598,19 @@ def anomalous_outlet_potential(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_setup(spark: SparkSession, root: str):
-    from ..streaming.lines import StreamPaths
+    from ..streaming.lines import current_paths
 
-    lake = _lake(spark, root)
     source = f"{root.rstrip('/')}/txn_history.parque[t]"
-    return StreamPaths(f"{lake.root}/stream"), source
+    return current_paths(spark, f"{_lake(spark, root).root}/stream", source), source
 
 
 def stream_clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Clean lines from a stream of raw lines, quarantining rejects as they arrive."""
+    """Clean lines from a stream of raw lines; rejects, copies and orphans are quarantined as they arrive."""
     from ..streaming.lines import run_clean_transactions
 
     paths, source = _stream_setup(spark, root)
-    return run_clean_transactions(spark, source, _silver(spark, root).outlets, paths)
+    silver = _silver(spark, root)
+    return run_clean_transactions(spark, source, silver.outlets, silver.season, paths)
 
 
 def stream_outlet_month_volume(spark: SparkSession, root: str) -> DataFrame:

@@ -121,7 +121,13 @@ holidays_per_month AS (
   SELECT CAST(year(lt - to_minutes(off)) AS INTEGER) AS Year, CAST(month(lt - to_minutes(off)) AS INTEGER) AS Month,
          CAST(count(*) AS BIGINT) AS Holiday_Count
   FROM hol_ts WHERE lt IS NOT NULL GROUP BY 1, 2),
-g AS (SELECT {TXN}, count(*) AS copies FROM txn_history GROUP BY ALL),
+g_raw AS (SELECT {TXN}, count(*) AS copies FROM txn_history GROUP BY ALL),
+g AS (
+  SELECT *, coalesce(sum(copies) OVER (
+    PARTITION BY Outlet_ID, Year, Month, Distributor_ID, SKU_ID, {_nn('Volume_Liters')}, {_nn('Total_Bill_Value')}
+    ORDER BY (CASE WHEN isnan(Volume_Liters) THEN 1 ELSE 0 END + CASE WHEN isnan(Total_Bill_Value) THEN 2 ELSE 0 END + 3) % 4
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM g_raw),
 g_tag AS (
   SELECT *,
     (Outlet_ID IS NULL OR Year IS NULL OR Month IS NULL OR Distributor_ID IS NULL OR SKU_ID IS NULL
@@ -146,7 +152,7 @@ transaction_rejects AS (
   UNION ALL SELECT {TXN}, 'month_out_of_range', 'transactions' FROM per_copy WHERE r_month
   UNION ALL SELECT {TXN}, 'bad_outlet_id_format', 'transactions' FROM per_copy WHERE r_ofmt
   UNION ALL SELECT {TXN}, 'bad_distributor_id_format', 'transactions' FROM per_copy WHERE r_dfmt
-  UNION ALL SELECT {TXN}, 'exact_copy_duplicate', 'transactions' FROM per_copy WHERE k > 1
+  UNION ALL SELECT {TXN}, 'exact_copy_duplicate', 'transactions' FROM per_copy WHERE before + k > 1
   UNION ALL SELECT {TXN}, 'outlet_id_not_in_master', 'transactions' FROM orphan_lines
   UNION ALL SELECT {TXN}, 'distributor_not_in_seasonality', 'transactions' FROM silver_lines
       WHERE Distributor_ID NOT IN (SELECT Distributor_ID FROM silver_seasonality)),

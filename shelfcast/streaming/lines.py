@@ -1,31 +1,34 @@
 """Order lines cleaned and aggregated as they arrive.
 
-* Clean lines: streaming ``dropDuplicates`` over all seven columns (no
-  watermark, so a copy is recognised however late it comes), the row rules,
-  then a stream-static semi join with the clean outlet master. Written by
-  the exactly-once file sink.
-* Quarantine: rule failures are stateless and go to a file sink as well.
-  Exact copies and orphan outlets are derived from a per-line copy count
-  kept by a streaming aggregation.
+* Clean lines and their quarantine come from one query. A streaming
+  aggregation counts the copies of every line (no watermark, so a copy is
+  recognised however late it comes) and notes when the first one arrived.
+  Each micro-batch gives the lines that got new copies. With the number of
+  earlier copies they go through the batch rules, which sort them into clean
+  lines, rule failures, copies and orphans as they arrive.
 * Running aggregates (volume per outlet-month, high-frequency groups) use
-  update-mode aggregations. Each micro-batch writes its changed rows to its
-  own ``epoch=<id>`` folder, replacing that folder if the batch is replayed
-  after a failure; the current table is the latest row per key.
-
-Every query keeps its state and progress under ``checkpoint_root``, so a
-restart after a stop resumes without losing or repeating lines.
+  update-mode aggregations; the current table is the latest row per key.
+
+Each micro-batch writes to its own ``epoch=<id>`` folder of a table and
+replaces that folder if the batch is replayed after a failure. Every query
+keeps its state and progress under ``checkpoint_root``, so a restart after a
+stop resumes without losing or repeating lines. For streams whose distinct
+lines outgrow the executors' memory, let Spark keep the state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..operators.quality import REASONS, clean_part, quarantine_part, repeat_rows, tag_violations, with_reason
-from ..operators.silver import txn_row_rules
+from ..operators import silver as S
+from ..operators.quality import clean_part, null_safe_join, tag_violations
+from ..sources.sinks import materialize
 from ..sources.tables import RAW_SCHEMAS
 
 
@@ -42,6 +45,27 @@ class StreamPaths:
         return f"{self.root.rstrip('/')}/checkpoints/{name}"
 
 
+def current_paths(spark: SparkSession, root: str, source: str) -> StreamPaths:
+    """Sinks and checkpoints for the files under ``source``; new ones once a file that was read has been replaced.
+
+    A stream tells files apart by path alone, so it would never read the new
+    content. New files are no reason to start again.
+    """
+    log = f"{root.rstrip('/')}/inputs"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    now = files.select("path", F.struct("modificationTime", "length").alias("version"))
+    try:
+        known = spark.read.parquet(log)
+    except AnalysisException:  # nothing has been read yet
+        known = now.withColumn("start", F.lit(0)).limit(0)
+    start = known.agg(F.max("start")).first()[0] or 0
+    read = known.where(F.col("start") == start).withColumnRenamed("version", "old")
+    if not now.join(read, "path").where("version <> old").isEmpty():
+        start += 1
+    now.withColumn("start", F.lit(start)).write.mode("append").parquet(log)
+    return StreamPaths(f"{root.rstrip('/')}/{start}")
+
+
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw order lines as a stream of Parquet files under ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(RAW_SCHEMAS["txn_history"])
@@ -53,16 +77,10 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def clean_line_stream(raw: DataFrame, outlets: DataFrame) -> DataFrame:
     """First copies of lines that pass the row rules and whose outlet is known."""
     first = raw.select(*C.TXN_COLUMNS).dropDuplicates(list(C.TXN_COLUMNS))
-    passing = clean_part(tag_violations(first, txn_row_rules()))
+    passing = clean_part(tag_violations(first, S.txn_row_rules()))
     return passing.join(outlets.select("Outlet_ID"), "Outlet_ID", "left_semi")
 
 
-def rule_reject_stream(raw: DataFrame) -> DataFrame:
-    """One quarantine row per arriving line and failed row rule (copies aside)."""
-    tagged = tag_violations(raw.select(*C.TXN_COLUMNS), txn_row_rules())
-    return quarantine_part(tagged, C.TXN_COLUMNS, C.DS_TRANSACTIONS)
-
-
 def _epoch_writer(path: str, transform=None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch) if transform else batch
@@ -80,23 +98,54 @@ def _run(query, wait: bool = True):
     return query
 
 
-def start_clean_lines(raw: DataFrame, outlets: DataFrame, paths: StreamPaths, trigger: dict | None = None):
-    w = clean_line_stream(raw, outlets).writeStream.format("parquet").outputMode("append")
-    w = w.option("path", paths.sink("clean_lines")).option("checkpointLocation", paths.checkpoint("clean_lines"))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+def arrived_copies(raw: DataFrame) -> DataFrame:
+    """Every distinct line with its copies so far, and when the first and the last of them arrived.
+
+    Lines of one micro-batch arrive at one time, which a replay repeats.
+    """
+    arrived = S.comparable_lines(raw).withColumn("_at", F.current_timestamp())
+    times = [F.min("_at").alias("_first_at"), F.max("_at").alias("_last_at")]
+    return arrived.groupBy(*C.TXN_COLUMNS).agg(*S.copy_counts(), *times)
+
+
+def new_copies(counts: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Of one micro-batch's ``counts`` only the copies that it brought, with the number of those before.
+
+    ``earlier`` holds what previous batches noted: the copies of repeated lines
+    and of those with a missing number. Other lines had one copy if they had any.
+    """
+    none = F.array(*[F.lit(0).cast("long")] * 3)
+    once = (F.col("_first_at") < F.col("_last_at")).cast("long")
+    if earlier is None:
+        noted = counts.withColumns({"_before": F.lit(None).cast("long"), "_nans_before": none})
+    else:
+        noted = null_safe_join(counts, earlier, C.TXN_COLUMNS, "left")
+    before = F.coalesce("_before", once)
+    nans = F.zip_with(S.NANS, F.coalesce("_nans_before", none), lambda now, then: now - then)
+    columns = [*C.TXN_COLUMNS, (F.col(S.COPIES) - before).alias(S.COPIES), nans.alias(S.NANS), before.alias(S.SEEN)]
+    return tag_violations(noted.select(*columns), S.txn_row_rules())
 
 
-def start_rule_rejects(raw: DataFrame, paths: StreamPaths, trigger: dict | None = None):
-    w = rule_reject_stream(raw).writeStream.format("parquet").outputMode("append")
-    w = w.option("path", paths.sink("rule_rejects")).option("checkpointLocation", paths.checkpoint("rule_rejects"))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+def _line_writer(spark: SparkSession, paths: StreamPaths, outlets: DataFrame, season: DataFrame):
+    noted = paths.sink("repeated_lines")
 
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        counts = materialize(batch, "arrived-lines")
+        missing = F.col("Volume_Liters").isNull() | F.col("Total_Bill_Value").isNull()
+        earlier = None
+        if epoch_id:
+            log = spark.read.parquet(noted).where(F.col("epoch") < epoch_id)
+            earlier = log.groupBy(*C.TXN_COLUMNS).agg(F.max_by(F.struct("_before", "_nans_before"), "epoch").alias("_v"))
+            earlier = earlier.select(*C.TXN_COLUMNS, "_v.*")
+        groups = materialize(new_copies(counts, earlier), "new-copies")
+        lines = S.silver_transactions_from(groups, outlets)
+        rejects = S.transaction_rejects_from(groups, outlets, lines, season)
+        repeated = counts.where((F.col(S.COPIES) > 1) | missing)
+        repeated = repeated.select(*C.TXN_COLUMNS, F.col(S.COPIES).alias("_before"), F.col(S.NANS).alias("_nans_before"))
+        for table, path in ((repeated, noted), (rejects, paths.sink("quarantine")), (lines, paths.sink("clean_lines"))):
+            table.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
-def start_copy_counts(raw: DataFrame, paths: StreamPaths, trigger: dict | None = None):
-    counts = raw.select(*C.TXN_COLUMNS).groupBy(*C.TXN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    w = counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(paths.sink("copy_counts")))
-    w = w.option("checkpointLocation", paths.checkpoint("copy_counts"))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return write
 
 
 def latest_per_key(log: DataFrame, keys, value_cols) -> DataFrame:
@@ -107,47 +156,22 @@ def latest_per_key(log: DataFrame, keys, value_cols) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def null_safe_latest(log: DataFrame, keys, value_cols) -> DataFrame:
-    # Grouping treats NULL keys as equal, as the streaming aggregation did.
-    return latest_per_key(log, keys, value_cols)
+def stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The quarantine of all lines that have arrived: one row per copy and failed rule, orphans included."""
+    return spark.read.parquet(paths.sink("quarantine")).drop("epoch")
 
 
-def stream_quarantine(
-    spark: SparkSession, paths: StreamPaths, outlets: DataFrame, season: DataFrame | None = None
+def run_clean_transactions(
+    spark: SparkSession, source: str, outlets: DataFrame, season: DataFrame, paths: StreamPaths
 ) -> DataFrame:
-    """Current transactions quarantine of the stream: rule rows, copy rows and orphans.
+    """Process every line that has arrived under ``source``; the clean lines so far.
 
-    With the clean ``season`` table, kept lines whose distributor has no
-    seasonality are flagged too.
+    The quarantine grows with them, as ``stream_quarantine`` returns it.
     """
-    rules = spark.read.parquet(paths.sink("rule_rejects"))
-    copies = null_safe_latest(spark.read.parquet(paths.sink("copy_counts")), C.TXN_COLUMNS, ["_copies"])
-    extra = repeat_rows(copies.filter(F.col("_copies") > 1), "_copies", first=2)
-    copy_rows = with_reason(extra, C.TXN_COLUMNS, C.R_COPY, C.DS_TRANSACTIONS)
-    passing = clean_part(tag_violations(copies.select(*C.TXN_COLUMNS), txn_row_rules()))
-    orphans = with_reason(
-        passing.join(outlets.select("Outlet_ID"), "Outlet_ID", "left_anti"),
-        C.TXN_COLUMNS,
-        C.R_ORPHAN_OUTLET,
-        C.DS_TRANSACTIONS,
-    )
-    out = rules.unionByName(copy_rows).unionByName(orphans)
-    if season is not None:
-        kept = passing.join(outlets.select("Outlet_ID"), "Outlet_ID", "left_semi")
-        labelled = season.select("Distributor_ID").distinct()
-        flagged = with_reason(
-            kept.join(labelled, "Distributor_ID", "left_anti"), C.TXN_COLUMNS, C.R_ORPHAN_DIST, C.DS_TRANSACTIONS
-        )
-        out = out.unionByName(flagged)
-    return out
-
-
-def run_clean_transactions(spark: SparkSession, source: str, outlets: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Process every line that has arrived under ``source`` and return the clean lines so far."""
-    raw = read_line_stream(spark, source)
-    for q in (start_clean_lines(raw, outlets, paths), start_rule_rejects(raw, paths), start_copy_counts(raw, paths)):
-        _run(q)
-    return spark.read.parquet(paths.sink("clean_lines"))
+    w = arrived_copies(read_line_stream(spark, source)).writeStream.outputMode("update")
+    w = w.foreachBatch(_line_writer(spark, paths, outlets, season))
+    _run(w.option("checkpointLocation", paths.checkpoint("lines")).trigger(availableNow=True).start())
+    return spark.read.parquet(paths.sink("clean_lines")).drop("epoch")
 
 
 def run_outlet_month_volume(spark: SparkSession, source: str, outlets: DataFrame, paths: StreamPaths) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import config as C
 from shelfcast.plans.layers import SilverLayer
-from shelfcast.sources.tables import RawInputs
+from shelfcast.sources.tables import RAW_SCHEMAS, RawInputs
 from shelfcast.streaming import lines as ST
 
 from .compare import assert_same_rows
@@ -36,18 +36,18 @@ def test_stream_restart_matches_batch(spark, tiny_root, scratch_dir):
 
     # First half arrives; the query stops.
     _land(first, os.path.join(landing, "part-0001.parquet"))
-    ST.run_clean_transactions(spark, landing, outlets, paths)
+    ST.run_clean_transactions(spark, landing, outlets, silver.season, paths)
     ST.run_outlet_month_volume(spark, landing, outlets, paths)
     ST.run_high_frequency_alerts(spark, landing, paths)
     # The rest arrives, including late lines for old months and copies of earlier lines;
     # the queries restart from their checkpoints.
     _land(second, os.path.join(landing, "part-0002.parquet"))
     _land(first.slice(0, 50), os.path.join(landing, "part-0003.parquet"))
-    clean = ST.run_clean_transactions(spark, landing, outlets, paths)
+    clean = ST.run_clean_transactions(spark, landing, outlets, silver.season, paths)
     volume = ST.run_outlet_month_volume(spark, landing, outlets, paths)
     alerts = ST.run_high_frequency_alerts(spark, landing, paths)
     # A rerun with nothing new changes nothing.
-    again = ST.run_clean_transactions(spark, landing, outlets, paths)
+    again = ST.run_clean_transactions(spark, landing, outlets, silver.season, paths)
     assert again.count() == clean.count()
 
     # Batch over the same lines (both files plus the repeated 50).
@@ -66,9 +66,49 @@ def test_stream_restart_matches_batch(spark, tiny_root, scratch_dir):
     exp_alerts = S.high_frequency_review(batch_raw)
     assert_same_rows(alerts.collect(), alerts.columns, _frame(exp_alerts))
 
-    rejects = ST.stream_quarantine(spark, paths, outlets)
+    rejects = ST.stream_quarantine(spark, paths)
     exp_rejects = S.transaction_rejects_from(groups, outlets, expected_lines, silver.season)
-    without_flags = exp_rejects.filter(F.col(C.REASON_COL) != C.R_ORPHAN_DIST)
-    assert_same_rows(rejects.collect(), rejects.columns, _frame(without_flags))
-    full = ST.stream_quarantine(spark, paths, outlets, silver.season)
-    assert_same_rows(full.collect(), full.columns, _frame(exp_rejects))
+    assert_same_rows(rejects.collect(), rejects.columns, _frame(exp_rejects))
+
+
+def test_copies_and_orphans_are_quarantined_when_they_arrive(spark, scratch_dir):
+    """Made-up lines: copies that differ in NaN and NULL, within one delivery and across several."""
+    nan = float("nan")
+    good = ("OUT_00001", 2024, 1, "DIST_W_01", "SKU_01", 5.0, 50.0)
+    orphan = ("OUT_00009", *good[1:])
+    no_volume, nan_volume, both = (*good[:5], None, 50.0), (*good[:5], nan, 50.0), (*good[:5], nan, nan)
+    deliveries = [
+        [good, good, no_volume, both],
+        [nan_volume, orphan],
+        [good, orphan, no_volume, nan_volume, both, (*good[:5], None, None)],
+    ]
+    outlets = spark.createDataFrame([("OUT_00001",)], "Outlet_ID string")
+    season = spark.createDataFrame([("DIST_C_01",)], "Distributor_ID string")
+    landing, paths = os.path.join(scratch_dir, "landing"), ST.StreamPaths(os.path.join(scratch_dir, "stream"))
+    found = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, RAW_SCHEMAS["txn_history"]).coalesce(1).write.mode("append").parquet(landing)
+        clean = ST.run_clean_transactions(spark, landing, outlets, season, paths)
+        assert [tuple(r) for r in clean.collect()] == [good]
+        found.append(ST.stream_quarantine(spark, paths).groupBy(C.REASON_COL).count().collect())
+    by_reason = [{r[0]: r[1] for r in rows} for rows in found]
+    assert by_reason[0] == {C.R_COPY: 1, C.R_NULL: 2, C.R_ORPHAN_DIST: 1}
+    assert by_reason[1] == {C.R_COPY: 2, C.R_NULL: 3, C.R_ORPHAN_DIST: 1, C.R_ORPHAN_OUTLET: 1}
+    assert by_reason[2] == {C.R_COPY: 8, C.R_NULL: 7, C.R_ORPHAN_DIST: 1, C.R_ORPHAN_OUTLET: 1}
+    nulls = ST.stream_quarantine(spark, paths).where(F.col(C.REASON_COL) == C.R_NULL)
+    assert nulls.where(F.isnan("Volume_Liters")).count() == 4
+    assert nulls.where(F.isnan("Total_Bill_Value")).count() == 2
+
+
+def test_replaced_file_is_read_again(spark, scratch_dir):
+    """Made-up files: another one is no reason to start again, a replaced one is."""
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    os.makedirs(landing)
+    spark.range(3).toPandas().to_parquet(os.path.join(landing, "a.parquet"))
+    first = ST.current_paths(spark, root, landing)
+    spark.range(3).toPandas().to_parquet(os.path.join(landing, "b.parquet"))
+    assert ST.current_paths(spark, root, landing) == first
+    spark.range(900).toPandas().to_parquet(os.path.join(landing, "a.parquet"))
+    second = ST.current_paths(spark, root, landing)
+    assert second != first
+    assert ST.current_paths(spark, root, landing) == second
