@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..config import DEFAULT_SCORE, EPS, ScoreConfig
 from ..functions.cleaning import map_lookup, year_weight
+from ..sources.sinks import materialize
 from .quality import null_safe_join
 from .quantiles import approx_quantiles, exact_quantiles
 
@@ -261,11 +262,10 @@ def peer_gap(rows: DataFrame, value: str = "sku06_mean_vol", out: str = "sku06_p
     """``value`` minus its peer-group median; a NULL gap takes the group's smallest gap.
 
     Group medians and minima form a table with one row per peer group, joined
-    back with NULL-equal keys (a broadcast when AQE sees it is small).
+    back with NULL-equal keys (a broadcast when AQE sees it is small). ``rows``
+    are read twice, so write them first if they are expensive.
     """
-    med = exact_quantiles(rows, PEER_KEYS, value, {"_med": 0.5})
-    mins = rows.groupBy(*PEER_KEYS).agg(F.min(value).alias("_min"))
-    groups = null_safe_join(med, mins, PEER_KEYS, "inner")
+    groups = exact_quantiles(rows, PEER_KEYS, value, {"_med": 0.5, "_min": 0.0})
     joined = null_safe_join(rows, groups, PEER_KEYS, "left")
     gap = F.coalesce(F.col(value) - F.col("_med"), F.col("_min") - F.col("_med"))
     return joined.withColumn(out, gap).drop("_med", "_min")
@@ -321,4 +321,4 @@ def gold_features(
         }
     )
     ctx = outlet_context(agg, silver_outlets_df, silver_coords, latest_january_seasonality(silver_season, cfg.target_month), cfg)
-    return peer_gap(ctx).select(*GOLD_COLUMNS, *(["n_year_months"] if cfg.blend_year_months else []))
+    return peer_gap(materialize(ctx, "outlet-context")).select(*GOLD_COLUMNS, *(["n_year_months"] if cfg.blend_year_months else []))

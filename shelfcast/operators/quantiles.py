@@ -74,6 +74,27 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     return quantiles_of_counts(count_values(df, keys, value), keys, value, probs)
 
 
+def exact_quantiles_of_columns(
+    df: DataFrame, keys: Sequence[str], wanted: Mapping[str, Mapping[str, float]]
+) -> DataFrame:
+    """Quantiles of several columns in one pass: ``wanted`` gives the result's names and shares for each column.
+
+    The columns become rows of (keys, column, value), which are counted and
+    ranked together. A column without values in a group has NULL quantiles; a
+    group without any values is missing.
+    """
+    pairs = [F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in wanted]
+    rows = df.select(*keys, F.inline(F.array(*pairs)))
+    shares = {p: f"_p{i}" for i, p in enumerate(sorted({p for probs in wanted.values() for p in probs.values()}))}
+    found = exact_quantiles(rows, [*keys, "_column"], "_value", {name: p for p, name in shares.items()})
+    own = [
+        F.max(F.when(F.col("_column") == c, F.col(shares[p]))).alias(name)
+        for c, probs in wanted.items()
+        for name, p in probs.items()
+    ]
+    return found.groupBy(*keys).agg(*own)
+
+
 def quantiles_of_counts(
     counts: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], mantissa_bits: int = 10
 ) -> DataFrame:

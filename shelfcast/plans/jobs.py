@@ -8,6 +8,8 @@ Analytical jobs are lazy plans over the raw inputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from ..operators import profiling as P
 from ..operators import quality as Q
 from ..operators import scoring as SC
 from ..operators import silver as S
-from ..operators.quantiles import approx_quantiles, exact_quantiles
+from ..operators.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_of_columns
 from ..session import default_lake_root
-from ..sources.sinks import read_exported_csv, read_layer
+from ..sources.sinks import export_csv, layer_path, read_exported_csv, read_layer, temporary_tables
 from ..sources.tables import RawInputs
 from . import pipeline as PL
 from .layers import GoldLayer, SilverLayer
@@ -32,7 +34,7 @@ def _silver(spark: SparkSession, root: str, materialize: bool = False) -> Silver
 
 
 def _gold(spark: SparkSession, root: str) -> GoldLayer:
-    return GoldLayer(_silver(spark, root, materialize=True))
+    return GoldLayer(_silver(spark, root))
 
 
 def _lake(spark: SparkSession, root: str) -> PL.Lake:
@@ -50,15 +52,17 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 def silver_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Clean order lines, written with their quarantine and the review list."""
     lake = _lake(spark, root)
-    PL.write_transactions_stage(_silver(spark, root), lake)
+    with temporary_tables(spark):
+        PL.write_transactions_stage(_silver(spark, root, materialize=True), lake)
     return read_layer(spark, lake.root, "silver", "txn_history")
 
 
 def transaction_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Order-line quarantine: one row per raw line and failed rule, orphans included."""
     lake = _lake(spark, root)
-    silver = _silver(spark, root, materialize=True)
-    PL.write_layer(silver.txn_rejects, lake.root, "rejected", C.DS_TRANSACTIONS)
+    with temporary_tables(spark):
+        silver = _silver(spark, root, materialize=True)
+        PL.write_layer(silver.txn_rejects, lake.root, "rejected", C.DS_TRANSACTIONS)
     return read_layer(spark, lake.root, "rejected", C.DS_TRANSACTIONS)
 
 
@@ -192,6 +196,26 @@ def orphan_outlet_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def missing_parents(spark: SparkSession, root: str) -> DataFrame:
+    """For each raw table and key the rows and values that the table they refer to doesn't have."""
+    raw = RawInputs(spark, root)
+    references = (
+        ("txn_history", "Outlet_ID", "outlet_master"),
+        ("txn_history", "Distributor_ID", "dist_seasonality"),
+        ("outlet_coords", "Outlet_ID", "outlet_master"),
+        ("submission_template", "Outlet_ID", "outlet_master"),
+    )
+    parts = []
+    for child, key, parent in references:
+        # Counted first: a key with very many rows is one row in the join.
+        counts = raw.table(child).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        missing = Q.check_referential_integrity(counts, key, raw.table(parent), key)
+        names = (F.lit(text).alias(name) for text, name in ((child, "child"), (key, "key"), (parent, "parent")))
+        total = missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_values"))
+        parts.append(total.select(*names, "n_rows", "n_values"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def outlet_type_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Raw spellings of type and size among kept master rows, their cleaned value and count."""
     kept = S.kept_outlet_rows(_silver(spark, root).raw.outlets)
@@ -307,16 +331,12 @@ def potential_predictions(spark: SparkSession, root: str) -> DataFrame:
     return PL.run_pipeline(spark, root, default_lake_root(spark, root))
 
 
-def _predictions(spark: SparkSession, root: str) -> DataFrame:
-    return D.predictions(_gold(spark, root).scores)
-
-
 def template_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions for the outlets the template requests, in its order, as one CSV."""
     lake = _lake(spark, root)
-    preds = _predictions(spark, root)
+    preds = D.best_per_outlet(_gold(spark, root).scores)
     out = D.filter_to_template(preds, RawInputs(spark, root).template)
-    path = PL.export_csv(out, lake.path("delivery", "template_predictions"), single_file=True, order_by=("row_id",))
+    path = export_csv(out, layer_path(lake.root, "delivery", "template_predictions"), single_file=True, order_by=("row_id",))
     return read_exported_csv(spark, path, PL.PREDICTION_SCHEMA)
 
 
@@ -335,15 +355,20 @@ def approx_peer_medians(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _peer_medians(spark: SparkSession, root: str, exact: bool) -> DataFrame:
-    quant = exact_quantiles if exact else approx_quantiles
     scores = _gold(spark, root).scores
     keys = FE.PEER_KEYS
     n = scores.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    before = quant(scores, keys, "potential_before_peer", {"median_before": 0.5})
-    after = quant(scores, keys, "Maximum_Monthly_Liters", {"median_after": 0.5})
-    sku = quant(scores, keys, "sku06_mean_vol", {"median_sku06_mean_vol": 0.5})
+    names = {
+        "potential_before_peer": "median_before",
+        "Maximum_Monthly_Liters": "median_after",
+        "sku06_mean_vol": "median_sku06_mean_vol",
+    }
+    if exact:
+        parts = [exact_quantiles_of_columns(scores, keys, {c: {name: 0.5} for c, name in names.items()})]
+    else:
+        parts = [approx_quantiles(scores, keys, c, {name: 0.5}) for c, name in names.items()]
     out = n
-    for part in (before, after, sku):
+    for part in parts:
         out = Q.null_safe_join(out, part, keys, "left")
     return out.select(*keys, "n_rows", "median_before", "median_after", "median_sku06_mean_vol")
 
@@ -389,7 +414,7 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     Quarantined lines are raw lines minus the lines passing all eight row
     rules, so clean + quarantined + orphan lines equals the raw line count.
     """
-    g = _gold(spark, root)
+    g = GoldLayer(_silver(spark, root, materialize=True))
     s = g.silver
     preds = D.best_per_outlet(g.scores)
     one = preds.agg(F.count(F.lit(1)).alias("n_outlets"), F.max("Maximum_Monthly_Liters").alias("max_potential"))
@@ -548,7 +573,7 @@ def poi_outlet_counts(spark: SparkSession, root: str) -> DataFrame:
 
     lake = _lake(spark, root)
     counts = _poi_counts_for(spark, root, _silver(spark, root).coords)
-    path = PL.export_csv(counts, lake.path("delivery", "poi_features"))
+    path = export_csv(counts, layer_path(lake.root, "delivery", "poi_features"))
     schema = "Outlet_ID string, Latitude double, Longitude double, " + ", ".join(f"{c} bigint" for c in POI_COLUMNS)
     return read_exported_csv(spark, path, schema)
 

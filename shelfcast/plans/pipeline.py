@@ -1,7 +1,7 @@
 """The batch pipeline: raw inputs -> Bronze -> Silver (+ quarantine) -> Gold -> predictions.
 
-Every stage overwrites its outputs, so a rerun after a stop replaces them
-and never doubles quarantine rows. Later stages read earlier layers back
+Every stage replaces its outputs, so a rerun after a stop never doubles
+quarantine rows, while tables returned earlier stay readable. Later stages read earlier layers back
 from the lake, which cuts lineage at each layer boundary.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,8 @@ from .. import config as C
 from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import delivery as D
 from ..operators import silver as S
-from ..sources.sinks import export_csv, layer_path, read_exported_csv, write_layer
+from ..sources.published import current
+from ..sources.sinks import export_csv, layer_path, read_exported_csv, read_layer, temporary_tables, write_layer
 from ..sources.tables import RAW_SCHEMAS, RawInputs, read_csv_table, read_raw
 from .layers import GoldLayer, SilverLayer
 
@@ -43,19 +43,27 @@ REVIEW_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class Lake:
-    """Locations of every table a run writes."""
+    """Every table that runs write below one root."""
 
     root: str
 
     def path(self, layer: str, name: str) -> str:
-        return layer_path(self.root, layer, name)
-
-    @property
-    def bronze_root(self) -> str:
-        return f"{self.root.rstrip('/')}/bronze"
+        """Folder of a table as the last run wrote it."""
+        return current(SparkSession.active(), layer_path(self.root, layer, name))
 
     def bronze(self, name: str) -> str:
-        return f"{self.bronze_root}/{name}.parquet"
+        return self.path("bronze", name)
+
+
+class BronzeInputs(RawInputs):
+    """The raw inputs as a lake has copied them."""
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake.root)
+        self.lake = lake
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.lake.bronze(name))
 
 
 def bronze_ingest(spark: SparkSession, raw_root: str, lake: Lake, fmt: str = "parquet", tables=C.RAW_TABLES) -> DataFrame:
@@ -71,8 +79,8 @@ def copy_to_bronze(spark: SparkSession, inputs: Mapping[str, DataFrame], lake: L
     """Write each input to Bronze; one row per input with its rows and columns."""
     parts = []
     for name, df in inputs.items():
-        df.write.mode("overwrite").parquet(lake.bronze(name))
-        back = spark.read.schema(RAW_SCHEMAS[name]).parquet(lake.bronze(name))
+        write_layer(df, lake.root, "bronze", name)
+        back = BronzeInputs(spark, lake).table(name)
         parts.append(
             back.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("source"), "n_rows", F.lit(len(df.columns)).alias("n_columns")
@@ -104,7 +112,7 @@ def write_holidays_stage(silver: SilverLayer, lake: Lake) -> None:
 
 
 def write_review_list(silver: SilverLayer, lake: Lake) -> str:
-    return export_csv(silver.high_frequency, lake.path("reports", "high_frequency_review"))
+    return export_csv(silver.high_frequency, layer_path(lake.root, "reports", "high_frequency_review"))
 
 
 def read_review_list(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -114,28 +122,24 @@ def read_review_list(spark: SparkSession, lake: Lake) -> DataFrame:
 def write_transactions_stage(silver: SilverLayer, lake: Lake) -> None:
     """Silver lines, the transactions quarantine and the review list.
 
-    The distinct-line table feeds both the clean and the quarantine outputs,
-    so it is kept (memory, then disk) for the length of the stage.
+    The distinct-line table feeds both the clean and the quarantine outputs, so
+    ``silver`` should write it when first used (``materialize``).
     """
-    groups = silver.txn_groups.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_layer(silver.lines, lake.root, "silver", "txn_history")
-        write_layer(silver.txn_rejects, lake.root, "rejected", C.DS_TRANSACTIONS)
-        write_review_list(silver, lake)
-    finally:
-        groups.unpersist()
+    write_layer(silver.lines, lake.root, "silver", "txn_history")
+    write_layer(silver.txn_rejects, lake.root, "rejected", C.DS_TRANSACTIONS)
+    write_review_list(silver, lake)
 
 
 class LakeSilver(SilverLayer):
     """Silver layer read back from a lake; raw inputs come from Bronze."""
 
     def __init__(self, spark: SparkSession, lake: Lake):
-        super().__init__(RawInputs(spark, lake.bronze_root))
+        super().__init__(BronzeInputs(spark, lake))
         self.spark = spark
         self.lake = lake
 
     def _read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.lake.path(layer, name))
+        return read_layer(self.spark, self.lake.root, layer, name)
 
     @property
     def outlets(self) -> DataFrame:
@@ -164,14 +168,14 @@ class LakeSilver(SilverLayer):
 
 def run_silver(spark: SparkSession, lake: Lake) -> LakeSilver:
     """Build every Silver table and quarantine from Bronze and write them."""
-    staged = SilverLayer(RawInputs(spark, lake.bronze_root))
+    staged = SilverLayer(BronzeInputs(spark, lake))
     write_outlets_stage(staged, lake)
     write_coordinates_stage(staged, lake)
     write_seasonality_stage(staged, lake)
     write_holidays_stage(staged, lake)
     back = LakeSilver(spark, lake)
     # Order lines are checked against the clean master and seasonality as written.
-    txn_stage = SilverLayer(back.raw)
+    txn_stage = SilverLayer(back.raw, materialize=True)
     txn_stage.__dict__["outlets"] = back.outlets
     txn_stage.__dict__["season"] = back.season
     write_transactions_stage(txn_stage, lake)
@@ -223,15 +227,18 @@ def run_from_csv_files(
 
 def _scores_from_bronze(spark: SparkSession, lake: Lake, cfg: ScoreConfig) -> DataFrame:
     """Build and write Silver, the quarantines, Gold and the scores; the scores as written."""
-    silver = run_silver(spark, lake)
-    gold_layer = GoldLayer(silver, cfg, materialize=False)
-    write_layer(gold_layer.gold, lake.root, "gold", "outlet_features")
-    gold = spark.read.parquet(lake.path("gold", "outlet_features"))
-    write_layer(gold_layer.scores_from(gold), lake.root, "gold", "outlet_scores")
-    return spark.read.parquet(lake.path("gold", "outlet_scores"))
+    with temporary_tables(spark):
+        silver = run_silver(spark, lake)
+        gold_layer = GoldLayer(silver, cfg, materialize=False)
+        write_layer(gold_layer.gold, lake.root, "gold", "outlet_features")
+        gold = read_layer(spark, lake.root, "gold", "outlet_features")
+        write_layer(gold_layer.scores_from(gold), lake.root, "gold", "outlet_scores")
+    return read_layer(spark, lake.root, "gold", "outlet_scores")
 
 
 def _deliver(spark: SparkSession, preds: DataFrame, lake: Lake) -> DataFrame:
     """Write numbered predictions as one headered CSV file; the file read back."""
-    path = export_csv(preds, lake.path("delivery", "predictions"), single_file=True, order_by=("row_id",))
+    where = layer_path(lake.root, "delivery", "predictions")
+    with temporary_tables(spark):
+        path = export_csv(preds, where, single_file=True, order_by=("row_id",))
     return read_exported_csv(spark, path, PREDICTION_SCHEMA)

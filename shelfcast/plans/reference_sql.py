@@ -671,3 +671,15 @@ SELECT a.Outlet_ID, a.Year, a.Month, a.Volume_Liters, b.Volume_Liters AS prev_ye
 FROM om a LEFT JOIN om b ON a.Outlet_ID = b.Outlet_ID AND a.Month = b.Month AND a.Year = b.Year + 1
 """
 )
+REFERENCE_SQL["missing_parents"] = " UNION ALL ".join(
+    f"""
+SELECT '{child}' AS child, '{key}' AS key, '{parent}' AS parent, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT {key}) + max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_values
+FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} IS NOT DISTINCT FROM c.{key})"""
+    for child, key, parent in (
+        ("txn_history", "Outlet_ID", "outlet_master"),
+        ("txn_history", "Distributor_ID", "dist_seasonality"),
+        ("outlet_coords", "Outlet_ID", "outlet_master"),
+        ("submission_template", "Outlet_ID", "outlet_master"),
+    )
+)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,7 +35,7 @@ def default_lake_root(spark: SparkSession, raw_root: str) -> str:
     It lies in the shared checkpoint folder and depends only on the input
     location, so a rerun over the same inputs replaces the same outputs.
     """
-    key = hashlib.sha1(os.path.abspath(raw_root).encode()).hexdigest()[:16]
+    key = hashlib.sha1(raw_root.rstrip("/").encode()).hexdigest()[:16]
     base = checkpoint_dir(spark).rstrip("/")
     # The context adds a per-application subfolder; the lake sits beside it.
     parent = base.rsplit("/", 1)[0] if "/" in base else base

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..operators import silver as S
 from ..operators.quality import clean_part, null_safe_join, tag_violations
-from ..sources.sinks import materialize
+from ..sources.sinks import materialize, temporary_tables
 from ..sources.tables import RAW_SCHEMAS
 
 
@@ -130,6 +130,10 @@ def _line_writer(spark: SparkSession, paths: StreamPaths, outlets: DataFrame, se
     noted = paths.sink("repeated_lines")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
+        with temporary_tables(spark):
+            write_lines(batch, epoch_id)
+
+    def write_lines(batch: DataFrame, epoch_id: int) -> None:
         counts = materialize(batch, "arrived-lines")
         missing = F.col("Volume_Liters").isNull() | F.col("Total_Bill_Value").isNull()
         earlier = None

@@ -1,6 +1,7 @@
 """Hand-sized cases for the cleaning, rule, feature, scoring and delivery operators."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -220,7 +221,7 @@ def test_date_times_without_seconds_or_with_fractions(spark):
 def test_exported_csv_keeps_spaces_and_empty_text(spark, scratch_dir):
     from shelfcast.sources.sinks import export_csv, read_exported_csv
 
-    values = [" OUT_00001", "OUT_00001 ", "OUT_00001", "", None, "a,b", '"q"']
+    values = [" OUT_00001", "OUT_00001 ", "OUT_00001", "", None, "a,b", '"q"', "a\nb", "a\r\nb", "OUT_00001\n", "\\", 'x\\"y']
     table = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, Outlet_ID string")
     path = export_csv(table, f"{scratch_dir}/out", single_file=True)
     assert [r.Outlet_ID for r in read_exported_csv(spark, path, table.schema).orderBy("id").collect()] == values
@@ -232,3 +233,35 @@ def test_template_with_named_and_unnamed_column(spark, scratch_dir):
     spark.createDataFrame([("x", "OUT_2"), ("y", "OUT_1")], "note string, `The Outlet` string").coalesce(1).write.option("header", True).csv(f"{scratch_dir}/t")
     assert [tuple(r) for r in read_template(spark, f"{scratch_dir}/t").select("row_id", "Outlet_ID").orderBy("row_id").collect()] == [(1, "OUT_2"), (2, "OUT_1")]
     assert {r.Outlet_ID for r in read_template(spark, f"{scratch_dir}/t", "note").collect()} == {"x", "y"}
+
+
+def test_copies_with_nan_and_null_are_equal(spark):
+    """Made-up lines: one has NaN where the other has NULL."""
+    good = ("OUT_00001", 2024, 1, "DIST_W_01", "SKU_01", 5.0, 50.0)
+    rows = [good, (*good[:5], None, 50.0), (*good[:5], float("nan"), 50.0)]
+    groups = S.txn_line_groups(spark.createDataFrame(rows, TXN_SCHEMA))
+    found = S.row_rule_rejects(groups)
+    counts = {r[0]: r[1] for r in found.groupBy(C.REASON_COL).count().collect()}
+    assert counts == {C.R_NULL: 2, C.R_COPY: 1}
+    assert found.where(F.isnan("Volume_Liters") & (F.col(C.REASON_COL) == C.R_NULL)).count() == 1
+
+
+def test_returned_table_survives_later_runs(spark, scratch_dir):
+    from shelfcast.sources.sinks import materialize, read_layer, temporary_tables, write_layer
+
+    with temporary_tables(spark):
+        write_layer(materialize(spark.range(3)), scratch_dir, "silver", "numbers")
+    first = read_layer(spark, scratch_dir, "silver", "numbers")
+    write_layer(spark.range(5), scratch_dir, "silver", "numbers")
+    assert first.count() == 3
+    assert read_layer(spark, scratch_dir, "silver", "numbers").count() == 5
+
+
+def test_temporary_tables_are_deleted(spark):
+    from shelfcast.sources.sinks import materialize, temporary_tables
+
+    kept = materialize(spark.range(2))
+    with temporary_tables(spark):
+        (path,) = {f.rsplit("/", 1)[0] for f in materialize(spark.range(3)).inputFiles()}
+    assert not os.path.exists(path.removeprefix("file://"))
+    assert kept.count() == 2

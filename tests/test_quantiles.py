@@ -51,3 +51,13 @@ def test_approx_quantiles_stay_within_rank_error(sample):
         n = len(vs)
         ranks = [i + 1 for i, x in enumerate(vs) if x == got[g]]
         assert ranks and min(abs(r - (0.5 * (n - 1) + 1)) for r in ranks) <= 0.01 * n + 1
+
+
+def test_several_columns_in_one_pass(spark):
+    from shelfcast.operators.quantiles import exact_quantiles_of_columns
+
+    nan = float("nan")
+    rows = [("a", 1.0, 5), ("a", 2.0, None), ("a", nan, 7), (None, None, 3), ("b", None, None)]
+    df = spark.createDataFrame(rows, "g string, x double, y int")
+    found = exact_quantiles_of_columns(df, ["g"], {"x": {"x_low": 0.0, "x_mid": 0.5}, "y": {"y_mid": 0.5}})
+    assert {tuple(r) for r in found.collect()} == {("a", 1.0, 1.5, 6.0), (None, None, None, 3.0)}
