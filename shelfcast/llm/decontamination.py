@@ -2,7 +2,8 @@
 
 Texts are compared as lower-case letters and digits, with one space for any
 run of other characters. An item of ``m`` characters occurs in a document if
-some region of it is within ``k = floor(ERROR_RATE * m)`` edits.
+some region of it is within ``k = floor(ERROR_RATE * m)`` edits. Items under
+``MIN_CHARS`` characters must occur exactly, as whole words.
 
 By the q-gram lemma such a region shares at least ``m - Q + 1 - k * Q``
 q-grams with the item, all on diagonals (position in the document less
@@ -21,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,11 +30,12 @@ from pyspark.sql import functions as F
 
 Q = 8
 ERROR_RATE = 0.08
-MIN_CHARS = 32  # shorter items are no evidence of a leak
+MIN_CHARS = 32
+TELLING_CHARS = 16  # shorter items occur by chance
 INDEX_CHARS = 1 << 24
 BLOCK_CHARS = 1 << 20
 _FILTER_BITS = 22
-_GAP = 1 << 20  # more than the longest item that is indexed in one piece
+_GAP = 1 << 32  # more than the longest item
 MATCH = "array<struct<item_id:bigint,start:bigint,end:bigint,edits:int>>"
 
 
@@ -56,6 +59,11 @@ def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return chars[keep], keep
 
 
+def _as_words(chars: np.ndarray) -> str:
+    """Compared characters as text with one space around every word."""
+    return " " + np.where(chars == 0, np.uint32(32), chars).tobytes().decode("utf-32-le", "surrogatepass") + " "
+
+
 def _qgrams(chars: np.ndarray) -> np.ndarray:
     """A hash of the Q characters from each position on."""
     values, span = chars.astype(np.uint64), 1
@@ -79,11 +87,21 @@ class QgramIndex:
     first: np.ndarray
     item: np.ndarray
     position: np.ndarray
+    short: ahocorasick.Automaton | None
 
     @staticmethod
     def build(rows: list[tuple]) -> QgramIndex:
         found = [(item_id, normalised(text)[0]) for item_id, text in rows]
         found = [(i, chars[:-1] if len(chars) and not chars[-1] else chars) for i, chars in found]
+        short: dict[str, list] = {}
+        for item_id, chars in found:
+            if 0 < len(chars) < MIN_CHARS:
+                short.setdefault(_as_words(chars), []).append(item_id)
+        automaton = ahocorasick.Automaton() if short else None
+        for words, ids in short.items():
+            automaton.add_word(words, (len(words) - 2, ids))
+        if short:
+            automaton.make_automaton()
         found = [(i, chars) for i, chars in found if len(chars) >= MIN_CHARS]
         lengths = np.array([len(chars) for _, chars in found], dtype=np.int64)
         edits = np.floor(ERROR_RATE * lengths).astype(np.int64)
@@ -105,6 +123,7 @@ class QgramIndex:
             first=np.append(first, len(hashes)),
             item=np.repeat(np.arange(len(grams)), counts)[order],
             position=np.concatenate([np.arange(c) for c in counts])[order],
+            short=automaton,
         )
 
     def candidates(self, chars: np.ndarray) -> list[tuple[int, int, int]]:
@@ -146,6 +165,12 @@ class QgramIndex:
             {"item_id": self.ids[i], "start": int(at[a]), "end": int(at[b - 1]) + 1, "edits": e}
             for i, (e, a, b) in best.items()
         ]
+        seen = set()
+        for end, (length, ids) in self.short.iter(_as_words(chars)) if self.short and len(chars) else ():
+            if (first := end - length - 1) >= 0 and ids[0] not in seen:
+                seen.add(ids[0])
+                place = {"start": int(at[first]), "end": int(at[first + length - 1]) + 1, "edits": 0}
+                rows += [{"item_id": i, **place} for i in ids]
         return sorted(rows, key=lambda r: (r["start"], r["item_id"] is None, r["item_id"]))
 
 
@@ -183,8 +208,8 @@ def align(item: np.ndarray, chars: np.ndarray, low: int, high: int, budget: int)
 def benchmark_matches(benchmark: DataFrame, text: Column, item_id: str = "item_id", item_text: str = "text") -> Column:
     """A column with the benchmark items that occur in ``text``: their id, place in the text, and edits.
 
-    Without items, for NULL and for empty texts the array is empty. Items with
-    fewer than ``MIN_CHARS`` compared characters, or NULL, never occur. An item
+    Without items, for NULL and for empty texts the array is empty. Items
+    without a letter or digit, or NULL, never occur. An item
     is listed once for a text, at its best occurrence; repeated items each.
     """
     context = benchmark.sparkSession.sparkContext
@@ -216,5 +241,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The documents in which no benchmark item occurs, unchanged."""
-    return docs.where(F.size(benchmark_matches(benchmark, F.col(text))) == 0)
+    """The documents in which no benchmark item occurs, unchanged.
+
+    Items with fewer than ``TELLING_CHARS`` letters and digits are left aside.
+    """
+    telling = F.length(F.regexp_replace("text", r"[^\p{L}\p{N}]", "")) >= TELLING_CHARS
+    return docs.where(F.size(benchmark_matches(benchmark.where(telling), F.col(text))) == 0)

@@ -48,8 +48,11 @@ def _folded_letters() -> np.ndarray:
     return table
 
 
-def _blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of (row numbers, their first position, letters), each of bounded size.
+def _blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of (row numbers, where each text starts and ends, letters), each of bounded size.
+
+    Behind each text lie a few spaces, so that its last n-grams don't reach into
+    the next text; n-grams that begin there belong to no text.
 
     A text longer than a block comes in several parts, which overlap by the
     longest n-gram less one.
@@ -75,9 +78,9 @@ def _blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
         yield _joined(rows, parts)
 
 
-def _joined(rows: list[int], parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = np.array([len(a) + len(b) for a, b in zip(parts[::2], parts[1::2], strict=True)])
-    return np.array(rows), np.cumsum(lengths) - lengths, np.concatenate(parts)
+def _joined(rows: list[int], parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    bounds = np.cumsum([0, *map(len, parts)])
+    return np.array(rows), bounds[:-1:2], bounds[1::2], np.concatenate(parts)
 
 
 def _buckets(letters: np.ndarray) -> Iterator[np.ndarray]:
@@ -106,9 +109,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: fl
             for language, texts in batch.groupby("lang")["text"]:
                 total = totals.setdefault(language, np.zeros(BUCKETS, dtype=np.int64))
                 seen[language] = seen.get(language, 0) + len(texts)
-                for _, _, letters in _blocks(texts):
+                for _, starts, ends, letters in _blocks(texts):
+                    own = np.repeat(np.arange(2 * len(starts)) % 2 == 0, np.diff(np.c_[starts, ends].ravel(), append=len(letters)))
                     for bucket in _buckets(letters):
-                        total += np.bincount(bucket, minlength=BUCKETS)
+                        total += np.bincount(bucket[own], minlength=BUCKETS)
         for language, total in totals.items():
             used = np.flatnonzero(total)
             yield pd.DataFrame({"lang": language, "bucket": [-1, *used], "n": [seen[language], *total[used]]})
@@ -140,8 +144,15 @@ def expected_fit(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     return mean, np.sqrt((np.exp(log_prob) * (log_prob - mean[:, None]) ** 2).sum(axis=1))
 
 
-def classify(docs: DataFrame, model: LanguageModel, text: str = "text", shortfall: str | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the probability of that language, to every row.
+def classify(
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    shortfall: str | None = None,
+    lang_pred: str = "lang_pred",
+    score: str = "score",
+) -> DataFrame:
+    """Add ``lang_pred`` and ``score``, the probability of that language, to every row, under these names or others.
 
     ``score`` only compares the languages of the model: a text in another one
     can score 1. ``shortfall`` names a column that tells such texts: by how much
@@ -160,11 +171,12 @@ def classify(docs: DataFrame, model: LanguageModel, text: str = "text", shortfal
         model = shared.value
         total = np.zeros((len(model.languages), len(texts)))
         n_grams = np.zeros(len(texts))
-        for rows, starts, letters in _blocks(texts) if model.languages else ():
-            np.add.at(n_grams, rows, len(NGRAMS) * np.diff(starts, append=len(letters)))
+        for rows, starts, ends, letters in _blocks(texts) if model.languages else ():
+            np.add.at(n_grams, rows, len(NGRAMS) * (ends - starts))
+            bounds = np.c_[starts, ends].ravel()
             buckets = list(_buckets(letters))
             for language, weights in enumerate(model.log_prob):
-                sums = sum(np.add.reduceat(weights[b], starts, dtype=np.float64) for b in buckets)
+                sums = sum(np.add.reduceat(weights[b], bounds, dtype=np.float64)[::2] for b in buckets)
                 np.add.at(total[language], rows, sums)
         if not model.languages:
             return pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "shortfall": 0.0}, index=texts.index)
@@ -186,5 +198,5 @@ def classify(docs: DataFrame, model: LanguageModel, text: str = "text", shortfal
         )
 
     found = docs.withColumn("__language", predict(F.col(text)))
-    added = {"lang_pred": "lang_pred", "score": "score"} | ({shortfall: "shortfall"} if shortfall else {})
+    added = {lang_pred: "lang_pred", score: "score"} | ({shortfall: "shortfall"} if shortfall else {})
     return found.withColumns({name: F.col(f"__language.{field}") for name, field in added.items()}).drop("__language")

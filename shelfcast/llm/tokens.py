@@ -58,11 +58,16 @@ class LibraryEncoder:
 
 
 class ByteLevelEncoder:
-    """A byte-level BPE file through tiktoken: the same ids, several times faster."""
+    """A byte-level BPE file through tiktoken: the same ids, several times faster.
 
-    def __init__(self, spec: dict):
+    Its word split fails on some texts, such as very long runs of spaces. The
+    ``tokenizers`` library encodes those.
+    """
+
+    def __init__(self, spec: dict, path: str):
         import tiktoken
 
+        self._path = path
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         to_byte = {char: byte for byte, char in enumerate(_byte_characters())}
         ranks = {
@@ -79,7 +84,10 @@ class ByteLevelEncoder:
             self._n_bytes[rank] = len(token)
 
     def ids(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, allowed_special=self._special, disallowed_special=())
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special=self._special, disallowed_special=())
+        except ValueError:
+            return _library_encoder(self._path).ids(text)
 
     def ids_and_ends(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Token ids and, for each token, the character position where it ends."""
@@ -110,12 +118,17 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+@lru_cache(maxsize=4)
+def _library_encoder(path: str) -> LibraryEncoder:
+    return LibraryEncoder(path)
+
+
 @lru_cache(maxsize=4)
 def load_encoder(path: str) -> LibraryEncoder | ByteLevelEncoder:
     """The encoder of a ``tokenizers`` JSON file; loaded once in each Python process."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    return ByteLevelEncoder(spec) if ByteLevelEncoder.reads(spec) else LibraryEncoder(path)
+    return ByteLevelEncoder(spec, path) if ByteLevelEncoder.reads(spec) else _library_encoder(path)
 
 
 def encode(encoder, text: str | None, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> np.ndarray:

@@ -82,3 +82,12 @@ def test_large_benchmark_in_parts(spark, monkeypatch):
     docs = spark.createDataFrame([(0, " and ".join(t for _, t in items))], "doc_id long, text string")
     found = dc.leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert found.agg(F.sort_array(F.collect_list("item_id"))).first()[0] == list(range(12))
+
+
+def test_short_items_must_occur_exactly(spark):
+    items = spark.createDataFrame([(1, "What is 6 times 7?"), (2, "Paris"), (3, "?!"), (4, "paris!")], "item_id long, text string")
+    docs = ["Quiz: what is 6 TIMES 7", "what is 6 times 77", "comparison", "In Paris, yes. Paris", None, ""]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {tuple(r) for r in dc.leaks(table, items).collect()}
+    assert found == {(0, 1, 6, 23, 0), (3, 2, 3, 8, 0), (3, 4, 3, 8, 0)}
+    assert {r.doc_id for r in dc.without_leaks(table, items.where("item_id > 1")).collect()} == set(range(6))

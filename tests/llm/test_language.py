@@ -49,3 +49,15 @@ def test_empty_training_and_empty_table(spark):
     model = language.train(docs)
     assert language.classify(docs, model).first()["lang_pred"] == "und"
     assert language.classify(docs.limit(0), model).count() == 0
+
+
+def test_neighbours_do_not_matter(spark):
+    rows = [("de", "der mann und ein hund"), ("en", "the mill and an inn in the glen")] * 5
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    scores = set()
+    for neighbour in ("der mann", "the mill", "", None, "xyz"):
+        texts = spark.createDataFrame([(1, "ein", 0.1), (2, neighbour, 0.2)], "id int, text string, score double").coalesce(1)
+        found = language.classify(texts, model, lang_pred="found", score="chance").where("id = 1").first()
+        scores.add((found.found, found.chance))
+        assert found.score == 0.1
+    assert len(scores) == 1

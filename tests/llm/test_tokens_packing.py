@@ -92,3 +92,9 @@ def test_checksum_is_that_of_the_ids(spark, tokenizer):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     row = packing.pack(docs, tokenizer).withColumn("crc", F.crc32("token_ids")).first()
     assert row.crc == zlib.crc32(np.append(library_ids(tokenizer, "some words"), 0).astype("<u4").tobytes())
+
+
+def test_very_long_white_space_is_encoded():
+    path = tokens.default_tokenizer()
+    text = "a" + " " * 2_000_000 + "b c"
+    assert len(tokens.encode(tokens.load_encoder(path), text)) == len(tokens.LibraryEncoder(path).ids(text))
