@@ -18,7 +18,7 @@ from shelfcast.session import checkpoint_dir
 
 MIN_LANGUAGE_SCORE = 0.5
 MAX_LANGUAGE_SHORTFALL = 2.0  # texts of unknown languages lie further below the training texts
-SURROGATE_KEY = "replace with a secret of your own"
+SURROGATE_KEY = "spark.shelfcast.surrogateKey"  # the setting that holds the secret behind surrogates
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.classify(docs.withColumn("__text", F.col("text")), model, text="__text", shortfall="__shortfall")
-    likely = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    found = language.classify(docs, model, shortfall="__shortfall", lang_pred="__lang", score="__score")
+    likely = (F.col("__lang") != language.UNDETERMINED) & (F.col("__score") >= MIN_LANGUAGE_SCORE)
     return found.where(likely & (F.col("__shortfall") <= MAX_LANGUAGE_SHORTFALL)).select(docs.columns)
 
 
@@ -57,8 +57,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by surrogates; ``n_chars`` follows the new text."""
-    replaced = surrogates.with_surrogates(docs, SURROGATE_KEY)
+    """Replace personal data and secrets by surrogates; ``n_chars`` follows the new text.
+
+    Set a secret of your own under ``SURROGATE_KEY``: whoever knows it can test
+    guesses of what was replaced.
+    """
+    replaced = surrogates.with_surrogates(docs, spark.conf.get(SURROGATE_KEY, "replace with a secret of your own"))
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
