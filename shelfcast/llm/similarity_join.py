@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import materialize
 from .components import connected_components
+from .hash_filter import empty_filter, passes, with_hashes
 from .near_duplicates import shingle_sets
 from .text import mixed
 
@@ -123,6 +124,21 @@ def _keyed(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, sum1 long, sum2 long, keys array<long>")
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``docs`` with the given ids (id), written once, and a few others.
+
+    They are picked while the documents are read, so the texts of all others are never shuffled.
+    """
+    known = with_hashes(empty_filter(), ids.select(F.xxhash64("id").alias("hash")))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    @F.arrow_udf("boolean")
+    def asked(hashes: pa.Array) -> pa.Array:
+        return pa.array(passes(shared.value, hashes.to_numpy().view(np.uint64)))
+
+    return materialize(docs.where(asked(F.xxhash64("doc_id"))), "texts")
+
+
 def _distances(pivots: DataFrame, members: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The ``distance`` of each of the ``members`` (region, id) to each of its region's ``pivots`` (region, pivot).
 
@@ -311,12 +327,13 @@ def similar_components(
     shared = entries.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
     members = entries.join(materialize(shared.select("key", "pivot"), "keys"), "key").where("id <> pivot")
     stars = materialize(members.select(F.col("pivot").alias("region"), "id").distinct(), "stars")
-    near = _distances(stars.select("region", F.col("region").alias("pivot")).distinct(), stars, source, n_words, percent)
+    texts = _texts_of(source, stars.select("id").union(stars.select("region")))
+    near = _distances(stars.select("region", F.col("region").alias("pivot")).distinct(), stars, texts, n_words, percent)
     found = connected_components(near.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
 
     pivots = near.select("pivot").distinct().select("pivot", F.col("pivot").alias("id"), F.lit(0.0).alias("distance"))
     regions = _rings(near.select("pivot", "id", "distance").union(pivots), found, classes, 1 - percent / 100)
-    links = _linked_components(_separated(regions, source, n_words, percent), source, n_words, percent)
+    links = _linked_components(_separated(regions, texts, n_words, percent), texts, n_words, percent)
     joined = connected_components(links).select(F.col("id").alias("component"), F.col("component").alias("whole"))
     components = classes.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     components = components.join(joined, "component", "left").select(
