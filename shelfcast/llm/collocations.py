@@ -27,15 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import materialize
+from .hash_filter import empty_filter, passes, with_hashes
 from .phrases import WordReader, Words
 from .text import hashed_words, mixed
 
 LONGEST = 4
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
-FILTER_BITS = 1 << 26
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_LAST_BIT = np.uint64(FILTER_BITS - 1)
 
 
 def _language_hashes(langs: list[str]) -> np.ndarray:
@@ -51,27 +50,9 @@ def _phrase_hashes(words: Words, langs: np.ndarray) -> Iterator[np.ndarray]:
         yield value
 
 
-def _passes(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether both bits that stand for a hash are set."""
-    low, high = hashes & _LAST_BIT, (hashes >> np.uint64(32)) & _LAST_BIT
-    bit = lambda at: known[at >> np.uint64(6)] >> (at & np.uint64(63))
-    return (bit(low) & bit(high) & np.uint64(1)).astype(bool)
-
-
-def _with_hashes(known: np.ndarray, hashes: DataFrame) -> np.ndarray:
-    """The filter with the bits of more ``hashes``. What the driver receives is no larger than the filter."""
-    last = FILTER_BITS - 1
-    at = F.explode(F.array(F.col("hash").bitwiseAND(last), F.shiftright("hash", 32).bitwiseAND(last))).alias("at")
-    slots = hashes.select(at).groupBy(F.shiftright("at", 6).alias("slot"))
-    merged = slots.agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toArrow()
-    known = known.copy()
-    known[merged["slot"].to_numpy()] |= merged["bits"].to_numpy().view(np.uint64)
-    return known
-
-
 def frequent_phrases(texts: DataFrame, min_count: int) -> np.ndarray:
     """The filter of all phrases that occur in ``texts`` (lang, text) at least ``min_count`` times."""
-    known = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
+    known = empty_filter()
     for n in range(1, LONGEST + 1):
         shared = texts.sparkSession.sparkContext.broadcast(known)
 
@@ -85,25 +66,26 @@ def frequent_phrases(texts: DataFrame, min_count: int) -> np.ndarray:
                         continue
                     whole = (words.run[: len(hashes[n - 1])] == words.run[n - 1 :]) & words.fresh[n - 1 :]
                     if n > 1:
-                        frequent = _passes(shared.value, hashes[n - 2])
+                        frequent = passes(shared.value, hashes[n - 2])
                         whole &= frequent[:-1] & frequent[1:]
                     code, found = pd.factorize(hashes[n - 1][whole])
                     columns = [pa.array(found.view(np.int64)), pa.array(np.bincount(code, minlength=len(found)))]
                     yield pa.RecordBatch.from_arrays(columns, names=["hash", "n"])
 
         counted = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-        known = _with_hashes(known, counted.where(F.col("n") >= min_count))
+        known = with_hashes(known, counted.where(F.col("n") >= min_count))
     return known
 
 
-def _block_stripes(words: Words, langs: list[str], hashes: np.ndarray, n: int, known: np.ndarray) -> pa.RecordBatch:
+def _block_stripes(
+    words: Words, single: np.ndarray, names: np.ndarray, langs: list[str], frequent: np.ndarray, n: int
+) -> pa.RecordBatch:
     """The stripes of one block: for each language and prefix of ``n - 1`` words, what follows it and how often.
 
-    Words that aren't frequent share the NULL entry of the empty prefix.
+    ``single`` numbers the words by their ``names``. Words that aren't frequent
+    share the NULL entry of the empty prefix.
     """
-    single, names = pd.factorize(np.array(words.split(), dtype=object))
-    frequent = _passes(known, hashes)
-    at = np.flatnonzero((words.run[: len(hashes)] == words.run[n - 1 :]) & words.fresh[n - 1 :] & (frequent | (n == 1)))
+    at = np.flatnonzero((words.run[: len(frequent)] == words.run[n - 1 :]) & words.fresh[n - 1 :] & (frequent | (n == 1)))
     lang, lang_names = pd.factorize(np.array(langs, dtype=object))
     prefix = lang[words.row[at]].astype(np.int64)
     for k in range(n - 1):
@@ -142,8 +124,9 @@ def stripes(texts: DataFrame, known: np.ndarray) -> DataFrame:
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for words in reader.blocks(batch.column(1).cast(pa.binary()).to_pylist()):
+                single, names = pd.factorize(np.array(words.split(), dtype=object))
                 for n, hashes in enumerate(_phrase_hashes(words, _language_hashes(langs)), 1):
-                    yield _block_stripes(words, langs, hashes, n, shared.value)
+                    yield _block_stripes(words, single, names, langs, passes(shared.value, hashes), n)
 
     built = texts.mapInArrow(build, "lang string, prefix binary, words array<binary>, counts array<long>")
     entries = built.select("lang", "prefix", F.explode(F.arrays_zip("words", "counts")).alias("entry"))

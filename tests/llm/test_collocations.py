@@ -1,9 +1,8 @@
 import collections
 import re
 
-import numpy as np
-
 from shelfcast.llm import collocations, phrases, queries
+from shelfcast.llm.hash_filter import empty_filter
 
 
 def by_hand(docs, min_count, percent=80, first=2000):
@@ -61,7 +60,7 @@ def test_empty_table(spark):
 def test_full_filter_loses_nothing(spark, monkeypatch):
     """A filter that lets everything pass only costs time."""
     docs = [("en", "a b c d e a b c d e. a b c")] * 3
-    everything = np.full(collocations.FILTER_BITS // 64, ~np.uint64(0))
+    everything = ~empty_filter()
     monkeypatch.setattr(collocations, "frequent_phrases", lambda texts, min_count: everything)
     found = collocations.collocations(spark.createDataFrame(docs, "lang string, text string"), min_count=4)
     assert {tuple(r) for r in found.collect()} == by_hand(docs, 4)
