@@ -140,7 +140,7 @@ def _scored(counts: DataFrame) -> DataFrame:
     cuts = cuts.withColumns(
         {"left": F.expr("substring_index(phrase, ' ', k)"), "right": F.expr("substring_index(phrase, ' ', k - n_words)")}
     )
-    part = lambda text, count: counts.select("lang", F.col("phrase").alias(text), F.col("a").alias(count))
+    part = lambda text, count: counts.select("lang", F.col("phrase").alias(text), F.col("a").alias(count))
     cuts = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"])
     cuts = cuts.withColumn("score", F.expr("2000000 * cast(a as decimal(20, 0)) div (l + r)"))
     weakest = cuts.groupBy("lang", "phrase", "n_words", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))

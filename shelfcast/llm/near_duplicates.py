@@ -95,7 +95,7 @@ def _sketched(docs: DataFrame, n_words: int) -> DataFrame:
                 bits = np.packbits((mixed(table) & np.uint64(1)).astype(np.uint8), axis=1)
                 bits = np.pad(bits, ((0, 0), (0, 32 - bits.shape[1]))).view(np.int64)
                 sums = np.array([[mixed(s + _GOLDEN).sum(), mixed(s ^ _GOLDEN).sum()] for s in sets], dtype=np.uint64)
-                lists = lambda x: pa.ListArray.from_arrays(
+                lists = lambda x: pa.ListArray.from_arrays(
                     np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], pa.array(x.view(np.int64).reshape(-1))
                 )
                 yield pa.RecordBatch.from_arrays(
@@ -181,7 +181,7 @@ def _linked_in_families(rows: DataFrame, docs: DataFrame, n_words: int, percent:
     Returned are the pairs of components (a, b) that a link joins.
     """
     part, apart_part = (F.pmod(F.xxhash64("id"), F.col(n)).cast("int") for n in ("parts", "apart_parts"))
-    blocks = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    blocks = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     asked = rows.where("apart").select("family", "id", "component", apart_part.alias("own"), blocks("parts").alias("other"), F.lit(True).alias("asks"))
     among = rows.select("family", "id", "component", blocks("apart_parts").alias("own"), part.alias("other"), F.lit(False).alias("asks"))
     texts = docs.join(asked.union(among).withColumnRenamed("id", "doc_id"), "doc_id")
@@ -231,7 +231,7 @@ def near_duplicates(
     buckets = staged(entries.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"))
     members = staged(entries.join(buckets, "band"))
 
-    sketch = lambda side: classes.select(
+    sketch = lambda side: classes.select(
         F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")
     )
     stars = members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()

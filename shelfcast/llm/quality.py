@@ -143,7 +143,7 @@ def co_train(labelled: tuple, good: np.ndarray, unlabelled: tuple) -> QualityMod
     own = [[row for row, out in zip(view, held_out, strict=True) if not out] for view in labelled]
     out = [[row for row, out in zip(view, held_out, strict=True) if out] for view in labelled]
     learnt = [(list(rows), list(good[~held_out]), [1.0] * len(rows)) for rows in own]
-    fit = lambda rows, classes, weight: fit_view(rows, np.array(classes, dtype=bool), np.array(weight, dtype=float))
+    fit = lambda rows, classes, weight: fit_view(rows, np.array(classes, dtype=bool), np.array(weight, dtype=float))
     views = [fit(*rows) for rows in learnt]
     free = np.ones(len(unlabelled[0]), dtype=bool)
     base = good.mean()

@@ -275,9 +275,9 @@ def _linked_components(rows: DataFrame, docs: DataFrame, n_words: int, percent:
     Both sides of a region come in blocks of bounded size, and each pair of
     blocks is one group.
     """
-    n_blocks = lambda size: F.ceil(F.col(size) / BLOCK_SHINGLES).cast("int")
-    own_block = lambda size: F.pmod(F.xxhash64("id"), n_blocks(size)).cast("int")
-    all_blocks = lambda size: F.explode(F.sequence(F.lit(0), n_blocks(size) - 1))
+    n_blocks = lambda size: F.ceil(F.col(size) / BLOCK_SHINGLES).cast("int")
+    own_block = lambda size: F.pmod(F.xxhash64("id"), n_blocks(size)).cast("int")
+    all_blocks = lambda size: F.explode(F.sequence(F.lit(0), n_blocks(size) - 1))
     asking = rows.where("apart").select(
         "region", "id", "component", own_block("shingles_apart").alias("own"), all_blocks("shingles").alias("other"), F.lit(True).alias("asks")
     )

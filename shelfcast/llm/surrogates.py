@@ -49,7 +49,7 @@ IBAN_LENGTHS = {
     22: "BG BH CR DE GB GE IE ME RS", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT",
     26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
     30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
-}
+}
 _IBAN = "|".join(
     rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (f" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
     for length, countries in IBAN_LENGTHS.items()
@@ -118,7 +118,7 @@ def _pick(choices: Column | list[str], digest: Column, at: Column | int) -> Colu
 
 def _alike(text: Column, digest: Column, letters: str = "abcdefghijklmnopqrstuvwxyz", kept: Column | int = 0) -> Column:
     """Digits for digits and letters for letters of the same case; the first ``kept`` characters stay."""
-    replaced = lambda char, i: (
+    replaced = lambda char, i: (
         F.when(i < kept, char)
         .when(char.rlike("[0-9]"), _pick(list("0123456789"), digest, i))
         .when(char.rlike("[a-z]"), _pick(list(letters), digest, i))
@@ -130,7 +130,7 @@ def _alike(text: Column, digest: Column, letters: str = "abcdefghijklmnopqrstuvw
 
 def _surrogate(canonical: Column, kind: Column, turn: Column, key: str) -> Column:
     """The surrogate of a canonical entity; ``turn`` counts those that collided before."""
-    digest = lambda *of: F.sha2(F.concat_ws("|", F.lit(key), kind, turn, *of), 512)
+    digest = lambda *of: F.sha2(F.concat_ws("|", F.lit(key), kind, turn, *of), 512)
     own = digest(canonical)
     more = F.when(turn > 0, turn.cast("string")).otherwise("")
 
@@ -138,8 +138,8 @@ def _surrogate(canonical: Column, kind: Column, turn: Column, key: str) -> Colum
     label = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(6)), lambda i: _pick(list("abcdefghijklmnopqrstuvwxyz"), domain, i)), "")
     email = F.concat(_alike(F.substring_index(canonical, "@", 1), own), more, F.lit("@"), label, F.lit(".example."), _pick(["com", "org", "net"], domain, 9))
 
-    octet = lambda i: F.conv(F.substring(own, 4 * i + 1, 4), 16, 10).cast("int") % 254 + 1
-    luhn = lambda number: F.call_function("luhn_check", number)
+    octet = lambda i: F.conv(F.substring(own, 4 * i + 1, 4), 16, 10).cast("int") % 254 + 1
+    luhn = lambda number: F.call_function("luhn_check", number)
     card = _alike(canonical, own, kept=1)
     stem = F.substring(card, F.lit(1), F.length(card) - 1)
     check = F.filter(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: luhn(F.concat(stem, d)))
@@ -175,7 +175,7 @@ def _surrogate(canonical: Column, kind: Column, turn: Column, key: str) -> Colum
 def _in_format_of(entity: Column, surrogate: Column, kind: Column) -> Column:
     """Write a surrogate with the separators and capitals of the entity."""
     compact = F.regexp_replace(surrogate, "[^0-9A-Za-z]", "")
-    before = lambda i: F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^0-9A-Za-z]", ""))
+    before = lambda i: F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^0-9A-Za-z]", ""))
     laid_out = F.transform(
         F.split(entity, ""), lambda char, i: F.when(char.rlike("[0-9A-Za-z]"), F.substring(compact, before(i), F.lit(1))).otherwise(char)
     )
@@ -220,7 +220,7 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text", count: str |
     documents they are the same. NULL and empty texts, and texts without an
     entity, stay as they are, as do all other columns.
     """
-    found = lambda: F.regexp_extract_all(text, F.lit(PATTERN), 0)
+    found = lambda: F.regexp_extract_all(text, F.lit(PATTERN), 0)
     entities = docs.select(F.explode(found()).alias("entity")).distinct()
     known = entities.select(F.inline(_identified(F.array("entity")))).select("kind", "canonical")
     turns = staged(collisions(known, key))
@@ -235,7 +235,7 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text", count: str |
         maps = staged(concerned.groupBy("__text").agg(F.map_from_entries(F.collect_set(entry)).alias("__turns")))
         marked = marked.withColumn("__text", of_text).join(maps, "__text", "left").drop("__text")
 
-    turn = lambda e: F.coalesce(F.element_at("__turns", F.concat_ws(":", e["kind"], e["canonical"])), F.lit(0))
+    turn = lambda e: F.coalesce(F.element_at("__turns", F.concat_ws(":", e["kind"], e["canonical"])), F.lit(0))
     new = F.transform(
         _identified(F.col("__found")),
         lambda e: _in_format_of(e["entity"], _surrogate(e["canonical"], e["kind"], turn(e), key), e["kind"]),
