@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from .cleaning import nan_to_null
 
 
+DROP, FLAG = "drop", "flag"
+
+
 @dataclass(frozen=True)
 class Rule:
-    """``violated`` is true on rows that fail the rule."""
+    """``violated`` is true on rows that fail the rule; ``action`` tells whether such rows go or stay with a flag."""
 
     reason: str
     violated: Column
+    action: str = DROP
 
 
 def is_missing(c: Column, is_float: bool = False) -> Column:

@@ -7,13 +7,14 @@ array of reasons it fails, so clean rows (empty array) and quarantine rows
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DATASET_COL, REASON_COL
-from ..functions.rules import Rule, any_null, bad_prefix_format, not_allowed, out_of_range
+from ..functions.rules import DROP, FLAG, Rule, any_null, bad_prefix_format, not_allowed, out_of_range
 
 REASONS = "_reasons"
 
@@ -24,6 +25,24 @@ def tag_violations(df: DataFrame, rules: Sequence[Rule], col: str = REASONS) ->
     return df.withColumn(col, F.array_compact(flags))
 
 
+def with_actions(rules: Sequence[Rule], actions: Mapping[str, str]) -> list[Rule]:
+    """The rules with the action (``DROP`` or ``FLAG``) that ``actions`` names for their reason; others keep theirs."""
+    unknown = set(actions) - {rule.reason for rule in rules}
+    if unknown or not set(actions.values()) <= {DROP, FLAG}:
+        raise ValueError(f"unknown reasons {sorted(unknown)}, or actions other than {DROP} and {FLAG}: {dict(actions)}")
+    return [replace(rule, action=actions.get(rule.reason, rule.action)) for rule in rules]
+
+
+def apply_actions(df: DataFrame, rules: Sequence[Rule], col: str = "flags") -> DataFrame:
+    """Drop rows that fail a dropping rule; ``col`` lists, in order, the reasons of the flagging rules that others fail."""
+    kept = df
+    for rule in rules:
+        if rule.action == DROP:
+            kept = kept.where(~rule.violated)
+    tagged = tag_violations(kept, [rule for rule in rules if rule.action == FLAG], col)
+    return tagged.withColumn(col, F.array_sort(F.col(col).cast("array<string>")))
+
+
 def clean_part(tagged: DataFrame, col: str = REASONS) -> DataFrame:
     return tagged.filter(F.size(col) == 0).drop(col)
 
@@ -127,10 +146,26 @@ def check_allowed_values(df: DataFrame, col: str, allowed) -> DataFrame:
     return df.filter(not_allowed(F.col(col), allowed))
 
 
-def check_referential_integrity(df: DataFrame, fk: str, ref: DataFrame, pk: str) -> DataFrame:
-    """Rows whose key is absent from the parent's keys (NULL matches NULL)."""
-    parent = ref.select(F.col(pk).alias(fk)).distinct()
-    return null_safe_join(df, parent, [fk], "left_anti")
+def _names(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def check_referential_integrity(
+    df: DataFrame, fk: str | Sequence[str], ref: DataFrame, pk: str | Sequence[str]
+) -> DataFrame:
+    """Rows, whole and unchanged, whose key of one or more columns is absent from the parent's (NULL matches NULL)."""
+    keys = _names(fk)
+    parent = ref.select(*[F.col(p).alias(k) for p, k in zip(_names(pk), keys, strict=True)]).distinct()
+    return null_safe_join(df, parent, keys, "left_anti")
+
+
+def orphan_keys(df: DataFrame, fk: str | Sequence[str], ref: DataFrame, pk: str | Sequence[str]) -> DataFrame:
+    """Distinct keys of ``df`` that the parent lacks (NULL matches NULL), with the number of rows that have them.
+
+    Rows are counted first, so a key with very many rows is one row in the join.
+    """
+    counts = df.groupBy(*_names(fk)).agg(F.count(F.lit(1)).alias("n_rows"))
+    return check_referential_integrity(counts, fk, ref, pk)
 
 
 def flag_high_frequency(df: DataFrame, keys: Sequence[str], threshold: int = 5) -> DataFrame:

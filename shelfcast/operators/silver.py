@@ -9,26 +9,31 @@ one per copy and failed rule.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.cleaning import coerce_int, map_lookup, nan_to_null, normalize_label, replace_aliases, utc_date
-from ..functions.rules import Rule, any_null, bad_prefix_format, not_allowed, out_of_range
+from ..functions.rules import FLAG, Rule, any_null, bad_prefix_format, not_allowed, out_of_range
 from .quality import (
     REASONS,
+    apply_actions,
     clean_part,
     quarantine_part,
     repeat_rows,
     repeated_key_flag,
     spread_join,
     tag_violations,
+    with_actions,
     with_reason,
 )
 
 COPIES = "_copies"
 SEEN = "_seen"
 NANS = "_nans"
+REPEATS = "_repeats"
 
 # Order lines ------------------------------------------------------------------
 
@@ -108,10 +113,8 @@ def orphan_outlet_lines(groups: DataFrame, silver_outlets_df: DataFrame) -> Data
     return spread_join(passing_lines(groups), master_ids(silver_outlets_df), ["Outlet_ID"], "left_anti")
 
 
-def row_rule_rejects(groups: DataFrame) -> DataFrame:
-    """Quarantine rows of the eight row rules, one per raw copy and failed rule, with the values as read."""
-    bad = groups.filter((F.size(REASONS) > 0) | (F.col(SEEN) + F.col(COPIES) > 1))
-    per_copy = repeat_rows(bad, COPIES)
+def lines_as_read(groups: DataFrame) -> DataFrame:
+    """One row per raw line, with the values as read; ``_repeats`` is true if an equal line came before it."""
     volume_only, bill_only, both = (F.col(NANS)[way] for way in range(3))
     k = F.col("_k")
     no_volume = (k <= volume_only) | ((k > volume_only + bill_only) & (k <= volume_only + bill_only + both))
@@ -120,13 +123,38 @@ def row_rule_rejects(groups: DataFrame) -> DataFrame:
         c: F.when(was_nan, F.lit(float("nan"))).otherwise(F.col(c))
         for c, was_nan in zip(C.TXN_MEASURES, (no_volume, no_bill), strict=True)
     }
+    return repeat_rows(groups, COPIES).withColumns(raw | {REPEATS: F.col(SEEN) + k > 1})
+
+
+def row_rule_rejects(groups: DataFrame) -> DataFrame:
+    """Quarantine rows of the eight row rules, one per raw copy and failed rule, with the values as read."""
+    bad = groups.filter((F.size(REASONS) > 0) | (F.col(SEEN) + F.col(COPIES) > 1))
     reasons = F.concat(
-        F.col(REASONS),
-        F.when(F.col(SEEN) + k > 1, F.array(F.lit(C.R_COPY))).otherwise(F.array().cast("array<string>")),
-    )
-    return per_copy.withColumns(raw).select(*C.TXN_COLUMNS, reasons.alias(REASONS)).transform(
-        lambda d: quarantine_part(d, C.TXN_COLUMNS, C.DS_TRANSACTIONS)
+        F.col(REASONS), F.when(F.col(REPEATS), F.array(F.lit(C.R_COPY))).otherwise(F.array().cast("array<string>"))
     )
+    return quarantine_part(lines_as_read(bad).withColumn(REASONS, reasons), C.TXN_COLUMNS, C.DS_TRANSACTIONS)
+
+
+def flagged_transactions(
+    raw_txn: DataFrame, silver_outlets_df: DataFrame, silver_season: DataFrame, actions: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Order lines judged by all ten rules, each of which drops a line or only flags it.
+
+    ``actions`` maps reasons to ``"drop"`` or ``"flag"``. By default all rules
+    drop but the one for distributors without seasonality, which leaves the
+    lines of ``silver_transactions``. ``flags`` lists the reasons that a kept line fails.
+    """
+    rules = [
+        *txn_row_rules(),
+        Rule(C.R_COPY, F.col(REPEATS)),
+        Rule(C.R_ORPHAN_OUTLET, F.col("_outlet").isNull()),
+        Rule(C.R_ORPHAN_DIST, F.col("_distributor").isNull(), FLAG),
+    ]
+    outlets = master_ids(silver_outlets_df).withColumn("_outlet", F.lit(True))
+    distributors = silver_season.select("Distributor_ID").distinct().withColumn("_distributor", F.lit(True))
+    groups = spread_join(txn_line_groups(raw_txn).drop(REASONS), outlets, ["Outlet_ID"], "left")
+    groups = spread_join(groups, distributors, ["Distributor_ID"], "left")
+    return apply_actions(lines_as_read(groups), with_actions(rules, actions or {})).select(*C.TXN_COLUMNS, "flags")
 
 
 def transaction_rejects_from(

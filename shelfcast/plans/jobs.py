@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.cleaning import map_lookup, period_label
+from ..functions.rules import FLAG
 from ..operators import delivery as D
 from ..operators import features as FE
 from ..operators import profiling as P
@@ -216,6 +217,59 @@ def missing_parents(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+LINKS = (
+    ("txn_history", "Outlet_ID", "outlet_master"),
+    ("txn_history", "Distributor_ID", "dist_seasonality"),
+    ("outlet_master", "Outlet_ID", "outlet_coords"),
+    ("outlet_coords", "Outlet_ID", "outlet_master"),
+    ("submission_template", "Outlet_ID", "outlet_master"),
+)
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """For every link between the raw tables, the values that the other table lacks, with the rows that have them."""
+    raw = RawInputs(spark, root)
+    parts = [
+        Q.orphan_keys(raw.table(child), key, raw.table(parent), key).select(
+            F.lit(f"{child}.{key}").alias("child"),
+            F.lit(f"{parent}.{key}").alias("parent"),
+            F.col(key).alias("orphan_value"),
+            "n_rows",
+        )
+        for child, key, parent in LINKS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def flagged_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw order line with the reasons of all rules that it fails; none is dropped."""
+    s = _silver(spark, root)
+    reasons = (
+        C.R_NULL, C.R_COPY, C.R_VOLUME, C.R_BILL, C.R_YEAR, C.R_MONTH,
+        C.R_OUTLET_FORMAT, C.R_DIST_FORMAT, C.R_ORPHAN_OUTLET, C.R_ORPHAN_DIST,
+    )
+    return S.flagged_transactions(s.raw.txn, s.outlets, s.season, dict.fromkeys(reasons, FLAG))
+
+
+def rejected_rows_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of each dataset, delivered as headered CSV for people to review; what the files hold."""
+    lake = _lake(spark, root)
+    parts = []
+    with temporary_tables(spark):
+        s = _silver(spark, root, materialize=True)
+        for dataset, rejects in (
+            (C.DS_TRANSACTIONS, s.txn_rejects),
+            (C.DS_OUTLETS, s.outlet_rejects),
+            (C.DS_COORDINATES, s.coord_rejects),
+            (C.DS_SEASONALITY, s.season_rejects),
+        ):
+            path = export_csv(rejects, layer_path(lake.root, "reports", f"rejected_{dataset}"))
+            parts.append(read_exported_csv(spark, path, rejects.schema))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    columns = dict.fromkeys((*C.TXN_COLUMNS, *C.OUTLET_COLUMNS, *C.COORD_COLUMNS, *C.SEASON_COLUMNS))
+    return rows.select(*columns, C.REASON_COL, C.DATASET_COL)
+
+
 def outlet_type_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Raw spellings of type and size among kept master rows, their cleaned value and count."""
     kept = S.kept_outlet_rows(_silver(spark, root).raw.outlets)

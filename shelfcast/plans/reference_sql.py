@@ -683,3 +683,45 @@ FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} IS NOT D
         ("submission_template", "Outlet_ID", "outlet_master"),
     )
 )
+REFERENCE_SQL["orphan_keys"] = " UNION ALL ".join(
+    f"""
+SELECT '{child}.{key}' AS child, '{parent}.{key}' AS parent, {key} AS orphan_value, CAST(count(*) AS BIGINT) AS n_rows
+FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} IS NOT DISTINCT FROM c.{key}) GROUP BY {key}"""
+    for child, key, parent in (
+        ("txn_history", "Outlet_ID", "outlet_master"),
+        ("txn_history", "Distributor_ID", "dist_seasonality"),
+        ("outlet_master", "Outlet_ID", "outlet_coords"),
+        ("outlet_coords", "Outlet_ID", "outlet_master"),
+        ("submission_template", "Outlet_ID", "outlet_master"),
+    )
+)
+_FLAGS = {
+    "bad_distributor_id_format": "r_dfmt",
+    "bad_outlet_id_format": "r_ofmt",
+    "distributor_not_in_seasonality": "NOT EXISTS (SELECT 1 FROM silver_seasonality s WHERE s.Distributor_ID = c.Distributor_ID)",
+    "exact_copy_duplicate": "before + k > 1",
+    "month_out_of_range": "r_month",
+    "non_positive_bill_value": "r_bill",
+    "non_positive_volume": "r_vol",
+    "null_mandatory_field": "r_null",
+    "outlet_id_not_in_master": "NOT EXISTS (SELECT 1 FROM silver_outlets o WHERE o.Outlet_ID = c.Outlet_ID)",
+    "year_out_of_range": "r_year",
+}
+REFERENCE_SQL["flagged_transactions"] = _with(
+    f"""
+, c AS (SELECT *, unnest(generate_series(1, copies)) AS k FROM g_rules)
+SELECT {TXN}, list_filter([{', '.join(f"CASE WHEN {test} THEN '{reason}' END" for reason, test in _FLAGS.items())}],
+                          lambda x: x IS NOT NULL) AS flags
+FROM c
+"""
+)
+REFERENCE_SQL["rejected_rows_csv"] = _with(
+    """
+, rejected AS (
+  SELECT * FROM transaction_rejects UNION ALL BY NAME SELECT * FROM outlet_rejects
+  UNION ALL BY NAME SELECT * FROM coordinate_rejects UNION ALL BY NAME SELECT * FROM seasonality_rejects)
+SELECT Outlet_ID, Year, Month, Distributor_ID, SKU_ID, Volume_Liters, Total_Bill_Value, Outlet_Size, Cooler_Count,
+       Outlet_Type, Latitude, Longitude, Seasonality_Index, __reject_reason__, __source_dataset__
+FROM rejected
+"""
+)
