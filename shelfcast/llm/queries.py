@@ -23,6 +23,7 @@ from . import (
     tokens,
     warc,
 )
+from .staging import staged
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,14 +60,17 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Sixteen shards of near-equal bytes, tokens and rows that keep equal texts together."""
-    docs = _table(spark, root, "documents").select("doc_id", "text")
-    measured = docs.withColumns(
-        {
-            "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
-            "text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary")),
-        }
+    text = F.coalesce("text", F.lit(""))
+    measured = staged(
+        _table(spark, root, "documents").select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            (F.octet_length(text) + 1).cast("long").alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32"),
+            tokens.token_count(F.col("text"), tokens.default_tokenizer()).alias("n_tokens"),
+        )
     )
-    placed = sharding.with_shards(measured, n_shards=16)
+    placed = sharding.with_shards(measured, 16, tokens=F.col("n_tokens"), n_bytes=F.col("size"), text="text_hash")
     return placed.select(
         "doc_id",
         "size",

@@ -38,22 +38,32 @@ def place(loads: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def with_shards(
-    docs: DataFrame, n_shards: int = 16, tokens: Column | None = None, text: str = "text", doc_id: str = "doc_id"
+    docs: DataFrame,
+    n_shards: int = 16,
+    tokens: Column | None = None,
+    n_bytes: Column | None = None,
+    text: str = "text",
+    doc_id: str = "doc_id",
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard) to every row.
 
-    ``tokens`` gives a row's tokens; by default its words are counted. NULL
-    texts form one group with no bytes. Repeated rows are placed each time.
+    ``tokens`` and ``n_bytes`` give a row's tokens and bytes; by default the words
+    and bytes of its text are counted. The rows are read several times, so store
+    costly counts first; ``text`` may then name a hash of the text. NULL texts
+    form one group with no bytes. Repeated rows are placed each time.
     The result depends on the rows, not on how they are partitioned. Columns
     named ``shard`` and ``slot`` are replaced.
     """
     spark = docs.sparkSession
-    words = F.length(text) - F.length(F.translate(F.col(text), " ", "")) + 1
+    if tokens is None:
+        tokens = F.length(text) - F.length(F.translate(F.col(text), " ", "")) + 1
+    if n_bytes is None:
+        n_bytes = F.octet_length(text)
     loaded = docs.drop("shard", "slot").withColumns(
         {
             "__group": F.xxhash64(text),
-            "__bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1,
-            "__tokens": F.coalesce(words if tokens is None else tokens, F.lit(0)).cast("long"),
+            "__bytes": F.coalesce(n_bytes, F.lit(0)).cast("long") + 1,
+            "__tokens": F.coalesce(tokens, F.lit(0)).cast("long"),
             "__rows": F.lit(1).cast("long"),
         }
     )

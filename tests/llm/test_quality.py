@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shelfcast.llm import quality
@@ -39,6 +40,29 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert quality.with_quality(odd.limit(0), model).count() == 0
 
 
+def test_views_learn_from_all_unlabelled_documents(spark):
+    """Labels exchanged over many partitions equal those counted in one place."""
+    seen = spark.createDataFrame(made_up(600, 4), SCHEMA).toPandas()
+    text, metadata = quality.features(seen)
+    good = ((seen["quality"] == 1) & (seen["toxic"] == 0)).to_numpy()
+    none = np.zeros((2, quality.BUCKETS + 1))
+    views = [quality.fit_view(rows, good, none) for rows in (text, metadata)]
+    stored = [(a.tobytes(), b.tobytes()) for a, b in zip(text, metadata)]
+    table = spark.createDataFrame(stored, "text binary, metadata binary")
+    found = quality.exchanged_labels(table.repartition(5), views, 0.2, 0.75)
+    scores = [view.raw(rows) for view, rows in zip(views, (text, metadata))]
+    for teacher, pupil, rows in ((0, 1, metadata), (1, 0, text)):
+        ordered = np.sort(scores[teacher])
+        low, high = ordered[int(np.ceil(600 * 0.05)) - 1], ordered[int(np.ceil(600 * 0.85)) - 1]
+        bad = (scores[teacher] <= low) & (scores[teacher] < 0)
+        fine = (scores[teacher] >= high) & (scores[teacher] > 0) & (scores[pupil] > 0)
+        for label, chosen in enumerate((bad, fine)):
+            assert found[pupil, label, -1] == chosen.sum()
+            want = np.bincount(np.concatenate([rows[i] for i in np.flatnonzero(chosen)]), minlength=quality.BUCKETS)
+            assert (found[pupil, label, :-1] == want).all()
+    assert not quality.exchanged_labels(table.limit(0), views, 0.2, 0.75).any()
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame(made_up(20, 3), SCHEMA)
     model = quality.train(docs, docs.limit(0), F.col("quality") == 1)
