@@ -8,11 +8,11 @@ all unlabelled documents and labels those it is most confident about, and the
 other view learns from them too. At the end each view is calibrated on labelled
 documents it did not learn from, and the calibrated views are combined.
 
-At most about 1.5 * ``SAMPLE_ROWS`` labelled documents, chosen by a hash of the
-id, are learnt from one by one. The labels that the views exchange grow with the
-corpus. So they stay on the executors, and only the number of good and of bad
-documents with each feature comes back. Every document is scored, over its
-whole text.
+Fewer than about ``2 * SAMPLE_ROWS`` labelled documents, chosen by a hash of the
+id, are learnt from one by one; all others count as unlabelled. The labels that
+the views exchange grow with the corpus. So they stay on the executors, and only
+the number of good and of bad documents with each feature comes back. Every
+document is scored, over its whole text.
 """
 
 from __future__ import annotations
@@ -237,12 +237,12 @@ def train(docs: DataFrame, labels: DataFrame, good: Column) -> QualityModel:
             found = {"text": [r.tobytes() for r in text], "metadata": [r.tobytes() for r in metadata]}
             yield pd.DataFrame({"doc_id": batch["doc_id"], **found})
 
-    # Features are much smaller than texts, so they are what meets the labels and is read in every round.
+    classes = max(1, known.count() // SAMPLE_ROWS)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(classes)) == 0)
     found = docs.select("doc_id", "text", "source", "lang").mapInPandas(extract, "doc_id long, text binary, metadata binary")
-    rows = staged(found.join(known, "doc_id", "left"))
-    given = rows.where(F.col("good").isNotNull())
-    classes = max(1, given.count() // SAMPLE_ROWS)
-    sample = given.where(F.pmod(F.xxhash64("doc_id"), F.lit(classes)) == 0).toPandas().sort_values("doc_id", kind="stable")
+    # Broadcast: the sample of labels is bounded, so no document moves to meet its label.
+    rows = staged(found.join(F.broadcast(chosen), "doc_id", "left"))
+    sample = rows.where(F.col("good").isNotNull()).toPandas().sort_values("doc_id", kind="stable")
     return co_train(_rows(sample), sample["good"].to_numpy(dtype=bool), rows.where(F.col("good").isNull()))
 
 
