@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions.cleaning import map_lookup, period_label
 from ..functions.rules import FLAG
+from ..operators import assortment
 from ..operators import delivery as D
 from ..operators import features as FE
 from ..operators import profiling as P
@@ -350,6 +351,12 @@ def sku06_peer_gap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sku_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For sales visits: SKUs new to an outlet that most comparable outlets buy, with the liters a month to expect."""
+    s = _silver(spark, root)
+    return assortment.sku_recommendations(s.lines, s.outlets)
+
+
 def outlet_geo_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per clean coordinate row: attributes, total clean volume, its log and map codes."""
     s = _silver(spark, root)

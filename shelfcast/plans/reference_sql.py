@@ -725,3 +725,19 @@ SELECT Outlet_ID, Year, Month, Distributor_ID, SKU_ID, Volume_Liters, Total_Bill
 FROM rejected
 """
 )
+REFERENCE_SQL["sku_recommendations"] = _with(
+    """
+, sku_month AS (SELECT Outlet_ID, SKU_ID, Year, Month, sum(Volume_Liters) AS liters FROM silver_lines GROUP BY ALL),
+bought AS (
+  SELECT m.Outlet_ID, SKU_ID, Outlet_Type, Outlet_Size, avg(liters) AS liters
+  FROM sku_month m JOIN silver_outlets o ON m.Outlet_ID = o.Outlet_ID GROUP BY ALL),
+peers AS (SELECT DISTINCT Outlet_ID, Outlet_Type, Outlet_Size FROM bought),
+n_peers AS (SELECT Outlet_Type, Outlet_Size, count(*) AS n FROM peers GROUP BY ALL),
+common AS (
+  SELECT Outlet_Type, Outlet_Size, SKU_ID, count(*) / any_value(n) AS peer_share, median(liters) AS expected_liters
+  FROM bought JOIN n_peers USING (Outlet_Type, Outlet_Size) GROUP BY ALL HAVING 2 * count(*) > any_value(n))
+SELECT p.Outlet_ID, c.SKU_ID, c.peer_share, c.expected_liters
+FROM peers p JOIN common c USING (Outlet_Type, Outlet_Size)
+WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.Outlet_ID = p.Outlet_ID AND b.SKU_ID = c.SKU_ID)
+"""
+)
