@@ -23,12 +23,13 @@ from ..operators import profiling as P
 from ..operators import quality as Q
 from ..operators import scoring as SC
 from ..operators import silver as S
+from ..operators.prices import suspect_volumes
 from ..operators.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_of_columns
 from ..session import default_lake_root
 from ..sources.sinks import export_csv, layer_path, read_exported_csv, read_layer, temporary_tables
 from ..sources.tables import RawInputs
 from . import pipeline as PL
-from .layers import GoldLayer, SilverLayer
+from .layers import GoldLayer, SilverLayer, SilverWithout
 
 
 def _silver(spark: SparkSession, root: str, materialize: bool = False) -> SilverLayer:
@@ -449,6 +450,21 @@ def peer_uplift_report(spark: SparkSession, root: str) -> DataFrame:
     return out.select("n_rows", "n_lifted", "n_lifted_001", "min_potential", "median_potential", "max_potential")
 
 
+def volume_error_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How far order lines whose volume cannot fit their bill distort the predictions of their outlets.
+
+    The lines themselves are written for review, with their price and the median price.
+    """
+    lake = _lake(spark, root)
+    gold = _gold(spark, root)
+    suspects = spark.read.parquet(PL.write_layer(suspect_volumes(gold.lines), lake.root, "reports", "suspect_volumes"))
+    corrected = GoldLayer(SilverWithout(gold.silver, gold.lines, suspects))
+    after = D.best_per_outlet(corrected.scores).withColumnRenamed("Maximum_Monthly_Liters", "corrected_liters")
+    before = D.best_per_outlet(gold.scores).withColumnRenamed("Maximum_Monthly_Liters", "predicted_liters")
+    counts = suspects.groupBy("Outlet_ID").agg(F.count(F.lit(1)).alias("n_suspect_lines"))
+    return counts.join(before, "Outlet_ID", "left").join(after, "Outlet_ID", "left")
+
+
 def potential_geo(spark: SparkSession, root: str) -> DataFrame:
     return (
         _gold(spark, root)

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_SCORE, ScoreConfig
+from ..config import DEFAULT_SCORE, TXN_COLUMNS, ScoreConfig
 from ..operators import features as FE
 from ..operators import scoring as SC
 from ..operators import silver as S
@@ -113,6 +113,19 @@ class SilverBefore(SilverLayer):
         return self.raw.txn.where(F.col("Year") < self.year)
 
 
+class SilverWithout(SilverLayer):
+    """``silver`` as it would be if the clean order lines in ``removed`` had never come, nor any copy of them."""
+
+    def __init__(self, silver: SilverLayer, lines: DataFrame, removed: DataFrame):
+        super().__init__(silver.raw)
+        self.removed = removed.select(*TXN_COLUMNS)
+        self.lines = lines.join(self.removed, list(TXN_COLUMNS), "left_anti")
+
+    @property
+    def raw_lines(self) -> DataFrame:
+        return self.raw.txn.join(self.removed, list(TXN_COLUMNS), "left_anti")
+
+
 class GoldLayer:
     """Gold features and scores; ``silver`` may be a lazy layer or one read back from a lake.
 

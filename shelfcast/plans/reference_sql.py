@@ -741,3 +741,20 @@ FROM peers p JOIN common c USING (Outlet_Type, Outlet_Size)
 WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.Outlet_ID = p.Outlet_ID AND b.SKU_ID = c.SKU_ID)
 """
 )
+REFERENCE_SQL["volume_error_impact"] = f"""
+WITH suspects AS MATERIALIZED (
+  {_with("""
+  , priced AS (SELECT *, Total_Bill_Value / Volume_Liters AS price FROM silver_lines),
+  medians AS (SELECT SKU_ID, Year, median(price) AS median_price FROM priced GROUP BY ALL)
+  SELECT p.* FROM priced p JOIN medians m ON p.SKU_ID = m.SKU_ID AND p.Year = m.Year
+  WHERE price < median_price / 10 OR price > median_price * 10""")}),
+before AS ({_with("SELECT * FROM predictions", gold=True)}),
+kept_lines AS (SELECT * FROM txn_history t WHERE NOT EXISTS (
+  SELECT 1 FROM suspects s WHERE (s.Outlet_ID, s.Year, s.Month, s.Distributor_ID, s.SKU_ID, s.Volume_Liters, s.Total_Bill_Value)
+    = (t.Outlet_ID, t.Year, t.Month, t.Distributor_ID, t.SKU_ID, t.Volume_Liters, t.Total_Bill_Value))),
+after AS ({_with("SELECT * FROM predictions", gold=True).replace("txn_history", "kept_lines")})
+SELECT s.Outlet_ID, CAST(count(*) AS BIGINT) AS n_suspect_lines, any_value(b.Maximum_Monthly_Liters) AS predicted_liters,
+       any_value(a.Maximum_Monthly_Liters) AS corrected_liters
+FROM suspects s LEFT JOIN before b ON s.Outlet_ID = b.Outlet_ID LEFT JOIN after a ON s.Outlet_ID = a.Outlet_ID
+GROUP BY s.Outlet_ID
+"""
