@@ -177,21 +177,22 @@ def primary_distributor(lines: DataFrame) -> DataFrame:
     return lines.groupBy("Outlet_ID").agg(F.mode(F.col("Distributor_ID"), True).alias("Distributor_ID"))
 
 
-def latest_january_seasonality(silver_season: DataFrame, month: int = 1) -> DataFrame:
-    """Per distributor, the target-month label of its latest year with a valid one.
+def latest_seasonality(silver_season: DataFrame) -> DataFrame:
+    """Per distributor and calendar month, the label of the latest year with a valid one.
 
     Conflicting labels in that month resolve to the largest score. The table
     is small and fixed in size, so one sort per distributor is cheap.
     """
-    jan = silver_season.filter(F.col("Month") == month)
-    w = Window.partitionBy("Distributor_ID").orderBy(
+    w = Window.partitionBy("Distributor_ID", "Month").orderBy(
         F.col("Year").desc(), F.col("Seasonality_Score").desc(), F.col("Seasonality_Index")
     )
-    return (
-        jan.withColumn("_r", F.row_number().over(w))
-        .filter(F.col("_r") == 1)
-        .select("Distributor_ID", "Year", "Seasonality_Index", "Seasonality_Score")
-    )
+    return silver_season.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def latest_january_seasonality(silver_season: DataFrame, month: int = 1) -> DataFrame:
+    """Per distributor, the target-month label of its latest year with a valid one."""
+    latest = latest_seasonality(silver_season.filter(F.col("Month") == month))
+    return latest.select("Distributor_ID", "Year", "Seasonality_Index", "Seasonality_Score")
 
 
 def holiday_uplift(per_month: DataFrame, month: int = 1, rate: float = 0.02) -> DataFrame:

@@ -7,6 +7,8 @@ table with one row per (Outlet_Type, Outlet_Size).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +67,8 @@ def potential_factors(gold: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> Data
     )
 
 
-def estimate_potential(factors: DataFrame, uplift: DataFrame) -> DataFrame:
-    """``potential_before_peer``: rounded product of all factors, never below the mean.
-
-    ``uplift`` is the one-row holiday table, attached as a one-row broadcast.
-    """
+def with_potential(factors: DataFrame) -> DataFrame:
+    """``potential_before_peer``: rounded product of all factors, ``holiday_uplift`` included, never below the mean."""
     product = (
         F.col("base")
         * F.col("uncap_mult")
@@ -81,20 +80,24 @@ def estimate_potential(factors: DataFrame, uplift: DataFrame) -> DataFrame:
         * g("cooler_mult", 1.0)
         * F.col("reorder_mult")
     )
-    with_uplift = factors.crossJoin(F.broadcast(uplift.select("holiday_uplift")))
-    return with_uplift.withColumn("potential_before_peer", round4(F.greatest(product, mean_volume())))
+    return factors.withColumn("potential_before_peer", round4(F.greatest(product, mean_volume())))
+
+
+def estimate_potential(factors: DataFrame, uplift: DataFrame) -> DataFrame:
+    """``with_potential`` for one month: ``uplift`` is its one-row holiday table, attached as a one-row broadcast."""
+    return with_potential(factors.crossJoin(F.broadcast(uplift.select("holiday_uplift"))))
 
 
-def peer_blend(scored: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """Lift rows below their peer-group median toward it, in one pass.
+def peer_blend(scored: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE, keys: Sequence[str] = PEER_KEYS) -> DataFrame:
+    """Lift rows below the median of their peer group (equal ``keys``) toward it, in one pass.
 
     w = min(months / 24, 0.8), months being the outlet's distinct calendar
     months, or year-months if the settings say so; a lifted value is
     round4(own * w + median * (1 - w)). Lifted values do not move the median.
     """
     # Scored rows are a projection of the (written) Gold table: cheap to read twice.
-    med = exact_quantiles(scored, PEER_KEYS, "potential_before_peer", {"_mu": 0.5})
-    joined = null_safe_join(scored, med, PEER_KEYS, "left")
+    med = exact_quantiles(scored, keys, "potential_before_peer", {"_mu": 0.5})
+    joined = null_safe_join(scored, med, keys, "left")
     months = "n_year_months" if cfg.blend_year_months else "n_distinct_months"
     w = F.least(F.col(months) / cfg.blend_months, F.lit(cfg.blend_cap))
     own, mu = F.col("potential_before_peer"), F.col("_mu")

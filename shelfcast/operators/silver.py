@@ -260,16 +260,21 @@ def coordinate_rejects(raw_coords: DataFrame) -> DataFrame:
     return quarantine_part(coordinate_checks(raw_coords), C.COORD_COLUMNS, C.DS_COORDINATES)
 
 
-def swapped_coordinate_candidates(raw_coords: DataFrame) -> DataFrame:
-    """Rejected rows that would pass the box with latitude and longitude exchanged."""
+def has_swapped_coordinates() -> Column:
+    """True for a complete row outside the box that lies inside it with latitude and longitude exchanged."""
     lat, lon = F.col("Latitude"), F.col("Longitude")
     complete = ~any_null({"Outlet_ID": False, "Latitude": True, "Longitude": True})
     fails_box = out_of_range(lat, *C.LATITUDE_RANGE, is_float=True) | out_of_range(
         lon, *C.LONGITUDE_RANGE, is_float=True
     )
     fits_swapped = lon.between(*C.LATITUDE_RANGE) & lat.between(*C.LONGITUDE_RANGE)
-    return raw_coords.filter(complete & fails_box & F.coalesce(fits_swapped, F.lit(False))).select(
-        "Outlet_ID", lon.alias("Latitude"), lat.alias("Longitude")
+    return complete & fails_box & F.coalesce(fits_swapped, F.lit(False))
+
+
+def swapped_coordinate_candidates(raw_coords: DataFrame) -> DataFrame:
+    """Rejected rows that would pass the box with latitude and longitude exchanged."""
+    return raw_coords.filter(has_swapped_coordinates()).select(
+        "Outlet_ID", F.col("Longitude").alias("Latitude"), F.col("Latitude").alias("Longitude")
     )
 
 

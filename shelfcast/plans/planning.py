@@ -5,6 +5,7 @@ Each takes (spark, raw_root) like the jobs of ``plans.jobs``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -14,6 +15,11 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import delivery as D
 from ..operators import features as FE
+from ..operators import mending
+from ..operators.calibration import calibrated_multipliers, monthly_observations
+from ..operators.year_ahead import blend_by_month, potential_by_month
+from ..session import default_lake_root
+from ..sources.sinks import materialize, write_layer
 from ..sources.tables import RawInputs
 from .layers import GoldLayer, SilverBefore, SilverLayer
 
@@ -23,7 +29,7 @@ LAST_JANUARY = 2025
 
 
 def _gold(spark: SparkSession, root: str, cfg: ScoreConfig = DEFAULT_SCORE) -> GoldLayer:
-    return GoldLayer(SilverLayer(RawInputs(spark, root), materialize=True), cfg)
+    return GoldLayer(SilverLayer(RawInputs(spark, root)), cfg)
 
 
 def potential_vs_history(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +123,39 @@ def january_backtest_summary(spark: SparkSession, root: str) -> DataFrame:
     return january_backtest(spark, root).groupBy("target_year").agg(
         F.count(F.lit(1)).alias("n_outlets"), F.avg(within).alias("share_within")
     )
+
+
+def year_ahead_potential(spark: SparkSession, root: str, months: Sequence[int] = range(1, 13)) -> DataFrame:
+    """Potential of every outlet in each of ``months``, as the January estimate gives it for month 1."""
+    g = _gold(spark, root)
+    rows = potential_by_month(g.gold, g.lines, g.silver.season, g.silver.holidays_per_month, list(months), g.cfg)
+    return blend_by_month(materialize(rows, "year-ahead"), g.cfg)
+
+
+def multiplier_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Size, cooler, season and holiday multipliers estimated from sales, beside those that the potential assumes."""
+    g = _gold(spark, root)
+    s = g.silver
+    return calibrated_multipliers(monthly_observations(g.lines, s.outlets, s.season, s.holidays_per_month, g.cfg), g.cfg)
+
+
+class MendedInputs(RawInputs):
+    """The raw tables with their slips mended; the files stay as they are."""
+
+    def table(self, name: str) -> DataFrame:
+        return mending.mended(super().table(name))
+
+
+def mended_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Potential of every outlet from the tables as delivered and from the same tables with their slips mended.
+
+    The rows that mending changes or merges are written for review, old and new values side by side.
+    """
+    raw = RawInputs(spark, root)
+    for name in ("txn_history", "outlet_master", "outlet_coords", "dist_seasonality"):
+        write_layer(mending.mended_rows(raw.table(name)), default_lake_root(spark, root), "reports", f"mended_{name}")
+    delivered, mended = (
+        D.best_per_outlet(GoldLayer(SilverLayer(inputs)).scores).withColumnRenamed("Maximum_Monthly_Liters", column)
+        for inputs, column in ((raw, "delivered_liters"), (MendedInputs(spark, root), "mended_liters"))
+    )
+    return delivered.join(mended, "Outlet_ID", "full")

@@ -50,6 +50,16 @@ def current(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def published_below(spark: SparkSession, path: str) -> list[str]:
+    """The current folders of all tables directly below ``path``, by name; none if there is no such path."""
+    jvm, files, where = _files(spark, path)
+    if not files.util().exists(where):
+        return []
+    tables = sorted(str(found.getPath().getName()) for found in files.util().listStatus(where) if found.isDirectory())
+    finished = (t for t in tables if files.util().exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{t}/{POINTER}")))
+    return [current(spark, f"{path}/{t}") for t in finished]
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has made itself."""
     _, files, where = _files(spark, path)
