@@ -2,9 +2,7 @@
 
 The potential estimate assumes a multiplier for each outlet size, cooler,
 season label and holiday. Least squares on the logarithm of monthly volume
-estimates the same multipliers from the order lines. Spark sums the products
-of all pairs of terms, so whatever the number of lines, one row of sums
-reaches the program that solves the equations.
+estimates the same multipliers from the order lines.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SCORE, SEASON_SCORES, SIZE_MULTIPLIERS, ScoreConfig
 from .features import monthly_volumes, primary_distributor
+from .regression import moments
 
 SIZES = ("Small", "Large", "Extra Large")  # against Medium and unknown sizes
 SEASONS = ("Highly Favorable", "Favorable", "Un-Favorable")  # against Moderate
@@ -67,34 +66,13 @@ def monthly_observations(
     ).where(F.col("response").isNotNull())
 
 
-def least_squares(rows: DataFrame, response: str, terms: list[str]) -> tuple[int, list[float | None]]:
-    """Number of rows, and the coefficient of each term beside a constant; None where the rows do not determine it."""
-    columns = [F.lit(1), *(F.col(f"`{t}`") for t in terms)]
-    size = len(columns)
-    pairs = [(i, j) for i in range(size) for j in range(i, size)]
-    products = [F.coalesce(F.sum(columns[i] * columns[j]), F.lit(0)).cast("double") for i, j in pairs]
-    totals = [F.coalesce(F.sum(c * F.col(response)), F.lit(0.0)) for c in columns]
-    sums = list(rows.agg(*(c.alias(f"s{i}") for i, c in enumerate([*products, *totals]))).first())
-    moments = np.zeros((size, size))
-    for (i, j), value in zip(pairs, sums):
-        moments[i, j] = moments[j, i] = value
-    scale = np.sqrt(np.maximum(np.diag(moments), 1.0))
-    values, vectors = np.linalg.eigh(moments / np.outer(scale, scale))
-    known = values > 1e-11
-    right = np.array(sums[len(pairs) :]) / scale
-    found = vectors[:, known] @ ((vectors[:, known].T @ right) / values[known]) / scale
-    # A term that takes part in a combination of terms which is zero in every row has no single coefficient.
-    free = np.abs(vectors[:, ~known]).max(axis=1, initial=0.0) > 1e-5
-    return int(moments[0, 0]), [None if free[i] else float(found[i]) for i in range(1, size)]
-
-
 def calibrated_multipliers(observations: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """One row per term: its ``estimated`` multiplier beside the ``assumed`` one."""
+    """One row per term: its ``estimated`` multiplier, NULL if sales leave it open, beside the ``assumed`` one."""
     assumed = assumed_multipliers(cfg)
-    n, found = least_squares(observations, "response", list(assumed))
-    rows = [
-        (term, None if c is None else float(np.exp(c)), float(assumed[term]), n)
-        for term, c in zip(assumed, found, strict=True)
-    ]
+    n, estimated = 0, [None] * len(assumed)
+    for sums in moments(observations, "response", list(assumed)).values():
+        n, (found, is_open) = sums.n_rows, sums.solve()
+        estimated = [None if o else float(np.exp(c)) for c, o in zip(found[1:], is_open[1:], strict=True)]
+    rows = [(term, e, float(assumed[term]), n) for term, e in zip(assumed, estimated, strict=True)]
     schema = "term string, estimated double, assumed double, n_observations long"
     return observations.sparkSession.createDataFrame(rows, schema)

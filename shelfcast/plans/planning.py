@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import delivery as D
 from ..operators import features as FE
-from ..operators import mending
+from ..operators import mending, new_outlets
 from ..operators.calibration import calibrated_multipliers, monthly_observations
+from ..operators.spatial import poi_counts
 from ..operators.year_ahead import blend_by_month, potential_by_month
 from ..session import default_lake_root
 from ..sources.sinks import materialize, write_layer
@@ -159,3 +160,18 @@ def mended_predictions(spark: SparkSession, root: str) -> DataFrame:
         for inputs, column in ((raw, "delivered_liters"), (MendedInputs(spark, root), "mended_liters"))
     )
     return delivered.join(mended, "Outlet_ID", "full")
+
+
+def new_outlet_potential(spark: SparkSession, root: str) -> DataFrame:
+    """Potential of every outlet of the clean master, learned from comparable outlets, also where it has never ordered.
+
+    How far the estimates miss outlets that their model has not seen is written as a report.
+    """
+    g = _gold(spark, root)
+    s = g.silver
+    located = poi_counts(s.coords.select("Outlet_ID", "Latitude", "Longitude"), s.raw.pois)
+    traits = new_outlets.outlet_traits(s.outlets, located)
+    rows = materialize(new_outlets.with_known_potential(traits, D.best_per_outlet(g.scores)), "outlet-traits")
+    found = new_outlets.learned_potential(rows)
+    write_layer(new_outlets.unseen_error(found), default_lake_root(spark, root), "reports", "new_outlet_error")
+    return found.select("Outlet_ID", F.col("liters").isNotNull().alias("has_history"), "predicted_liters")

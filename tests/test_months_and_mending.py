@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfcast.config import DEFAULT_SCORE
-from shelfcast.operators import calibration, mending
+from shelfcast.operators import calibration, mending, new_outlets, regression
 from shelfcast.operators.delivery import best_per_outlet
 from shelfcast.plans import jobs, planning, refresh
 from shelfcast.plans.layers import GoldLayer, SilverLayer
@@ -34,11 +34,13 @@ def test_least_squares_finds_the_coefficients_that_made_the_rows(spark):
     a, b = rng.integers(0, 2, 200), rng.integers(0, 6, 200)
     rows = [(float(1 + 0.3 * x - 0.1 * y), int(x), int(y), int(2 * y), 0) for x, y in zip(a, b)]
     df = spark.createDataFrame(rows, "response double, `a b` long, c long, double_c long, never long")
-    n, found = calibration.least_squares(df, "response", ["a b", "c"])
-    assert n == 200 and found == pytest.approx([0.3, -0.1])
-    n, found = calibration.least_squares(df, "response", ["a b", "c", "double_c", "never"])
-    assert found[0] == pytest.approx(0.3) and found[1:] == [None, None, None]
-    assert calibration.least_squares(df.limit(0), "response", ["a b"]) == (0, [None])
+    (sums,) = regression.moments(df, "response", ["a b", "c"]).values()
+    found, is_open = sums.solve()
+    assert sums.n_rows == 200 and found == pytest.approx([1, 0.3, -0.1]) and not is_open.any()
+    (sums,) = regression.moments(df, "response", ["a b", "c", "double_c", "never"]).values()
+    found, is_open = sums.solve()
+    assert found[:2] == pytest.approx([1, 0.3]) and list(is_open) == [False, False, True, True, True]
+    assert regression.moments(df.limit(0), "response", ["a b"]) == {}
 
 
 def test_multiplier_calibration_equals_numpy(spark, tiny_root):
@@ -115,3 +117,35 @@ def test_monthly_refresh(spark, tiny_root):
     assert {r.Outlet_ID: r.n_new_lines for r in rows if r.n_new_lines} == counts
     earlier = set(lines[period < period.max()].Outlet_ID)
     assert {r.Outlet_ID for r in rows if r.previous_liters is not None} == earlier
+
+
+@pytest.mark.parametrize("folder", ["tiny_root", "odd_root"])
+def test_new_outlets_are_estimated_from_comparable_ones(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    rows = {r.Outlet_ID: r for r in planning.new_outlet_potential(spark, root).collect()}
+    known = _liters(best_per_outlet(planning._gold(spark, root).scores).collect())
+    assert set(rows) == {r.Outlet_ID for r in jobs.silver_outlets(spark, root).collect()}
+    assert {o for o, r in rows.items() if r.has_history} == set(known)
+    assert all(r.predicted_liters > 0 for r in rows.values())
+
+
+def test_estimates_do_not_see_the_outlet_itself(spark):
+    # Made-up outlets: large ones sell ten times as much as small ones.
+    sizes = {f"OUT_{i:05d}": "Large" if i % 2 else "Small" for i in range(400)}
+    master = spark.createDataFrame(
+        [(o, size, None, None) for o, size in sizes.items()],
+        "Outlet_ID string, Outlet_Size string, Cooler_Count int, Outlet_Type string",
+    )
+    nowhere = ", ".join(f"{c} long" for c in new_outlets.POI_COLUMNS)
+    traits = new_outlets.outlet_traits(master, spark.createDataFrame([], f"Outlet_ID string, Latitude double, Longitude double, {nowhere}"))
+    liters = {o: 100.0 if size == "Large" else 10.0 for o, size in sizes.items() if o > "OUT_00009"}
+
+    def estimates(liters):
+        known = spark.createDataFrame(list(liters.items()), "Outlet_ID string, Maximum_Monthly_Liters double")
+        found = new_outlets.learned_potential(new_outlets.with_known_potential(traits, known).repartition(5))
+        return {r.Outlet_ID: r.predicted_liters for r in found.collect()}
+
+    before = estimates(liters)
+    assert all(before[o] == pytest.approx(100 if size == "Large" else 10, rel=0.1) for o, size in sizes.items())
+    after = estimates(liters | {"OUT_00100": 1e6})
+    assert after["OUT_00100"] == before["OUT_00100"] and after["OUT_00000"] > before["OUT_00000"]
