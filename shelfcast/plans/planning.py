@@ -17,6 +17,7 @@ from ..operators import delivery as D
 from ..operators import features as FE
 from ..operators import mending, new_outlets
 from ..operators.calibration import calibrated_multipliers, monthly_observations
+from ..operators.learned_maximum import history_before_years, learned_maximum, share_within
 from ..operators.spatial import poi_counts
 from ..operators.year_ahead import blend_by_month, potential_by_month
 from ..session import default_lake_root
@@ -175,3 +176,15 @@ def new_outlet_potential(spark: SparkSession, root: str) -> DataFrame:
     found = new_outlets.learned_potential(rows)
     write_layer(new_outlets.unseen_error(found), default_lake_root(spark, root), "reports", "new_outlet_error")
     return found.select("Outlet_ID", F.col("liters").isNotNull().alias("has_history"), "predicted_liters")
+
+
+def learned_january_maximum(spark: SparkSession, root: str, targets: Sequence[int] = (2025, 2026)) -> DataFrame:
+    """The volume that each outlet exceeds in a January with a chance of 5 %, learned from earlier Januaries.
+
+    The share of outlets that stayed within it in past target years is written as a report.
+    """
+    lines = SilverLayer(RawInputs(spark, root)).lines
+    history = history_before_years(FE.monthly_volumes(lines), max(targets), DEFAULT_SCORE.target_month)
+    found = learned_maximum(materialize(history, "january-history"), targets)
+    write_layer(share_within(found), default_lake_root(spark, root), "reports", "january_maximum_check")
+    return found

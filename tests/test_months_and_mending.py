@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfcast.config import DEFAULT_SCORE
-from shelfcast.operators import calibration, mending, new_outlets, regression
+from shelfcast.operators import calibration, learned_maximum, mending, new_outlets, regression
 from shelfcast.operators.delivery import best_per_outlet
 from shelfcast.plans import jobs, planning, refresh
 from shelfcast.plans.layers import GoldLayer, SilverLayer
@@ -149,3 +149,34 @@ def test_estimates_do_not_see_the_outlet_itself(spark):
     assert all(before[o] == pytest.approx(100 if size == "Large" else 10, rel=0.1) for o, size in sizes.items())
     after = estimates(liters | {"OUT_00100": 1e6})
     assert after["OUT_00100"] == before["OUT_00100"] and after["OUT_00000"] > before["OUT_00000"]
+
+
+def test_learned_maximum_equals_its_definition(spark, tiny_root):
+    lines = jobs.silver_transactions(spark, tiny_root).toPandas()
+    monthly = lines.groupby(["Outlet_ID", "Year", "Month"]).Volume_Liters.sum().reset_index()
+
+    def before(year):
+        usual = np.exp(np.log(monthly[monthly.Year < year].set_index("Outlet_ID").Volume_Liters).groupby("Outlet_ID").mean())
+        january = monthly[(monthly.Year == year) & (monthly.Month == 1)].set_index("Outlet_ID").Volume_Liters
+        return usual, january
+
+    rows = planning.learned_january_maximum(spark, tiny_root).toPandas()
+    for target in (2025, 2026):
+        rises = np.concatenate([(january / usual).dropna() for usual, january in map(before, range(2021, target))])
+        usual, january = before(target)
+        found = rows[rows.target_year == target].set_index("Outlet_ID")
+        assert set(found.index) == set(usual.index)
+        assert np.allclose(found.maximum_liters, (usual * np.quantile(rises, 0.95))[found.index], rtol=1e-4)
+        assert found.actual_liters.dropna().to_dict() == pytest.approx(january[january.index.isin(usual.index)].to_dict())
+
+
+def test_learned_maximum_without_a_past_january(spark):
+    # Made-up volumes: the outlet has no January before the target year.
+    monthly = spark.createDataFrame(
+        [("OUT_00001", 2024, 5, 10.0), ("OUT_00001", 2024, 6, 40.0), ("OUT_00001", 2025, 1, 30.0)],
+        "Outlet_ID string, Year int, Month int, Volume_Liters double",
+    )
+    history = learned_maximum.history_before_years(monthly, 2026)
+    rows = {r.target_year: r for r in learned_maximum.learned_maximum(history, (2025, 2026)).collect()}
+    assert (rows[2025].maximum_liters, rows[2025].actual_liters) == (40.0, 30.0)
+    assert rows[2026].maximum_liters == pytest.approx(12000 ** (1 / 3) * 1.5, rel=1e-5) and rows[2026].actual_liters is None
