@@ -118,10 +118,13 @@ def spread_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
     A join on the keys alone would send all rows of a frequent key to one task,
     and a later grouping by the keys would keep them there. After this join, such
-    a grouping aggregates first and shuffles only the partial results.
+    a grouping aggregates first and shuffles only the partial results. The copies
+    of ``other`` come from a cross join, whose size Spark does not underestimate,
+    so it broadcasts them only if all of them together are small.
     """
     part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int")
-    copies = other.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    numbers = rows.sparkSession.range(parts).select(F.col("id").cast("int").alias("_part"))
+    copies = other.crossJoin(F.broadcast(numbers))
     return rows.withColumn("_part", part).join(copies, [*keys, "_part"], how).drop("_part")
 
 

@@ -34,6 +34,11 @@ COPIES = "_copies"
 SEEN = "_seen"
 NANS = "_nans"
 REPEATS = "_repeats"
+KNOWN = "_known"
+PART = "_part"
+
+LARGE_OUTLET = 100_000  # lines from which those of one outlet are dealt over several tasks
+OUTLET_PARTS = 16
 
 # Order lines ------------------------------------------------------------------
 
@@ -90,6 +95,36 @@ def txn_line_groups(raw_txn: DataFrame) -> DataFrame:
     return tag_violations(groups.withColumn(SEEN, F.lit(0).cast("long")), txn_row_rules())
 
 
+def outlet_line_groups(raw_txn: DataFrame, silver_outlets_df: DataFrame) -> DataFrame:
+    """``txn_line_groups`` with ``_known``: true if the clean master has the outlet, or else NULL.
+
+    The lines of an outlet are sent to one task, which counts their copies and
+    looks the outlet up, so they are shuffled once and stay together when they
+    are written. Lines of very large outlets, and those without any, are dealt
+    over several tasks by month, SKU and distributor.
+    """
+    counts = raw_txn.groupBy("Outlet_ID").agg(F.count(F.lit(1)).alias("_n"))
+    # Bounded: one row for every 100,000 lines at most.
+    large = F.broadcast(counts.where(F.col("_n") > LARGE_OUTLET).select("Outlet_ID", F.lit(True).alias("_large")))
+    part = F.pmod(F.xxhash64("Year", "Month", "SKU_ID", "Distributor_ID"), F.lit(OUTLET_PARTS)).cast("int")
+    dealt = F.when(F.col("_large") | F.col("Outlet_ID").isNull(), part).otherwise(F.lit(0))
+    lines = comparable_lines(raw_txn).join(large, "Outlet_ID", "left").withColumn(PART, dealt)
+    groups = lines.repartition("Outlet_ID", PART).groupBy(*C.TXN_COLUMNS, PART).agg(*copy_counts())
+
+    parts = F.when(F.col("_large"), F.sequence(F.lit(0), F.lit(OUTLET_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    known = master_ids(silver_outlets_df).join(large, "Outlet_ID", "left")
+    known = known.select("Outlet_ID", F.explode(parts).alias(PART), F.lit(True).alias(KNOWN))
+    found = groups.join(known, ["Outlet_ID", PART], "left").drop(PART)
+    return tag_violations(found.withColumn(SEEN, F.lit(0).cast("long")), txn_row_rules())
+
+
+def with_known_outlets(groups: DataFrame, silver_outlets_df: DataFrame) -> DataFrame:
+    """``groups`` with ``_known``, as ``outlet_line_groups`` has it already."""
+    if KNOWN in groups.columns:
+        return groups
+    return spread_join(groups, master_ids(silver_outlets_df).withColumn(KNOWN, F.lit(True)), ["Outlet_ID"], "left")
+
+
 def passing_lines(groups: DataFrame) -> DataFrame:
     """Lines that pass all eight row rules: the first copy of each clean line."""
     return groups.filter((F.size(REASONS) == 0) & (F.col(SEEN) == 0)).select(*C.TXN_COLUMNS)
@@ -101,16 +136,16 @@ def master_ids(silver_outlets_df: DataFrame) -> DataFrame:
 
 def silver_transactions_from(groups: DataFrame, silver_outlets_df: DataFrame) -> DataFrame:
     """Passing lines whose outlet is in the clean master (exact match)."""
-    return spread_join(passing_lines(groups), master_ids(silver_outlets_df), ["Outlet_ID"], "left_semi")
+    return passing_lines(with_known_outlets(groups, silver_outlets_df).where(KNOWN))
 
 
 def silver_transactions(raw_txn: DataFrame, silver_outlets_df: DataFrame) -> DataFrame:
-    return silver_transactions_from(txn_line_groups(raw_txn), silver_outlets_df)
+    return silver_transactions_from(outlet_line_groups(raw_txn, silver_outlets_df), silver_outlets_df)
 
 
 def orphan_outlet_lines(groups: DataFrame, silver_outlets_df: DataFrame) -> DataFrame:
     """Passing lines removed because their outlet is not in the clean master."""
-    return spread_join(passing_lines(groups), master_ids(silver_outlets_df), ["Outlet_ID"], "left_anti")
+    return passing_lines(with_known_outlets(groups, silver_outlets_df).where(F.col(KNOWN).isNull()))
 
 
 def lines_as_read(groups: DataFrame) -> DataFrame:
@@ -171,7 +206,7 @@ def transaction_rejects_from(
 
 
 def transaction_rejects(raw_txn: DataFrame, silver_outlets_df: DataFrame, silver_season: DataFrame) -> DataFrame:
-    groups = txn_line_groups(raw_txn)
+    groups = outlet_line_groups(raw_txn, silver_outlets_df)
     lines = silver_transactions_from(groups, silver_outlets_df)
     return transaction_rejects_from(groups, silver_outlets_df, lines, silver_season)
 

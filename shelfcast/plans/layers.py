@@ -39,7 +39,7 @@ class SilverLayer:
 
     @cached_property
     def txn_groups(self) -> DataFrame:
-        groups = S.txn_line_groups(self.raw.txn)
+        groups = S.outlet_line_groups(self.raw.txn, self.outlets)
         return materialize(groups, "line-groups") if self.materialize else groups
 
     @cached_property

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import config as C
 from shelfcast.operators import features, quality, silver, spatial
+from shelfcast.sources.tables import RAW_SCHEMAS
 
 
 def test_lines_of_an_outlet_are_aggregated_before_they_meet(spark):
@@ -28,6 +29,29 @@ def test_lines_of_an_outlet_are_aggregated_before_they_meet(spark):
     assert meets and all("Aggregate" in child for child in meets)
 
 
+def test_lines_of_a_large_outlet_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(silver, "LARGE_OUTLET", 20)
+    # Made-up lines: one large outlet, a small one, an unknown one and lines without any, each line twice.
+    rows = [
+        (outlet, 2024, 1 + n % 12, "DIST_C_01", f"SKU_{n}", 1.5, 10.0)
+        for outlet, count in (("OUT_00001", 40), ("OUT_00002", 3), ("OUT_00003", 2), (None, 2))
+        for n in range(count)
+    ]
+    lines = spark.createDataFrame(rows * 2, RAW_SCHEMAS["txn_history"])
+    outlets = spark.createDataFrame([("OUT_00001",), ("OUT_00002",)], "Outlet_ID string")
+    groups = silver.outlet_line_groups(lines, outlets)
+    known = groups.groupBy("Outlet_ID", silver.KNOWN, silver.COPIES).count().collect()
+    expected = {("OUT_00001", True, 2, 40), ("OUT_00002", True, 2, 3), ("OUT_00003", None, 2, 2), (None, None, 2, 2)}
+    assert {tuple(r) for r in known} == expected
+    assert silver.silver_transactions_from(groups, outlets).count() == 43
+
+
+def test_copies_of_a_table_are_not_broadcast_as_if_they_were_one(spark):
+    keys = spark.range(300_000)
+    plan = quality.spread_join(keys, keys, ["id"], "left_semi")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+
+
 def test_repeated_rows_are_numbered_without_gaps(spark):
     counts = spark.createDataFrame([("a", 1), ("b", 2), ("c", 10_007)], "x string, n long")
     got = quality.repeat_rows(counts, "n").groupBy("x").agg(F.count("*"), F.count_distinct("_k"), F.min("_k"), F.max("_k"))
