@@ -16,7 +16,7 @@ from ..config import DEFAULT_SCORE, EPS, ScoreConfig
 from ..functions.cleaning import map_lookup, year_weight
 from ..sources.sinks import materialize
 from .quality import null_safe_join
-from .quantiles import approx_quantiles, exact_quantiles
+from .quantiles import approx_quantiles, exact_quantiles, quantiles_of_many_groups
 
 PEER_KEYS = ["Outlet_Type", "Outlet_Size"]
 
@@ -102,10 +102,10 @@ def with_monthly_statistics(agg: DataFrame, monthly: DataFrame, cfg: ScoreConfig
 
 
 def line_percentiles(lines: DataFrame, exact: bool = True) -> DataFrame:
-    """p90_vol and p95_vol of line volume per outlet."""
+    """p90_vol and p95_vol of line volume per outlet. Exact ones read ``lines`` several times, so write them first."""
     probs = {"p90_vol": 0.9, "p95_vol": 0.95}
     if exact:
-        return exact_quantiles(lines, ["Outlet_ID"], "Volume_Liters", probs)
+        return quantiles_of_many_groups(lines, ["Outlet_ID"], "Volume_Liters", probs)
     return approx_quantiles(lines, ["Outlet_ID"], "Volume_Liters", probs)
 
 
@@ -308,7 +308,7 @@ def gold_features(
     agg = outlet_line_aggregates(lines, cfg)
     volumes = lines
     if cfg.monthly_volumes:
-        volumes = monthly_volumes(lines, cfg.focus_sku)
+        volumes = materialize(monthly_volumes(lines, cfg.focus_sku), "monthly-volumes")
         agg = with_monthly_statistics(agg, volumes, cfg)
     agg = agg.join(line_percentiles(volumes), "Outlet_ID", "left")
     agg = agg.join(outlet_reorder_rate(raw_txn), "Outlet_ID", "left").withColumn(

@@ -5,9 +5,9 @@ task's memory, so an outlet or distributor with a large share of the rows
 would sit in a single task. ``exact_quantiles`` counts (group, value) pairs
 instead, so repeated values collapse, and splits the values into
 order-preserving buckets (binary exponent and leading mantissa bits), so a
-group spreads over many tasks. Values are ranked inside each (group, bucket),
-bucket offsets come from a small table of bucket totals, and only the values
-at the ranks a quantile needs are kept. The plan is the same at every size.
+group spreads over many tasks. A small table of bucket totals tells which
+buckets hold the ranks that the quantiles need, and only the values of those
+are ranked. The plan is the same at every size.
 
 Quantiles use linear interpolation: the value at position p(n - 1) of the
 ascending list, counting from 0.
@@ -16,15 +16,18 @@ ascending list, counting from 0.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.sinks import materialize
+from .quality import null_safe_join
 
 _EXP_OFFSET = 1100
 _HUGE = 1e300
+LARGE_GROUP = 100_000  # rows of a group that are no longer sorted as one array
 
 
 def order_bucket(v: Column, mantissa_bits: int = 10) -> Column:
@@ -74,6 +77,27 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mappi
     return quantiles_of_counts(count_values(df, keys, value), keys, value, probs)
 
 
+def quantiles_of_many_groups(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """``exact_quantiles`` for many groups, most of them small: each of those is sorted as one array.
+
+    Groups of more than ``LARGE_GROUP`` rows take the bucketed plan. ``df`` is
+    read three times, so write it first if it is expensive.
+    """
+    v = F.col(value).cast("double")
+    values = df.select(*keys, v.alias("_v")).where(v.isNotNull() & ~F.isnan(v))
+    # Bounded: one row for every LARGE_GROUP rows at most.
+    large = F.broadcast(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_GROUP).drop("_n"))
+    small = null_safe_join(values, large, keys, "left_anti").groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+    outs = []
+    for name, p in probs.items():
+        pos = (F.size("_s") - 1) * float(p)
+        frac = pos - F.floor(pos)
+        lo, hi = (F.get("_s", end.cast("int")) for end in (F.floor(pos), F.ceil(pos)))
+        outs.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
+    rest = null_safe_join(values, large, keys, "left_semi")
+    return small.select(*keys, *outs).unionByName(exact_quantiles(rest, keys, "_v", probs))
+
+
 def exact_quantiles_of_columns(
     df: DataFrame, keys: Sequence[str], wanted: Mapping[str, Mapping[str, float]]
 ) -> DataFrame:
@@ -101,9 +125,6 @@ def quantiles_of_counts(
     """``exact_quantiles`` of what ``count_values`` returned."""
     vc, gk, spec = _encode_keys(counts.withColumnRenamed(value, "_v"), keys)
     vc = vc.withColumn("_b", order_bucket(F.col("_v"), mantissa_bits))
-    in_bucket = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    vc = vc.withColumn("_cum", F.sum("_c").over(in_bucket))
-
     totals = vc.groupBy(*gk, "_b").agg(F.sum("_c").alias("_bn"))
     by_group = Window.partitionBy(*gk) if gk else Window.partitionBy()
     before = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,29 +132,28 @@ def quantiles_of_counts(
         "_n", F.sum("_bn").over(by_group)
     )
 
-    ranked = vc.join(totals.drop("_bn"), [*gk, "_b"], "inner")
+    picks = []
+    for name, p in probs.items():
+        pos = (F.col("_n") - 1) * float(p)
+        picks.append((name, F.floor(pos), F.ceil(pos)))
+
+    def any_rank(low: Column, high: Column) -> Column:
+        return reduce(Column.__or__, [(low <= k) & (k < high) for _, *ends in picks for k in ends])
+
+    # Written, so that Spark knows how few buckets there are and need not shuffle the values to find theirs.
+    buckets = materialize(totals.where(any_rank(F.col("_off"), F.col("_off") + F.col("_bn"))).drop("_bn"), "buckets")
+    in_bucket = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = vc.join(buckets, [*gk, "_b"]).withColumn("_cum", F.sum("_c").over(in_bucket))
     hi_rank = F.col("_off") + F.col("_cum")
     lo_rank = hi_rank - F.col("_c")
-    n1 = F.col("_n") - 1
-
-    def holds(k: Column) -> Column:
-        return (lo_rank <= k) & (k < hi_rank)
+    hits = ranked.where(any_rank(lo_rank, hi_rank))
 
-    wanted = F.lit(False)
-    picks = []
-    for name, p in probs.items():
-        pos = n1 * float(p)
-        k_lo, k_hi = F.floor(pos), F.ceil(pos)
-        wanted = wanted | holds(k_lo) | holds(k_hi)
-        picks.append((name, pos, k_lo, k_hi))
-    hits = ranked.filter(wanted)
+    def at(k: Column) -> Column:
+        return F.max(F.when((lo_rank <= k) & (k < hi_rank), F.col("_v")))
 
     aggs = [F.max("_n").alias("_n")]
-    for name, _pos, k_lo, k_hi in picks:
-        aggs += [
-            F.max(F.when(holds(k_lo), F.col("_v"))).alias(f"__lo_{name}"),
-            F.max(F.when(holds(k_hi), F.col("_v"))).alias(f"__hi_{name}"),
-        ]
+    for name, k_lo, k_hi in picks:
+        aggs += [at(k_lo).alias(f"__lo_{name}"), at(k_hi).alias(f"__hi_{name}")]
     grouped = hits.groupBy(*gk).agg(*aggs)
     outs = []
     for name, p in probs.items():

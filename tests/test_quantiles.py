@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shelfcast.operators import quantiles
 from shelfcast.operators.quantiles import approx_quantiles, exact_quantiles
 
 PROBS = {"q1": 0.25, "med": 0.5, "p90": 0.9}
@@ -38,6 +39,16 @@ def test_exact_quantiles_match_numpy(sample):
             assert got[g][n] == pytest.approx(want[g][n], rel=1e-12, abs=1e-12)
 
 
+def test_small_and_large_groups_have_the_same_quantiles(sample, monkeypatch):
+    rows, df = sample
+    monkeypatch.setattr(quantiles, "LARGE_GROUP", 150)
+    found = quantiles.quantiles_of_many_groups(df, ["g"], "v", PROBS).collect()
+    want = expected(rows)
+    assert len(found) == len(want)
+    for r in found:
+        assert [r[n] for n in PROBS] == pytest.approx([want[r["g"]][n] for n in PROBS], rel=1e-12, abs=1e-12)
+
+
 def test_global_quantile(sample):
     rows, df = sample
     got = exact_quantiles(df, [], "v", {"med": 0.5}).collect()[0]["med"]
