@@ -112,3 +112,15 @@ def test_replaced_file_is_read_again(spark, scratch_dir):
     second = ST.current_paths(spark, root, landing)
     assert second != first
     assert ST.current_paths(spark, root, landing) == second
+
+
+def test_state_is_kept_on_disk(spark, scratch_dir):
+    """One made-up line; the session keeps its own settings."""
+    landing, paths = os.path.join(scratch_dir, "landing"), ST.StreamPaths(os.path.join(scratch_dir, "stream"))
+    line = ("OUT_00001", 2024, 1, "DIST_W_01", "SKU_01", 5.0, 50.0)
+    spark.createDataFrame([line], RAW_SCHEMAS["txn_history"]).coalesce(1).write.parquet(landing)
+    before = {name: spark.conf.get(name, None) for name in ST.STATE_ON_DISK}
+    assert ST.run_high_frequency_alerts(spark, landing, paths, threshold=0).count() == 1
+    assert {name: spark.conf.get(name, None) for name in ST.STATE_ON_DISK} == before
+    with open(os.path.join(paths.checkpoint("high_frequency_alerts"), "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
