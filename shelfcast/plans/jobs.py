@@ -299,7 +299,7 @@ def swapped_coordinate_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_counts_by_period(spark: SparkSession, root: str) -> DataFrame:
-    r = _silver(spark, root).txn_rejects
+    r = _silver(spark, root, materialize=True).txn_rejects
     return (
         r.filter(F.col("Year").isNotNull() & F.col("Month").isNotNull())
         .groupBy("Year", "Month", C.REASON_COL)
