@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_SCORE, ScoreConfig
 from ..operators import delivery as D
 from ..operators import silver as S
-from ..operators.quality import clean_part, spread_join, tag_violations
+from ..operators.quality import clean_part, looked_up, tag_violations
 from ..session import default_lake_root
 from ..sources.published import published_below
 from ..sources.sinks import read_layer, temporary_tables, write_layer
@@ -77,11 +77,12 @@ def refresh_predictions(received: RawInputs, lake_root: str, cfg: ScoreConfig =
 
 
 def latest_month(silver: SilverLayer) -> tuple[int, int] | None:
-    """Year and month of the latest clean order line; copies don't matter, so no line is shuffled to find them."""
+    """Year and month of the latest clean order line; copies don't matter, so only the latest month of each outlet is shuffled."""
     passing = clean_part(tag_violations(S.comparable_lines(silver.raw.txn), S.txn_row_rules()))
-    lines = spread_join(passing, S.master_ids(silver.outlets), ["Outlet_ID"], "left_semi")
-    last = lines.agg(F.max(F.struct("Year", "Month")).alias("last")).first().last
-    return None if last is None else (last.Year, last.Month)
+    latest = passing.groupBy("Outlet_ID").agg(F.max(F.col("Year") * 12 + F.col("Month") - 1).alias("_month"))
+    known = latest.join(looked_up(S.master_ids(silver.outlets)), "Outlet_ID", "left_semi")
+    last = known.agg(F.max("_month").alias("last")).first().last
+    return None if last is None else (last // 12, last % 12 + 1)
 
 
 def monthly_refresh(spark: SparkSession, root: str) -> DataFrame:
