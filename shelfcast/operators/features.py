@@ -1,8 +1,8 @@
 """Gold features per outlet.
 
-All per-outlet line statistics come from one hash aggregation over the Silver
-lines (conditional aggregates for the target month and the focus SKU), so the
-fact table is shuffled once for them. Exact percentiles use the balanced
+Nearly all per-outlet line statistics come from one hash aggregation over the
+Silver lines (conditional aggregates for the target month and the focus SKU),
+which combines the lines before anything is shuffled. Exact percentiles use the balanced
 quantile operator, so the hub outlet does not sit in one task.
 """
 
@@ -15,18 +15,30 @@ from .. import config as C
 from ..config import DEFAULT_SCORE, EPS, ScoreConfig
 from ..functions.cleaning import map_lookup, year_weight
 from ..sources.sinks import materialize
-from .quality import null_safe_join
+from .quality import looked_up, null_safe_join
 from .quantiles import approx_quantiles, exact_quantiles, quantiles_of_many_groups
 
 PEER_KEYS = ["Outlet_Type", "Outlet_Size"]
 
 
-def _nset(c) -> F.Column:
-    return F.size(F.collect_set(c)).cast("long")
+def _n_distinct(c: F.Column, span: int) -> F.Column:
+    """Number of distinct whole numbers of ``c``, which lie within ``span`` of each other.
 
+    They are kept as bits. A set of values would make Spark sort all order lines by outlet.
+    """
+    words = -(-span // 64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(c, F.lit(64)).cast("int"))
+    word = F.pmod(F.floor(c / 64), F.lit(words))
+    return sum(F.coalesce(F.bit_count(F.bit_or(F.when(word == i, bit))), F.lit(0)) for i in range(words)).cast("long")
+
+
+def _n_year_months() -> F.Column:
+    years = C.YEAR_RANGE[1] - C.YEAR_RANGE[0] + 1
+    return _n_distinct(F.col("Year") * 12 + F.col("Month"), 12 * years)
 
-def outlet_line_aggregates(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
-    """One row per outlet: every line statistic of the Gold table but the percentiles.
+
+def outlet_line_statistics(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """One row per outlet: every line statistic of the Gold table that needs neither a set nor a sorted list of values.
 
     Unused columns are pruned by Catalyst, so callers select what they need.
     """
@@ -40,22 +52,20 @@ def outlet_line_aggregates(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -
         F.max(v).alias("max_monthly_vol"),
         F.stddev_samp(v).alias("std_vol"),
         F.count(F.lit(1)).alias("n_transactions"),
-        _nset("Month").alias("n_distinct_months"),
-        _nset(year * 12 + F.col("Month")).alias("n_year_months"),
-        _nset("SKU_ID").alias("n_distinct_skus"),
+        _n_distinct(F.col("Month"), 12).alias("n_distinct_months"),
+        _n_year_months().alias("n_year_months"),
         F.avg("Total_Bill_Value").alias("mean_bill_value"),
         F.max("Total_Bill_Value").alias("max_bill_value"),
         F.max(F.when(jan, v)).alias("jan_max_vol"),
         F.count(F.when(jan, F.lit(1))).alias("jan_count"),
-        _nset(F.when(jan, year)).alias("jan_years_present"),
+        _n_distinct(F.when(jan, year), 64).alias("jan_years_present"),
         F.try_divide(F.sum(F.when(jan, v * w)), F.sum(F.when(jan, w))).alias("jan_weighted_mean"),
         F.avg(F.when(jan & (year == 2025), v)).alias("jan_2025_vol"),
         F.avg(F.when(jan & (year == 2024), v)).alias("jan_2024_vol"),
-        F.mode(F.col("Distributor_ID"), True).alias("Distributor_ID"),
         F.avg(F.when(sku, v)).alias("sku06_mean_vol"),
         F.max(F.when(sku, v)).alias("sku06_max_vol"),
         F.sum(F.when(sku, v)).alias("sku06_total_vol"),
-        _nset(F.when(sku, F.col("Month"))).alias("sku06_active_months"),
+        _n_distinct(F.when(sku, F.col("Month")), 12).alias("sku06_active_months"),
         F.count(F.when(sku, F.lit(1))).alias("_sku_lines"),
         F.max(F.when(sku & jan, v)).alias("sku06_jan_max"),
         F.try_divide(F.sum(F.when(sku & jan, v * w)), F.sum(F.when(sku & jan, w))).alias(
@@ -66,11 +76,21 @@ def outlet_line_aggregates(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -
         "*",
         (F.col("std_vol") / (F.col("mean_monthly_vol") + EPS)).alias("cv"),
         (F.col("max_monthly_vol") / (F.col("mean_monthly_vol") + EPS)).alias("ceiling_ratio"),
-        (F.col("total_volume") / (F.col("n_distinct_skus") + EPS)).alias("volume_per_sku"),
         (F.col("sku06_total_vol") / (F.col("total_volume") + EPS)).alias("sku06_share"),
     )
 
 
+def outlet_line_aggregates(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """``outlet_line_statistics`` with the number of SKUs and the primary distributor.
+
+    ``lines`` are read three times, so write them first.
+    """
+    skus = lines.groupBy("Outlet_ID").agg(F.count_distinct("SKU_ID").alias("n_distinct_skus"))
+    agg = outlet_line_statistics(lines, cfg).join(looked_up(skus), "Outlet_ID", "left")
+    agg = agg.join(looked_up(primary_distributor(lines)), "Outlet_ID", "left")
+    return agg.withColumn("volume_per_sku", F.col("total_volume") / (F.col("n_distinct_skus") + EPS))
+
+
 def monthly_volumes(lines: DataFrame, focus_sku: str = DEFAULT_SCORE.focus_sku) -> DataFrame:
     """Volume per outlet and month, and its part of the focus SKU (NULL in months without)."""
     v = F.col("Volume_Liters")
@@ -146,13 +166,13 @@ def outlet_volume_features(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -
 
 def january_features(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     """Gold columns 16-21, for outlets with at least one target-month line."""
-    agg = outlet_line_aggregates(lines, cfg)
+    agg = outlet_line_statistics(lines, cfg)
     return agg.filter(F.col("jan_count") > 0).select("Outlet_ID", *JANUARY_FEATURES)
 
 
 def focus_sku_features(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     """Focus-SKU features for outlets that bought it."""
-    agg = outlet_line_aggregates(lines, cfg)
+    agg = outlet_line_statistics(lines, cfg)
     return agg.filter(F.col("_sku_lines") > 0).select(
         "Outlet_ID",
         "sku06_mean_vol",
@@ -166,15 +186,25 @@ def focus_sku_features(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -> Da
 
 
 def outlet_reorder_rate(raw_txn: DataFrame) -> DataFrame:
-    """Mean raw lines per active (year, month), every raw line counted."""
+    """Mean raw lines per active (year, month), every raw line counted.
+
+    Months within the accepted years are counted as bits, so that an outlet is
+    one row when it is shuffled, and only lines with another date are grouped by month.
+    """
     keys = ["Outlet_ID", "Year", "Month"]
-    per_month = raw_txn.select(*keys).dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_month.groupBy("Outlet_ID").agg(F.avg("_n").alias("avg_monthly_reorders"))
+    rows = raw_txn.select(*keys).dropna(subset=keys)
+    accepted = F.col("Year").between(*C.YEAR_RANGE) & F.col("Month").between(*C.MONTH_RANGE)
+    usual = rows.where(accepted).groupBy("Outlet_ID").agg(F.count(F.lit(1)).alias("_n"), _n_year_months().alias("_months"))
+    odd_months = rows.where(~accepted).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    odd = odd_months.select("Outlet_ID", "_n", F.lit(1).cast("long").alias("_months"))
+    return usual.unionByName(odd).groupBy("Outlet_ID").agg((F.sum("_n") / F.sum("_months")).alias("avg_monthly_reorders"))
 
 
 def primary_distributor(lines: DataFrame) -> DataFrame:
     """Most frequent distributor per outlet; a tie goes to the smallest ID."""
-    return lines.groupBy("Outlet_ID").agg(F.mode(F.col("Distributor_ID"), True).alias("Distributor_ID"))
+    counts = lines.groupBy("Outlet_ID", "Distributor_ID").agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min(F.when(F.col("Distributor_ID").isNotNull(), F.struct(-F.col("_n"), "Distributor_ID")))
+    return counts.groupBy("Outlet_ID").agg(first["Distributor_ID"].alias("Distributor_ID"))
 
 
 def latest_seasonality(silver_season: DataFrame) -> DataFrame:
@@ -221,8 +251,8 @@ def outlet_context(
     coords = silver_coords.select("Outlet_ID", "Latitude", "Longitude")
     scores = latest_jan.select("Distributor_ID", "Seasonality_Score")
     out = (
-        agg.join(silver_outlets_df, "Outlet_ID", "left")
-        .join(coords, "Outlet_ID", "left")
+        agg.join(looked_up(silver_outlets_df), "Outlet_ID", "left")
+        .join(looked_up(coords), "Outlet_ID", "left")
         .join(scores, "Distributor_ID", "left")
     )
     return out.withColumn("Seasonality_Score", F.coalesce(F.col("Seasonality_Score"), F.lit(1.0))).withColumns(
@@ -254,7 +284,7 @@ def outlet_context_features(
     silver_season: DataFrame,
     cfg: ScoreConfig = DEFAULT_SCORE,
 ) -> DataFrame:
-    agg = outlet_line_aggregates(lines, cfg).select("Outlet_ID", "Distributor_ID")
+    agg = primary_distributor(lines)
     ctx = outlet_context(agg, silver_outlets_df, silver_coords, latest_january_seasonality(silver_season, cfg.target_month), cfg)
     return ctx.select(*CONTEXT_COLUMNS)
 
@@ -300,15 +330,17 @@ def gold_features(
     silver_coords: DataFrame,
     silver_season: DataFrame,
     cfg: ScoreConfig = DEFAULT_SCORE,
+    monthly: DataFrame | None = None,
 ) -> DataFrame:
     """The 36-column Gold table: one row per outlet with clean lines and clean coordinate row.
 
     A blend by year-months needs their number, so it adds ``n_year_months``.
+    ``monthly`` holds the ``monthly_volumes`` of the lines if they have been written already.
     """
     agg = outlet_line_aggregates(lines, cfg)
     volumes = lines
     if cfg.monthly_volumes:
-        volumes = materialize(monthly_volumes(lines, cfg.focus_sku), "monthly-volumes")
+        volumes = materialize(monthly_volumes(lines, cfg.focus_sku), "monthly-volumes") if monthly is None else monthly
         agg = with_monthly_statistics(agg, volumes, cfg)
     agg = agg.join(line_percentiles(volumes), "Outlet_ID", "left")
     agg = agg.join(outlet_reorder_rate(raw_txn), "Outlet_ID", "left").withColumn(
