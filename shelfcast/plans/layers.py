@@ -131,16 +131,23 @@ class GoldLayer:
 
     With ``materialize`` the clean lines and the Gold table are checkpointed
     when first used, since several aggregates and joins read each of them.
-    ``lines_written`` says that the clean lines already come from a table.
+    ``lines_written`` says that the clean lines already come from a table, and
+    ``monthly`` holds their monthly volumes if those do too.
     """
 
     def __init__(
-        self, silver: SilverLayer, cfg: ScoreConfig = DEFAULT_SCORE, materialize: bool = True, lines_written: bool = False
+        self,
+        silver: SilverLayer,
+        cfg: ScoreConfig = DEFAULT_SCORE,
+        materialize: bool = True,
+        lines_written: bool = False,
+        monthly: DataFrame | None = None,
     ):
         self.silver = silver
         self.cfg = cfg
         self.materialize = materialize
         self.lines_written = lines_written
+        self.monthly = monthly
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.materialize else df
@@ -172,7 +179,7 @@ class GoldLayer:
     def gold(self) -> DataFrame:
         s = self.silver
         gold = FE.gold_features(
-            self.lines, s.raw_lines, s.outlets, s.coords, s.season, self.cfg
+            self.lines, s.raw_lines, s.outlets, s.coords, s.season, self.cfg, self.monthly
         )
         return self._keep(gold)
 

@@ -96,15 +96,18 @@ def january_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Predictions of past Januaries from earlier data only, beside what the outlets then bought.
 
     ``actual_share`` above 1 means that an outlet bought more than its
-    supposed maximum. The clean order lines are written once for all years.
+    supposed maximum. The clean order lines and their monthly volumes are
+    written once for all years.
     """
     full = _gold(spark, root)
     lines, parts = full.lines, []
+    monthly = materialize(FE.monthly_volumes(lines), "monthly-volumes")
     for year in BACKTEST_YEARS:
         cfg = replace(MONTHLY_GRAIN, year_weights=_weights_before(year, MONTHLY_GRAIN))
-        past = GoldLayer(SilverBefore(full.silver, lines, year), cfg, lines_written=True)
-        january = lines.where((F.col("Year") == year) & (F.col("Month") == cfg.target_month))
-        actual = january.groupBy("Outlet_ID").agg(F.sum("Volume_Liters").alias("actual_liters"))
+        earlier = monthly.where(F.col("Year") < year)
+        past = GoldLayer(SilverBefore(full.silver, lines, year), cfg, lines_written=True, monthly=earlier)
+        january = monthly.where((F.col("Year") == year) & (F.col("Month") == cfg.target_month))
+        actual = january.select("Outlet_ID", F.col("Volume_Liters").alias("actual_liters"))
         parts.append(
             _monthly_grain(past)
             .join(actual, "Outlet_ID")
