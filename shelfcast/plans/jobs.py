@@ -491,7 +491,8 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     Quarantined lines are raw lines minus the lines passing all eight row
     rules, so clean + quarantined + orphan lines equals the raw line count.
     """
-    g = GoldLayer(_silver(spark, root, materialize=True))
+    # The distinct lines are written, and the clean ones are read from there.
+    g = GoldLayer(_silver(spark, root, materialize=True), lines_written=True)
     s = g.silver
     preds = D.best_per_outlet(g.scores)
     one = preds.agg(F.count(F.lit(1)).alias("n_outlets"), F.max("Maximum_Monthly_Liters").alias("max_potential"))
