@@ -134,6 +134,8 @@ def year_ahead_potential(spark: SparkSession, root: str, months: Sequence[int] =
     """Potential of every outlet in each of ``months``, as the January estimate gives it for month 1."""
     g = _gold(spark, root)
     rows = potential_by_month(g.gold, g.lines, g.silver.season, g.silver.holidays_per_month, list(months), g.cfg)
+    # Twelve rows for each of Gold's, so only what the blend needs.
+    rows = rows.select("Outlet_ID", "Month", *FE.PEER_KEYS, "n_distinct_months", "potential_before_peer")
     return blend_by_month(materialize(rows, "year-ahead"), g.cfg)
 
 
