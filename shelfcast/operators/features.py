@@ -8,17 +8,21 @@ quantile operator, so the hub outlet does not sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..config import DEFAULT_SCORE, EPS, ScoreConfig
 from ..functions.cleaning import map_lookup, year_weight
 from ..sources.sinks import materialize
+from . import silver as S
 from .quality import looked_up, null_safe_join
-from .quantiles import approx_quantiles, exact_quantiles, quantiles_of_many_groups
+from .quantiles import approx_quantiles, exact_quantiles, quantiles_of_many_groups, quantiles_of_sorted
 
 PEER_KEYS = ["Outlet_Type", "Outlet_Size"]
+PERCENTILES = {"p90_vol": 0.9, "p95_vol": 0.95}
 
 
 def _n_distinct(c: F.Column, span: int) -> F.Column:
@@ -42,16 +46,21 @@ def outlet_line_statistics(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -
 
     Unused columns are pruned by Catalyst, so callers select what they need.
     """
+    return _with_ratios(lines.groupBy("Outlet_ID").agg(*_line_statistics(cfg, F.lit(1))))
+
+
+def _line_statistics(cfg: ScoreConfig, line: Column) -> list[Column]:
+    """Aggregates over lines; ``line`` is NULL in rows that don't count, whose other columns are then NULL too."""
     v, year = F.col("Volume_Liters"), F.col("Year")
     jan = F.col("Month") == cfg.target_month
     sku = F.col("SKU_ID") == cfg.focus_sku
     w = year_weight(year, cfg.year_weights, cfg.year_weight_default)
-    agg = lines.groupBy("Outlet_ID").agg(
+    return [
         F.sum(v).alias("total_volume"),
         F.avg(v).alias("mean_monthly_vol"),
         F.max(v).alias("max_monthly_vol"),
         F.stddev_samp(v).alias("std_vol"),
-        F.count(F.lit(1)).alias("n_transactions"),
+        F.count(line).alias("n_transactions"),
         _n_distinct(F.col("Month"), 12).alias("n_distinct_months"),
         _n_year_months().alias("n_year_months"),
         F.avg("Total_Bill_Value").alias("mean_bill_value"),
@@ -71,7 +80,10 @@ def outlet_line_statistics(lines: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE) -
         F.try_divide(F.sum(F.when(sku & jan, v * w)), F.sum(F.when(sku & jan, w))).alias(
             "sku06_jan_weighted_mean"
         ),
-    )
+    ]
+
+
+def _with_ratios(agg: DataFrame) -> DataFrame:
     return agg.select(
         "*",
         (F.col("std_vol") / (F.col("mean_monthly_vol") + EPS)).alias("cv"),
@@ -123,10 +135,9 @@ def with_monthly_statistics(agg: DataFrame, monthly: DataFrame, cfg: ScoreConfig
 
 def line_percentiles(lines: DataFrame, exact: bool = True) -> DataFrame:
     """p90_vol and p95_vol of line volume per outlet. Exact ones read ``lines`` several times, so write them first."""
-    probs = {"p90_vol": 0.9, "p95_vol": 0.95}
     if exact:
-        return quantiles_of_many_groups(lines, ["Outlet_ID"], "Volume_Liters", probs)
-    return approx_quantiles(lines, ["Outlet_ID"], "Volume_Liters", probs)
+        return quantiles_of_many_groups(lines, ["Outlet_ID"], "Volume_Liters", PERCENTILES)
+    return approx_quantiles(lines, ["Outlet_ID"], "Volume_Liters", PERCENTILES)
 
 
 VOLUME_FEATURES = [
@@ -293,10 +304,10 @@ def peer_gap(rows: DataFrame, value: str = "sku06_mean_vol", out: str = "sku06_p
     """``value`` minus its peer-group median; a NULL gap takes the group's smallest gap.
 
     Group medians and minima form a table with one row per peer group, joined
-    back with NULL-equal keys (a broadcast when AQE sees it is small). ``rows``
-    are read twice, so write them first if they are expensive.
+    back with NULL-equal keys. It is written, so that Spark sees how small it is
+    before it shuffles ``rows``, which are read twice: write them first if they are expensive.
     """
-    groups = exact_quantiles(rows, PEER_KEYS, value, {"_med": 0.5, "_min": 0.0})
+    groups = materialize(exact_quantiles(rows, PEER_KEYS, value, {"_med": 0.5, "_min": 0.0}), "peer-groups")
     joined = null_safe_join(rows, groups, PEER_KEYS, "left")
     gap = F.coalesce(F.col(value) - F.col("_med"), F.col("_min") - F.col("_med"))
     return joined.withColumn(out, gap).drop("_med", "_min")
@@ -337,21 +348,111 @@ def gold_features(
     A blend by year-months needs their number, so it adds ``n_year_months``.
     ``monthly`` holds the ``monthly_volumes`` of the lines if they have been written already.
     """
+    features = line_features(lines, raw_txn, cfg, monthly)
+    return gold_of_outlets(features, silver_outlets_df, silver_coords, silver_season, cfg)
+
+
+def line_features(
+    lines: DataFrame, raw_txn: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE, monthly: DataFrame | None = None
+) -> DataFrame:
+    """Everything that the Gold table takes from order lines, one row per outlet with clean ``lines``."""
     agg = outlet_line_aggregates(lines, cfg)
     volumes = lines
     if cfg.monthly_volumes:
         volumes = materialize(monthly_volumes(lines, cfg.focus_sku), "monthly-volumes") if monthly is None else monthly
         agg = with_monthly_statistics(agg, volumes, cfg)
     agg = agg.join(line_percentiles(volumes), "Outlet_ID", "left")
-    agg = agg.join(outlet_reorder_rate(raw_txn), "Outlet_ID", "left").withColumn(
-        "avg_monthly_reorders", F.coalesce(F.col("avg_monthly_reorders"), F.lit(1.0))
+    return agg.join(outlet_reorder_rate(raw_txn), "Outlet_ID", "left")
+
+
+def line_features_at_once(
+    raw_txn: DataFrame, silver_outlets_df: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE, best_month: bool = False
+) -> DataFrame:
+    """``line_features`` of the clean lines in ``raw_txn``, without writing those lines.
+
+    The raw lines are shuffled once, so that each outlet is in one task, which
+    drops copies and rejects and computes all features. Only the lines of very
+    large outlets are written and aggregated by several tasks. ``best_month``
+    adds ``best_month_liters``, the largest monthly volume.
+    """
+    large = materialize(S.large_outlets(raw_txn), "large-outlets")
+    small = features_of_whole_outlets(S.whole_outlet_groups(raw_txn, large), cfg, best_month)
+    theirs = None
+    if not large.isEmpty():
+        theirs = materialize(raw_txn.join(F.broadcast(large), "Outlet_ID", "left_semi"), "lines-of-large-outlets")
+    return features_of_known_outlets(small, theirs, silver_outlets_df, cfg, best_month)
+
+
+def features_of_known_outlets(
+    small: DataFrame, theirs: DataFrame | None, silver_outlets_df: DataFrame, cfg: ScoreConfig, best_month: bool = False
+) -> DataFrame:
+    """The features in ``small`` of outlets in the clean master, and those from the raw lines of large outlets, ``theirs``."""
+    small = small.join(looked_up(S.master_ids(silver_outlets_df)), "Outlet_ID", "left_semi")
+    if theirs is None:
+        return small
+    lines = materialize(S.silver_transactions(theirs, silver_outlets_df))
+    found = line_features(lines, theirs, cfg)
+    if best_month:
+        best = monthly_volumes(lines).groupBy("Outlet_ID").agg(F.max("Volume_Liters").alias("best_month_liters"))
+        found = found.join(best, "Outlet_ID")
+    return small.unionByName(found.select(small.columns))
+
+
+def features_of_whole_outlets(
+    groups: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE, best_month: bool = False, keys: Sequence[str] = ("Outlet_ID",)
+) -> DataFrame:
+    """Features from ``whole_outlet_groups``, one row for each of ``keys``.
+
+    Reorder rates count all lines with a date, the other features clean lines.
+    """
+    year, month, clean = F.col("Year"), F.col("Month"), F.col(S.CLEAN)
+    dated = year.isNotNull() & month.isNotNull()
+    accepted = year.between(*C.YEAR_RANGE) & month.between(*C.MONTH_RANGE)
+    rows = groups.select(
+        *keys,
+        F.when(dated, F.col(S.COPIES)).alias("_n"),
+        F.when(accepted, year * 12 + month).alias("_month"),
+        F.when(dated & ~accepted, F.struct("Year", "Month")).alias("_odd_month"),
+        F.when(clean, F.lit(1)).alias("_line"),
+        *(F.when(clean, F.col(c)).alias(c) for c in C.TXN_COLUMNS if c != "Outlet_ID"),
+    )
+    months = _n_distinct(F.col("_month"), 12 * (C.YEAR_RANGE[1] - C.YEAR_RANGE[0] + 1)) + F.size(F.collect_set("_odd_month"))
+    best = []
+    if best_month:
+        in_month = Window.partitionBy(*keys, "Year", "Month")
+        rows = rows.withColumn("_month_liters", F.sum("Volume_Liters").over(in_month))
+        best = [F.max("_month_liters").alias("best_month_liters")]
+    agg = rows.groupBy(*keys).agg(
+        *best,
+        *_line_statistics(cfg, F.col("_line")),
+        F.size(F.collect_set("SKU_ID")).cast("long").alias("n_distinct_skus"),
+        F.mode("Distributor_ID", True).alias("Distributor_ID"),
+        F.sort_array(F.collect_list("Volume_Liters")).alias("_volumes"),
+        F.try_divide(F.sum("_n"), months).alias("avg_monthly_reorders"),
     )
+    found = _with_ratios(agg.where(F.col("n_transactions") > 0))
+    per_sku = F.col("total_volume") / (F.col("n_distinct_skus") + EPS)
+    return found.select("*", per_sku.alias("volume_per_sku"), *quantiles_of_sorted("_volumes", PERCENTILES)).drop("_volumes")
+
+
+def gold_of_outlets(
+    features: DataFrame,
+    silver_outlets_df: DataFrame,
+    silver_coords: DataFrame,
+    silver_season: DataFrame,
+    cfg: ScoreConfig = DEFAULT_SCORE,
+) -> DataFrame:
+    """The Gold table of outlets whose ``line_features`` are known, with their ``best_month_liters`` if that is among them."""
     no_jan = F.col("jan_count") == 0
-    agg = agg.withColumns(
+    agg = features.withColumns(
         {
+            "avg_monthly_reorders": F.coalesce(F.col("avg_monthly_reorders"), F.lit(1.0)),
             "jan_count": F.when(no_jan, F.lit(None).cast("long")).otherwise(F.col("jan_count")),
             "jan_years_present": F.when(no_jan, F.lit(None).cast("long")).otherwise(F.col("jan_years_present")),
         }
     )
     ctx = outlet_context(agg, silver_outlets_df, silver_coords, latest_january_seasonality(silver_season, cfg.target_month), cfg)
-    return peer_gap(materialize(ctx, "outlet-context")).select(*GOLD_COLUMNS, *(["n_year_months"] if cfg.blend_year_months else []))
+    columns = [*GOLD_COLUMNS, *(["n_year_months"] if cfg.blend_year_months else [])]
+    columns += [c for c in ["best_month_liters"] if c in features.columns]
+    ctx = materialize(ctx.select(*(c for c in columns if c != "sku06_peer_gap")), "outlet-context")
+    return peer_gap(ctx).select(*columns)

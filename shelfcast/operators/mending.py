@@ -14,8 +14,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import OUTLET_COLUMNS
+from ..config import DEFAULT_SCORE, OUTLET_COLUMNS, TXN_COLUMNS, ScoreConfig
 from ..functions.cleaning import strip_ws
+from ..sources.sinks import materialize
+from . import features as FE
+from . import silver as S
 from .silver import has_swapped_coordinates
 
 ID_COLUMNS = ("Outlet_ID", "Distributor_ID", "SKU_ID")
@@ -61,3 +64,35 @@ def mended_rows(raw: DataFrame) -> DataFrame:
     return counted.join(merged, F.col("new").eqNullSafe(F.col("_new")), "left").where(
         changed | F.col("_all").isNotNull()
     ).select("old", "new", "n_rows")
+
+
+def line_features_both_ways(
+    raw_txn: DataFrame, delivered_outlets: DataFrame, mended_outlets: DataFrame, cfg: ScoreConfig = DEFAULT_SCORE
+) -> tuple[DataFrame, DataFrame]:
+    """``line_features`` of the order lines as delivered and as mended, each with its clean outlet master.
+
+    The lines are shuffled once: all spellings of an outlet go to the task of
+    its mended identifier, where each line is taken both as it was and as it is.
+    """
+    home = mended_id("Outlet_ID")
+    large = materialize(S.large_outlets(raw_txn.select(home.alias("Outlet_ID"))), "large-outlets")
+    large = F.broadcast(large.withColumnRenamed("Outlet_ID", "_home"))
+    lines = S.comparable_lines(raw_txn.dropna(subset=["Outlet_ID"])).drop("_nan").withColumn("_home", home)
+    together = lines.join(large, "_home", "left_anti").repartition(*S.task_count(raw_txn, forms=2), "_home")
+
+    values = _mended_values(raw_txn)
+    delivered = F.struct(F.lit(False).alias("_mended"), *TXN_COLUMNS)
+    mended_line = F.struct(F.lit(True).alias("_mended"), *(values.get(c, F.col(c)).alias(c) for c in TXN_COLUMNS))
+    groups = S.judged_groups(together.select("_home", F.inline(F.array(delivered, mended_line))), "_home", "_mended")
+    found = FE.features_of_whole_outlets(groups, cfg, keys=["_home", "_mended", "Outlet_ID"])
+    found = materialize(found.drop("_home"), "line-features")
+
+    theirs = theirs_mended = None
+    if not large.isEmpty():
+        theirs = raw_txn.withColumn("_home", home).join(large, "_home", "left_semi").drop("_home")
+        theirs = materialize(theirs, "lines-of-large-outlets")
+        theirs_mended = mended(theirs)
+    return (
+        FE.features_of_known_outlets(found.where("not _mended").drop("_mended"), theirs, delivered_outlets, cfg),
+        FE.features_of_known_outlets(found.where("_mended").drop("_mended"), theirs_mended, mended_outlets, cfg),
+    )

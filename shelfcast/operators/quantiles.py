@@ -88,14 +88,19 @@ def quantiles_of_many_groups(df: DataFrame, keys: Sequence[str], value: str, pro
     # Bounded: one row for every LARGE_GROUP rows at most.
     large = F.broadcast(values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_GROUP).drop("_n"))
     small = null_safe_join(values, large, keys, "left_anti").groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+    rest = null_safe_join(values, large, keys, "left_semi")
+    return small.select(*keys, *quantiles_of_sorted("_s", probs)).unionByName(exact_quantiles(rest, keys, "_v", probs))
+
+
+def quantiles_of_sorted(values: str, probs: Mapping[str, float]) -> list[Column]:
+    """Quantiles of the ascending array ``values``; NULL if it is empty."""
     outs = []
     for name, p in probs.items():
-        pos = (F.size("_s") - 1) * float(p)
+        pos = (F.size(values) - 1) * float(p)
         frac = pos - F.floor(pos)
-        lo, hi = (F.get("_s", end.cast("int")) for end in (F.floor(pos), F.ceil(pos)))
+        lo, hi = (F.get(values, end.cast("int")) for end in (F.floor(pos), F.ceil(pos)))
         outs.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
-    rest = null_safe_join(values, large, keys, "left_semi")
-    return small.select(*keys, *outs).unionByName(exact_quantiles(rest, keys, "_v", probs))
+    return outs
 
 
 def exact_quantiles_of_columns(

@@ -19,6 +19,7 @@ from ..functions.cleaning import coerce_int, map_lookup, nan_to_null, normalize_
 from ..functions.rules import FLAG, Rule, any_null, bad_prefix_format, not_allowed, out_of_range
 from .quality import (
     REASONS,
+    any_rule,
     apply_actions,
     clean_part,
     looked_up,
@@ -37,6 +38,7 @@ NANS = "_nans"
 REPEATS = "_repeats"
 KNOWN = "_known"
 PART = "_part"
+CLEAN = "_clean"
 
 LARGE_OUTLET = 100_000  # lines from which those of one outlet are dealt over several tasks
 OUTLET_PARTS = 16
@@ -105,13 +107,11 @@ def outlet_line_groups(raw_txn: DataFrame, silver_outlets_df: DataFrame) -> Data
     are written. Lines of very large outlets, and those without any, are dealt
     over several tasks by month, SKU and distributor.
     """
-    counts = raw_txn.groupBy("Outlet_ID").agg(F.count(F.lit(1)).alias("_n"))
-    # Bounded: one row for every 100,000 lines at most.
-    large = F.broadcast(counts.where(F.col("_n") > LARGE_OUTLET).select("Outlet_ID", F.lit(True).alias("_large")))
+    large = F.broadcast(large_outlets(raw_txn).withColumn("_large", F.lit(True)))
     part = F.pmod(F.xxhash64("Year", "Month", "SKU_ID", "Distributor_ID"), F.lit(OUTLET_PARTS)).cast("int")
     dealt = F.when(F.col("_large") | F.col("Outlet_ID").isNull(), part).otherwise(F.lit(0))
     lines = comparable_lines(raw_txn).join(large, "Outlet_ID", "left").withColumn(PART, dealt)
-    groups = lines.repartition(*_task_count(raw_txn), "Outlet_ID", PART).groupBy(*C.TXN_COLUMNS, PART).agg(*copy_counts())
+    groups = lines.repartition(*task_count(raw_txn), "Outlet_ID", PART).groupBy(*C.TXN_COLUMNS, PART).agg(*copy_counts())
 
     parts = F.when(F.col("_large"), F.sequence(F.lit(0), F.lit(OUTLET_PARTS - 1))).otherwise(F.array(F.lit(0)))
     known = master_ids(silver_outlets_df).join(large, "Outlet_ID", "left")
@@ -120,9 +120,47 @@ def outlet_line_groups(raw_txn: DataFrame, silver_outlets_df: DataFrame) -> Data
     return tag_violations(found.withColumn(SEEN, F.lit(0).cast("long")), txn_row_rules())
 
 
-def _task_count(raw_txn: DataFrame) -> list[int]:
-    """The number of tasks for a table of very many lines; for others none, which leaves it to Spark."""
-    n_lines = raw_txn.count()
+def large_outlets(raw_txn: DataFrame) -> DataFrame:
+    """The outlets of more than ``LARGE_OUTLET`` lines: at most one for every 100,000 lines, so they can be broadcast.
+
+    Lines are counted in buckets of outlets first, and by outlet only in the
+    buckets that hold enough of them. Files sorted by date have lines of nearly
+    all outlets, so each of them would otherwise shuffle a count for each outlet.
+    """
+    lines = raw_txn.select("Outlet_ID").dropna()
+    n_buckets = max(1, 10 * raw_txn.count() // LARGE_OUTLET)
+    lines = lines.withColumn("_bucket", F.pmod(F.xxhash64("Outlet_ID"), F.lit(n_buckets)))
+
+    def above_limit(key: str) -> DataFrame:
+        return lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_OUTLET).select(key)
+
+    full = F.broadcast(above_limit("_bucket"))
+    lines = lines.join(full, "_bucket", "left_semi")
+    return above_limit("Outlet_ID")
+
+
+def whole_outlet_groups(raw_txn: DataFrame, large: DataFrame) -> DataFrame:
+    """Distinct raw lines of all outlets but the ``large`` ones, with their copy count and ``_clean``.
+
+    ``_clean`` tells whether a line passes the row rules. All lines of an outlet
+    are in one task, so that grouping them by outlet shuffles nothing more.
+    """
+    lines = comparable_lines(raw_txn.dropna(subset=["Outlet_ID"])).join(F.broadcast(large), "Outlet_ID", "left_anti")
+    return judged_groups(lines.drop("_nan").repartition(*task_count(raw_txn), "Outlet_ID"))
+
+
+def judged_groups(lines: DataFrame, *keys: str) -> DataFrame:
+    """Distinct ``comparable_lines``, within each of ``keys``, with their copy count and ``_clean``."""
+    groups = lines.groupBy(*keys, *C.TXN_COLUMNS).agg(F.count(F.lit(1)).alias(COPIES))
+    return groups.withColumn(CLEAN, ~F.coalesce(any_rule(txn_row_rules()), F.lit(False)))
+
+
+def task_count(raw_txn: DataFrame, forms: int = 1) -> list[int]:
+    """The number of tasks for a table of very many lines; for others none, which leaves it to Spark.
+
+    Each line is kept in so many ``forms``.
+    """
+    n_lines = raw_txn.count() * forms
     least = int(raw_txn.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return [max(least, n_lines // LINES_PER_TASK)] if n_lines > 10 * LINES_PER_TASK else []
 

@@ -129,10 +129,9 @@ class SilverWithout(SilverLayer):
 class GoldLayer:
     """Gold features and scores; ``silver`` may be a lazy layer or one read back from a lake.
 
-    With ``materialize`` the clean lines and the Gold table are checkpointed
-    when first used, since several aggregates and joins read each of them.
-    ``lines_written`` says that the clean lines already come from a table, and
-    ``monthly`` holds their monthly volumes if those do too.
+    With ``materialize`` the clean lines are checkpointed when first used,
+    since several aggregates read them. ``lines_written`` says that they already
+    come from a table, and ``monthly`` holds their monthly volumes if those do too.
     """
 
     def __init__(
@@ -175,17 +174,34 @@ class GoldLayer:
         agg = self.aggregates.select("Outlet_ID", "Distributor_ID")
         return FE.outlet_context(agg, self.silver.outlets, self.silver.coords, self.latest_jan, self.cfg)
 
+    @cached_property
+    def line_features(self) -> DataFrame:
+        return FE.line_features(self.lines, self.silver.raw_lines, self.cfg, self.monthly)
+
     @cached_property
     def gold(self) -> DataFrame:
+        """Gold rows: a table written once, and the few peer groups that are joined to it."""
         s = self.silver
-        gold = FE.gold_features(
-            self.lines, s.raw_lines, s.outlets, s.coords, s.season, self.cfg, self.monthly
-        )
-        return self._keep(gold)
+        return FE.gold_of_outlets(self.line_features, s.outlets, s.coords, s.season, self.cfg)
 
     def scores_from(self, gold: DataFrame) -> DataFrame:
         return SC.score_gold(gold, self.uplift, self.cfg)
 
     @cached_property
     def scores(self) -> DataFrame:
-        return self._keep(self.scores_from(self.gold))
+        return self.scores_from(self.gold)
+
+
+class GoldAtOnce(GoldLayer):
+    """Gold for jobs that need no clean order lines besides: they are aggregated as they arrive and never written.
+
+    ``best_month`` adds the largest monthly volume of each outlet, ``best_month_liters``.
+    """
+
+    def __init__(self, silver: SilverLayer, cfg: ScoreConfig = DEFAULT_SCORE, best_month: bool = False):
+        super().__init__(silver, cfg)
+        self.best_month = best_month
+
+    @cached_property
+    def line_features(self) -> DataFrame:
+        return FE.line_features_at_once(self.silver.raw_lines, self.silver.outlets, self.cfg, self.best_month)

@@ -161,9 +161,13 @@ def mended_predictions(spark: SparkSession, root: str) -> DataFrame:
     raw = RawInputs(spark, root)
     for name in ("txn_history", "outlet_master", "outlet_coords", "dist_seasonality"):
         write_layer(mending.mended_rows(raw.table(name)), default_lake_root(spark, root), "reports", f"mended_{name}")
+    layers = [GoldLayer(SilverLayer(inputs)) for inputs in (raw, MendedInputs(spark, root))]
+    features = mending.line_features_both_ways(raw.txn, *(layer.silver.outlets for layer in layers))
+    for layer, found in zip(layers, features, strict=True):
+        layer.line_features = found
     delivered, mended = (
-        D.best_per_outlet(GoldLayer(SilverLayer(inputs)).scores).withColumnRenamed("Maximum_Monthly_Liters", column)
-        for inputs, column in ((raw, "delivered_liters"), (MendedInputs(spark, root), "mended_liters"))
+        D.best_per_outlet(layer.scores).withColumnRenamed("Maximum_Monthly_Liters", column)
+        for layer, column in zip(layers, ("delivered_liters", "mended_liters"), strict=True)
     )
     return delivered.join(mended, "Outlet_ID", "full")
 
