@@ -29,7 +29,7 @@ from ..session import default_lake_root
 from ..sources.sinks import export_csv, layer_path, read_exported_csv, read_layer, temporary_tables
 from ..sources.tables import RawInputs
 from . import pipeline as PL
-from .layers import GoldLayer, SilverLayer, SilverWithout
+from .layers import GoldAtOnce, GoldLayer, SilverLayer, SilverWithout
 
 
 def _silver(spark: SparkSession, root: str, materialize: bool = False) -> SilverLayer:
@@ -40,6 +40,10 @@ def _gold(spark: SparkSession, root: str) -> GoldLayer:
     return GoldLayer(_silver(spark, root))
 
 
+def _gold_at_once(spark: SparkSession, root: str) -> GoldLayer:
+    return GoldAtOnce(_silver(spark, root))
+
+
 def _lake(spark: SparkSession, root: str) -> PL.Lake:
     return PL.Lake(default_lake_root(spark, root))
 
@@ -385,7 +389,7 @@ def potential_factors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlet_potential_scores(spark: SparkSession, root: str) -> DataFrame:
-    return _gold(spark, root).scores.select(*SC.SCORE_COLUMNS)
+    return _gold_at_once(spark, root).scores.select(*SC.SCORE_COLUMNS)
 
 
 def potential_predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -467,17 +471,17 @@ def volume_error_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def potential_geo(spark: SparkSession, root: str) -> DataFrame:
     return (
-        _gold(spark, root)
+        _gold_at_once(spark, root)
         .scores.select("Outlet_ID", "Latitude", "Longitude", "Maximum_Monthly_Liters")
         .dropna(subset=["Latitude", "Longitude", "Maximum_Monthly_Liters"])
     )
 
 
 def potential_by_province(spark: SparkSession, root: str) -> DataFrame:
-    g = _gold(spark, root)
-    preds = D.best_per_outlet(g.scores)
-    dist = g.aggregates.select("Outlet_ID", P.province_of().alias("Province"))
-    rows = preds.join(dist, "Outlet_ID", "left")
+    g = _gold_at_once(spark, root)
+    # All rows of an outlet have the same distributor.
+    largest = [F.max(c).alias(c) for c in ("Distributor_ID", "Maximum_Monthly_Liters")]
+    rows = g.scores.groupBy("Outlet_ID").agg(*largest).withColumn("Province", P.province_of())
     stats = rows.groupBy("Province").agg(
         F.count(F.lit(1)).alias("n_outlets"), F.sum("Maximum_Monthly_Liters").alias("total_potential")
     )
@@ -604,11 +608,11 @@ def active_months_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def potential_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return P.histogram(_gold(spark, root).scores, "Maximum_Monthly_Liters", 80)
+    return P.histogram(_gold_at_once(spark, root).scores, "Maximum_Monthly_Liters", 80)
 
 
 def peer_uplift_histogram(spark: SparkSession, root: str) -> DataFrame:
-    scores = _gold(spark, root).scores
+    scores = _gold_at_once(spark, root).scores
     up = scores.select((F.col("Maximum_Monthly_Liters") - F.col("potential_before_peer")).alias("_u"))
     return P.histogram(up.filter(F.col("_u") > 0.01), "_u", 60)
 

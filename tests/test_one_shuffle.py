@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from shelfcast.operators import features as FE
 from shelfcast.operators import mending
 from shelfcast.operators import silver as S
-from shelfcast.plans import layers, planning
+from shelfcast.plans import jobs, layers, planning
 from shelfcast.sources.tables import RAW_SCHEMAS
 
 QUERIES = [
     planning.mended_predictions,
+    jobs.potential_by_province,
 ]
 
 
