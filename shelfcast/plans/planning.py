@@ -23,7 +23,7 @@ from ..operators.year_ahead import blend_by_month, potential_by_month
 from ..session import default_lake_root
 from ..sources.sinks import materialize, write_layer
 from ..sources.tables import RawInputs
-from .layers import GoldLayer, SilverBefore, SilverLayer
+from .layers import GoldAtOnce, GoldLayer, SilverBefore, SilverLayer
 
 MONTHLY_GRAIN = replace(DEFAULT_SCORE, monthly_volumes=True, blend_year_months=True, distinct_holiday_dates=True)
 BACKTEST_YEARS = (2021, 2022, 2023, 2024, 2025)
@@ -40,9 +40,9 @@ def potential_vs_history(spark: SparkSession, root: str) -> DataFrame:
     The default estimate rests on single order lines, so it can lie below a
     month of several lines: such outlets have a ``potential_ratio`` under 1.
     """
-    gold = _gold(spark, root)
-    best = FE.monthly_volumes(gold.lines).groupBy("Outlet_ID").agg(F.max("Volume_Liters").alias("best_month_liters"))
-    rows = D.best_per_outlet(gold.scores).join(best, "Outlet_ID")
+    scores = GoldAtOnce(SilverLayer(RawInputs(spark, root)), best_month=True).scores
+    # All rows of an outlet have the same best month.
+    rows = scores.groupBy("Outlet_ID").agg(*(F.max(c).alias(c) for c in ("Maximum_Monthly_Liters", "best_month_liters")))
     return rows.select(
         "Outlet_ID",
         "Maximum_Monthly_Liters",

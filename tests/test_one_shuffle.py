@@ -12,6 +12,7 @@ from shelfcast.sources.tables import RAW_SCHEMAS
 QUERIES = [
     planning.mended_predictions,
     jobs.potential_by_province,
+    planning.potential_vs_history,
 ]
 
 
