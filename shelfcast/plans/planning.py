@@ -177,7 +177,7 @@ def new_outlet_potential(spark: SparkSession, root: str) -> DataFrame:
 
     How far the estimates miss outlets that their model has not seen is written as a report.
     """
-    g = _gold(spark, root)
+    g = GoldAtOnce(SilverLayer(RawInputs(spark, root)))
     s = g.silver
     located = poi_counts(s.coords.select("Outlet_ID", "Latitude", "Longitude"), s.raw.pois)
     traits = new_outlets.outlet_traits(s.outlets, located)

@@ -13,6 +13,7 @@ QUERIES = [
     planning.mended_predictions,
     jobs.potential_by_province,
     planning.potential_vs_history,
+    planning.new_outlet_potential,
 ]
 
 
