@@ -14,6 +14,7 @@ QUERIES = [
     jobs.potential_by_province,
     planning.potential_vs_history,
     planning.new_outlet_potential,
+    jobs.gold_with_poi_counts,
 ]
 
 
