@@ -15,6 +15,7 @@ QUERIES = [
     planning.potential_vs_history,
     planning.new_outlet_potential,
     jobs.gold_with_poi_counts,
+    jobs.peer_group_medians,
 ]
 
 
