@@ -16,6 +16,7 @@ QUERIES = [
     planning.new_outlet_potential,
     jobs.gold_with_poi_counts,
     jobs.peer_group_medians,
+    jobs.template_missing_outlets,
 ]
 
 
