@@ -17,6 +17,7 @@ QUERIES = [
     jobs.gold_with_poi_counts,
     jobs.peer_group_medians,
     jobs.template_missing_outlets,
+    jobs.peer_uplift_report,
 ]
 
 
