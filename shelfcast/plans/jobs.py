@@ -630,7 +630,7 @@ def approx_volume_box_by_distributor(spark: SparkSession, root: str) -> DataFram
 
 
 def potential_box_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return P.box_stats(_gold(spark, root).scores, "Outlet_Type", "Maximum_Monthly_Liters")
+    return P.box_stats(_gold_at_once(spark, root).scores, "Outlet_Type", "Maximum_Monthly_Liters")
 
 
 def approx_outlet_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ QUERIES = [
     jobs.peer_group_medians,
     jobs.template_missing_outlets,
     jobs.peer_uplift_report,
+    jobs.potential_box_by_type,
 ]
 
 
