@@ -400,7 +400,7 @@ def potential_predictions(spark: SparkSession, root: str) -> DataFrame:
 def template_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions for the outlets the template requests, in its order, as one CSV."""
     lake = _lake(spark, root)
-    preds = D.best_per_outlet(_gold(spark, root).scores)
+    preds = D.best_per_outlet(_gold_at_once(spark, root).scores)
     out = D.filter_to_template(preds, RawInputs(spark, root).template)
     path = export_csv(out, layer_path(lake.root, "delivery", "template_predictions"), single_file=True, order_by=("row_id",))
     return read_exported_csv(spark, path, PL.PREDICTION_SCHEMA)

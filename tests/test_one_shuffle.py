@@ -19,6 +19,7 @@ QUERIES = [
     jobs.template_missing_outlets,
     jobs.peer_uplift_report,
     jobs.potential_box_by_type,
+    jobs.template_predictions,
 ]
 
 
