@@ -385,7 +385,7 @@ def outlet_geo_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def potential_factors(spark: SparkSession, root: str) -> DataFrame:
-    return SC.potential_factors(_gold(spark, root).gold).select(*SC.FACTOR_COLUMNS)
+    return SC.potential_factors(_gold_at_once(spark, root).gold).select(*SC.FACTOR_COLUMNS)
 
 
 def outlet_potential_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ QUERIES = [
     jobs.peer_uplift_report,
     jobs.potential_box_by_type,
     jobs.template_predictions,
+    jobs.potential_factors,
 ]
 
 
